@@ -22,7 +22,7 @@ def as_datetime(value: datetime | str | None) -> datetime:
     return value
 
 
-JOB_MODULES = ("cleanup",)
+JOB_MODULES = ("cleanup", "catalog", "components", "options", "files", "logs", "cdn")
 
 
 def job_functions() -> dict:
