@@ -22,7 +22,7 @@ def as_datetime(value: datetime | str | None) -> datetime:
     return value
 
 
-JOB_MODULES = ("cleanup", "catalog", "components", "options", "files", "logs", "cdn", "content", "fleet", "rewrite")
+JOB_MODULES = ("cleanup", "catalog", "components", "options", "files", "logs", "cdn", "content", "fleet", "rewrite", "runs", "clone")
 
 
 def job_functions() -> dict:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-import os
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
@@ -12,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sitelake.operators import components as comp_ops
 from sitelake.operators import fleet as ops
+from sitelake.sources.reports import write_report
 from sitelake.sources.tables import read_table
 
 
@@ -51,13 +50,3 @@ def fleet_update_report(spark: SparkSession, root: str, only: Sequence[str] = ()
                      report_dir)
     return rows.select("doc_id", "name", "scope", "transport", "status", "plugin_updates", "theme_updates",
                        "core_update", "errors")
-
-
-def write_report(report: DataFrame, report_dir: str) -> str:
-    """Write a fleet run's one-row report as ``report.json`` (the document) under ``report_dir``."""
-    doc = report.select("report_json").first()[0]
-    os.makedirs(report_dir, exist_ok=True)
-    path = os.path.join(report_dir, "report.json")
-    with open(path, "w", encoding="utf-8") as fh:
-        fh.write(json.dumps(json.loads(doc), indent=2))
-    return path

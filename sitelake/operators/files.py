@@ -53,9 +53,10 @@ def select_files(manifest: DataFrame, as_of: datetime, window: str = "all", excl
     return df.select("site", "path", "size", "mtime")
 
 
-def compare_manifests(source: DataFrame, target: DataFrame) -> DataFrame:
+def compare_manifests(source: DataFrame, target: DataFrame, require_target: bool = True) -> DataFrame:
     """Source files marked 'new', 'changed' (size or mtime differs, NULL-safe) or 'same',
-    for sites that have any target file. Target-only files are not listed."""
+    for sites that have any target file (or all sites without ``require_target``).
+    Target-only files are not listed."""
     tgt = target.select("site", "path", F.col("size").alias("_tsize"), F.col("mtime").alias("_tmtime"),
                         F.lit(True).alias("_present")).dropDuplicates(["site", "path"])
     joined = source.select("site", "path", "size", "mtime").join(tgt, ["site", "path"], "left")
@@ -63,7 +64,7 @@ def compare_manifests(source: DataFrame, target: DataFrame) -> DataFrame:
               .when(~F.col("size").eqNullSafe(F.col("_tsize")) | ~F.col("mtime").eqNullSafe(F.col("_tmtime")), "changed")
               .otherwise("same"))
     planned = joined.select("site", "path", "size", "mtime", action.alias("action"))
-    return restrict_to_sites(planned, target.select("site"), keep=True)
+    return restrict_to_sites(planned, target.select("site"), keep=True) if require_target else planned
 
 
 def sync_plan(manifest: DataFrame, source_env: str = "production", target_env: str = "local") -> DataFrame:
