@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitelake.jobs import as_datetime
 from sitelake.operators import catalog as ops
+from sitelake.plans.tables import apply_table_drops
+from sitelake.session import new_run_dir
 from sitelake.sources.tables import read_table
 
 
@@ -35,9 +39,18 @@ def fleet_table_safety_sizes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_cleanup_run(spark: SparkSession, root: str, selection: str | Sequence[int] = "all-safe",
-                      force: bool = False) -> DataFrame:
-    """Production base tables ranked by size and labelled, with the drop selection marked."""
-    return ops.table_cleanup_run(_catalog(spark, root), selection, force)
+                      force: bool = False, apply: bool = False, as_of: datetime | str | None = None,
+                      out: str | None = None) -> DataFrame:
+    """Production base tables ranked by size and labelled, with the drop selection marked.
+
+    With ``apply`` the catalog is snapshotted and the selected tables are
+    dropped from the next snapshot; the returned rows are the same.
+    """
+    catalog = _catalog(spark, root)
+    if apply:
+        apply_table_drops(spark, catalog, as_datetime(as_of), out or new_run_dir(spark, "table_drops"), selection,
+                          force).collect()
+    return ops.table_cleanup_run(catalog, selection, force)
 
 
 def plan_table_drops(spark: SparkSession, root: str, selection: str | Sequence[int] = "all-safe",
