@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import reduce
 
@@ -33,9 +34,12 @@ def apply_cleanup(spark: SparkSession, root: str, profiles: Sequence[str] = ("fu
     tables = _tables(spark, root, plans.CLEANUP_TABLES)
     components = read_table(spark, root, "site_components")
     out = None if dry_run else (out or new_run_dir(spark, "apply_cleanup"))
-    counts = [plans.apply_cleanup(spark, tables, as_datetime(as_of), p, dry_run,
-                                  None if out is None else os.path.join(out, p), components).counts
-              for p in profiles]
+    def run(profile: str) -> DataFrame:
+        return plans.apply_cleanup(spark, tables, as_datetime(as_of), profile, dry_run,
+                                   None if out is None else os.path.join(out, profile), components).counts
+
+    with ThreadPoolExecutor(max_workers=len(profiles)) as pool:
+        counts = list(pool.map(run, profiles))
     return reduce(DataFrame.unionByName, counts)
 
 

@@ -14,7 +14,6 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +24,9 @@ from sitelake.operators import components as comp_ops
 from sitelake.operators import fleet as fleet_ops
 from sitelake.session import ensure_checkpoint_dir
 from sitelake.sources.reports import write_report
-from sitelake.sources.snapshots import Snapshot, read_written, write_snapshot, write_table
+from sitelake.sources.snapshots import (
+    Snapshot, read_written, snapshot_outputs, write_concurrently, write_snapshot, write_table,
+)
 
 CLEANUP_TABLES = ("site_options", "site_actions", "site_posts", "site_postmeta", "site_tables")
 
@@ -56,21 +57,17 @@ def apply_cleanup(spark: SparkSession, tables: Mapping[str, DataFrame], as_of: d
         return CleanupRun(ops.removed_counts(labelled, prof), ops.kept_tables(labelled))
     if out_root is None:
         raise ValueError("an applied cleanup needs out_root for its snapshot")
-    for df in labelled.values():
-        df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        kept = ops.kept_tables(labelled)
-        if profile == "full" and components is not None and not skip_plugins:
-            plan = comp_ops.plan_plugin_states(components, "cleanup")
-            kept["site_components"] = comp_ops.apply_plugin_plan(components, plan)
-        counts_path = os.path.join(out_root, "reports", f"removed_{profile}")
-        write_table(ops.removed_counts(labelled, prof), counts_path, partition_by=())
-        snap = write_snapshot(kept, out_root, f"cleanup_{profile}", as_of)
-    finally:
-        for df in labelled.values():
-            df.unpersist()
-    counts = read_written(spark, counts_path, ops.removed_counts(labelled, prof).schema)
-    return CleanupRun(counts, {t: snap.read(spark, t) for t in snap.paths}, snap)
+    kept = ops.kept_tables(labelled)
+    if profile == "full" and components is not None and not skip_plugins:
+        plan = comp_ops.plan_plugin_states(components, "cleanup")
+        kept["site_components"] = comp_ops.apply_plugin_plan(components, plan)
+    counts = ops.removed_counts(labelled, prof)
+    counts_path = os.path.join(out_root, "reports", f"removed_{profile}")
+    base, outputs = snapshot_outputs(kept, out_root, f"cleanup_{profile}", as_of)
+    rows = write_concurrently({**outputs, "_counts": (counts, counts_path, ())})
+    snap = Snapshot(base, {k: v[1] for k, v in outputs.items()}, {k: rows[k] for k in outputs})
+    return CleanupRun(read_written(spark, counts_path, counts.schema),
+                      {t: snap.read(spark, t) for t in snap.paths}, snap)
 
 
 def cleanup_until_settled(spark: SparkSession, tables: Mapping[str, DataFrame], as_of: datetime,

@@ -12,18 +12,20 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitelake.functions.sites import restrict_to_sites
 from sitelake.schemas import SCHEMAS
 
-#: Default target file size of a compacted table.
+#: Target file size of a compacted table when the caller asks for one; otherwise the
+#: session's adaptive advisory partition size decides.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
@@ -43,6 +45,17 @@ def session_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]
                 spark.conf.set(k, v)
 
 
+@contextmanager
+def file_size(spark: SparkSession, target_bytes: int | None) -> Iterator[None]:
+    """Aim written files at ``target_bytes`` (through the adaptive advisory size), if given."""
+    if target_bytes is None:
+        yield
+        return
+    with session_conf(spark, {"spark.sql.adaptive.enabled": "true",
+                              "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes)}):
+        yield
+
+
 def snapshot_label(label: str, as_of: datetime) -> str:
     return f"{label}/{as_of:%Y%m%dT%H%M%SZ}"
 
@@ -54,28 +67,50 @@ def exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("site",),
-                target_bytes: int = TARGET_FILE_BYTES, sort_by: tuple[str, ...] = ()) -> str:
-    """Write ``df`` as Parquet under a new ``path``, partitioned by site, in files of about ``target_bytes``.
+def _write(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("site",), sort_by: tuple[str, ...] = ()) -> int:
+    out = df.hint("rebalance", *partition_by) if partition_by else df
+    if sort_by:
+        out = out.sortWithinPartitions(*partition_by, *sort_by)
+    seen = Observation(f"rows_written_{uuid.uuid4().hex[:8]}")
+    writer = out.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return int(seen.get.get("rows", 0) or 0)
+
+
+def write_counted(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("site",),
+                  target_bytes: int | None = None, sort_by: tuple[str, ...] = ()) -> int:
+    """Write ``df`` as Parquet under a new ``path``, partitioned by site; return the rows written.
 
     The rebalance lets adaptive execution split a hot site into several
     tasks and merge small sites, so each site folder gets a few large
-    files. Writing over an existing path is an error.
+    files. The row count is observed during the write, not re-read.
+    Writing over an existing path is an error.
     """
-    spark = df.sparkSession
-    out = df.hint("rebalance", *partition_by) if partition_by else df
-    if sort_by:
-        out = out.sortWithinPartitions(*partition_by, *sort_by)
-    conf = {"spark.sql.adaptive.enabled": "true",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes)}
-    with session_conf(spark, conf):
-        writer = out.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+    with file_size(df.sparkSession, target_bytes):
+        return _write(df, path, partition_by, sort_by)
+
+
+def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("site",),
+                target_bytes: int | None = None, sort_by: tuple[str, ...] = ()) -> str:
+    """As :func:`write_counted`, returning the path."""
+    write_counted(df, path, partition_by, target_bytes, sort_by)
     return path
 
 
+def write_concurrently(outputs: Mapping[str, tuple[DataFrame, str, tuple[str, ...]]]) -> dict[str, int]:
+    """Write several (DataFrame, path, partition columns) outputs as concurrent Spark jobs; rows per output.
+
+    Independent small writes then share the executors instead of queueing.
+    """
+    if not outputs:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(8, len(outputs))) as pool:
+        futures = {k: pool.submit(_write, df, path, parts) for k, (df, path, parts) in outputs.items()}
+        return {k: f.result() for k, f in futures.items()}
+
+
 def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a snapshot folder with a known schema (an empty snapshot reads as zero rows)."""
     return spark.read.schema(schema).parquet(path)
@@ -87,27 +122,37 @@ def table_schema(name: str, df: DataFrame) -> T.StructType:
 
 @dataclass
 class Snapshot:
-    """Folders of one snapshot, by table name."""
+    """Folders of one snapshot and the rows written to each, by table name."""
 
     root: str
     paths: dict[str, str]
+    rows: dict[str, int] = field(default_factory=dict)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return read_written(spark, self.paths[name], SCHEMAS[name])
 
 
+def snapshot_outputs(tables: Mapping[str, DataFrame], root: str, label: str,
+                     as_of: datetime) -> tuple[str, dict[str, tuple[DataFrame, str, tuple[str, ...]]]]:
+    """Where each table of a snapshot goes, for :func:`write_concurrently`."""
+    base = os.path.join(root, snapshot_label(label, as_of))
+    return base, {name: (df.select(*table_schema(name, df).fieldNames()), os.path.join(base, name), ("site",))
+                  for name, df in tables.items()}
+
+
 def write_snapshot(tables: Mapping[str, DataFrame], root: str, label: str, as_of: datetime,
-                   target_bytes: int = TARGET_FILE_BYTES) -> Snapshot:
-    """Write every table under ``root/label/<as_of>/<table>``, partitioned by site.
+                   target_bytes: int | None = None) -> Snapshot:
+    """Write every table under ``root/label/<as_of>/<table>``, partitioned by site, as concurrent jobs.
 
     A snapshot is never written over: an existing folder fails the write.
     """
-    base = os.path.join(root, snapshot_label(label, as_of))
-    paths = {}
-    for name, df in tables.items():
-        paths[name] = write_table(df.select(*table_schema(name, df).fieldNames()), os.path.join(base, name),
-                                  target_bytes=target_bytes)
-    return Snapshot(base, paths)
+    base, outputs = snapshot_outputs(tables, root, label, as_of)
+    if not outputs:
+        return Snapshot(base, {}, {})
+    spark = next(iter(outputs.values()))[0].sparkSession
+    with file_size(spark, target_bytes):
+        rows = write_concurrently(outputs)
+    return Snapshot(base, {k: v[1] for k, v in outputs.items()}, rows)
 
 
 def snapshot_counts(spark: SparkSession, snap: Snapshot) -> DataFrame:
@@ -169,8 +214,7 @@ def restore_table(spark: SparkSession, table: str, snapshot_path: str, work_root
         n = 0
     if n > 0:
         dest = os.path.join(work_root, "restored", table, uuid.uuid4().hex)
-        write_table(snap, dest)
-        copied = read_written(spark, dest, snap.schema).count()
+        copied = write_counted(snap, dest)
         if copied == n:
             publish(spark, table, dest, env)
             return Restored(table, True, copied)
@@ -190,7 +234,7 @@ def restore_tables(spark: SparkSession, snapshot: Mapping[str, str], work_root:
 
 
 def compact_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str,
-                   target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+                   target_bytes: int | None = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite tables into a new snapshot of fewer, larger files per site; rows are unchanged.
 
     Returns rows before and after per table.
