@@ -131,11 +131,12 @@ def url_host(c: ColumnOrName) -> Column:
 
 
 def url_path(c: ColumnOrName) -> Column:
-    """Path of a URL without the query; NULL when it does not parse or has no host."""
+    """Path of a URL without the query; NULL unless it parses with a scheme and a host."""
     c = col(c)
+    scheme = F.try_parse_url(c, F.lit("PROTOCOL"))
     host = F.try_parse_url(c, F.lit("HOST"))
     path = F.try_parse_url(c, F.lit("PATH"))
-    return F.when(host.isNotNull() & (host != ""), F.coalesce(path, F.lit("")))
+    return F.when(scheme.isNotNull() & host.isNotNull() & (host != ""), F.coalesce(path, F.lit("")))
 
 
 def round_mb(bytes_col: Column) -> Column:

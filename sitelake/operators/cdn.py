@@ -192,9 +192,13 @@ def probe_status(headers: Column) -> Column:
 
 
 def distinct_requests(requests: DataFrame, *columns: str) -> DataFrame:
-    """One row per request_id (repeated deliveries are exact copies), keeping only ``columns``."""
+    """One row per request_id, keeping only ``columns``.
+
+    Repeated deliveries are exact copies, so a distinct over the kept
+    columns removes them with a hash aggregate.
+    """
     cols = list(dict.fromkeys(("request_id",) + columns))
-    return requests.select(*cols).dropDuplicates(["request_id"])
+    return requests.select(*cols).distinct()
 
 
 #: Cache rules, in the order the CDN lists them; when several match, the last decides.
@@ -206,6 +210,7 @@ CACHE_RULES = (
     (3, (), (), ("css", "js", "woff2", "woff", "ttf"), True, 2592000, 604800),
     (4, (), (), ("jpg", "jpeg", "png", "gif", "webp", "avif", "svg", "ico"), True, 2592000, 2592000),
 )
+RULE_COLUMNS = ("matched_rules", "rule", "cache", "edge_ttl", "browser_ttl")
 
 
 def extension(path: Column) -> Column:
@@ -214,51 +219,49 @@ def extension(path: Column) -> Column:
     return F.when(seg.contains("."), F.lower(F.substring_index(seg, ".", -1)))
 
 
-def rule_matches(path: Column, cookie: Column, rules=CACHE_RULES) -> list[tuple[int, Column]]:
-    out = []
-    ext = extension(path)
+def with_cache_rules(df: DataFrame, url: str = "url", cookie: str = "cookie", rules=CACHE_RULES) -> DataFrame:
+    """``df`` plus the cache rules' verdict: matched_rules (ascending), the deciding (last) rule,
+    its cache decision and TTLs; no match gives NULLs and an empty list.
+
+    The URL is parsed once, in its own projection, and every rule reads
+    the parsed path.
+    """
+    parsed = df.withColumn("_path", url_path(F.col(url)))
+    parsed = parsed.withColumn("_ext", extension(F.col("_path")))
+    path, ext, ck = F.col("_path"), F.col("_ext"), F.col(cookie)
+    flags = []
     for number, parts, cookies, exts, *_ in rules:
         cond = F.lit(False)
         for p in parts:
             cond = cond | is_true(path.contains(p))
         for c in cookies:
-            cond = cond | is_true(cookie.contains(c))
+            cond = cond | is_true(ck.contains(c))
         if exts:
             cond = cond | is_true(ext.isin(list(exts)))
-        out.append((number, cond))
-    return out
-
-
-def classify(url: Column, cookie: Column, rules=CACHE_RULES) -> Column:
-    """Struct of matched_rules (ascending), the deciding rule and its cache decision and TTLs."""
-    path = url_path(url)
-    matches = rule_matches(path, cookie, rules)
-    matched = F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in matches]), lambda x: x.isNotNull())
-    rule = F.array_max(matched)
+        flags.append(F.when(cond, F.lit(number)))
+    matched = parsed.withColumn("matched_rules", F.filter(F.array(*flags), lambda x: x.isNotNull()).cast("array<int>"))
+    matched = matched.withColumn("rule", F.array_max("matched_rules").cast("int"))
 
     def pick(i: int, dtype: str) -> Column:
         expr = F.lit(None).cast(dtype)
         for r in rules:
-            expr = F.when(rule == r[0], F.lit(r[i]).cast(dtype)).otherwise(expr)
+            expr = F.when(F.col("rule") == r[0], F.lit(r[i]).cast(dtype)).otherwise(expr)
         return expr
 
-    return F.struct(matched.cast("array<int>").alias("matched_rules"), rule.cast("int").alias("rule"),
-                    pick(4, "boolean").alias("cache"), pick(5, "int").alias("edge_ttl"),
-                    pick(6, "int").alias("browser_ttl"))
+    return matched.select(*df.columns, "matched_rules", "rule", pick(4, "boolean").alias("cache"),
+                          pick(5, "int").alias("edge_ttl"), pick(6, "int").alias("browser_ttl"))
 
 
 def classify_requests(requests: DataFrame, rules=CACHE_RULES) -> DataFrame:
     """The cache rules applied to each distinct request."""
     reqs = distinct_requests(requests, "url", "cookie")
-    return reqs.select("request_id", classify(F.col("url"), F.col("cookie"), rules).alias("c")).select(
-        "request_id", "c.*")
+    return with_cache_rules(reqs, rules=rules).select("request_id", *RULE_COLUMNS)
 
 
 def cached_private_pages(requests: DataFrame) -> DataFrame:
     """Per zone: requests the cache rules never cache (rule 2 decides) that were still served as HIT."""
     reqs = distinct_requests(requests, "zone", "ts", "url", "cookie", "visitor", "headers")
-    c = classify(F.col("url"), F.col("cookie"))
-    hits = reqs.filter(is_true((c["rule"] == 2) & (cache_status(F.col("headers")) == "HIT")))
+    hits = with_cache_rules(reqs).filter(is_true((F.col("rule") == 2) & (cache_status(F.col("headers")) == "HIT")))
     return hits.groupBy("zone").agg(F.count(F.lit(1)).cast("bigint").alias("requests"),
                                     F.count_distinct("visitor").cast("bigint").alias("visitors"),
                                     F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
@@ -267,8 +270,7 @@ def cached_private_pages(requests: DataFrame) -> DataFrame:
 def cache_rule_hit_rates(requests: DataFrame) -> DataFrame:
     """Per zone and deciding rule (NULL for none): requests, those with a cache status, hits and hit ratio."""
     reqs = distinct_requests(requests, "zone", "url", "cookie", "headers", "probe").filter(F.col("probe").isNull())
-    status = cache_status(F.col("headers"))
-    rows = reqs.select("zone", classify(F.col("url"), F.col("cookie"))["rule"].alias("rule"), status.alias("s"))
+    rows = with_cache_rules(reqs).select("zone", "rule", cache_status(F.col("headers")).alias("s"))
     agg = rows.groupBy("zone", "rule").agg(F.count(F.lit(1)).cast("bigint").alias("requests"),
                                            F.count("s").cast("bigint").alias("with_status"),
                                            F.count_if(F.col("s") == "HIT").cast("bigint").alias("hits"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitelake.functions.exprs import utc_date, utc_hour_start
-from sitelake.operators.cdn import cache_status, classify
+from sitelake.operators.cdn import RULE_COLUMNS, cache_status, with_cache_rules
 from sitelake.schemas import SCHEMAS
 from sitelake.sources.snapshots import exists
 
@@ -87,8 +87,8 @@ def stream_request_rules(spark: SparkSession, source: str, sink: str, checkpoint
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Classify each arriving request with the cache rules and append it to a table partitioned by day."""
     reqs = distinct_deliveries(read_stream(spark, source, "edge_requests", max_files_per_trigger))
-    out = reqs.select("request_id", "zone", "ts", classify(F.col("url"), F.col("cookie")).alias("c"),
-                      utc_date("ts").alias("day")).select("request_id", "zone", "ts", "c.*", "day")
+    out = with_cache_rules(reqs.select("request_id", "zone", "ts", "url", "cookie")).select(
+        "request_id", "zone", "ts", *RULE_COLUMNS, utc_date("ts").alias("day"))
     _run(out.writeStream.format("parquet").option("path", sink).partitionBy("day").outputMode("append"), checkpoint)
     return spark.read.parquet(sink).select("request_id", "zone", "ts", "matched_rules", "rule", "cache", "edge_ttl",
                                            "browser_ttl")
