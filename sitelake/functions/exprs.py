@@ -149,8 +149,8 @@ def human_bytes(c: ColumnOrName) -> Column:
     b = col(c).cast("decimal(38,0)")
 
     def unit(power: int, name: str) -> Column:
-        scaled = F.bround(b / F.lit(1024 ** power).cast("decimal(38,0)"), 2)
-        return F.format_string(f"%.2f {name}", scaled)
+        scaled = F.bround(b / F.lit(1024 ** power).cast("decimal(38,0)"), 2).cast("decimal(38,2)")
+        return F.concat(scaled.cast("string"), F.lit(f" {name}"))
 
     return (F.when(b >= 1024 ** 3, unit(3, "GB")).when(b >= 1024 ** 2, unit(2, "MB"))
             .when(b >= 1024, unit(1, "KB")).otherwise(F.format_string("%d B", b.cast("long"))))
