@@ -112,8 +112,9 @@ def write_concurrently(outputs: Mapping[str, tuple[DataFrame, str, tuple[str, ..
 
 
 def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a snapshot folder with a known schema (an empty snapshot reads as zero rows)."""
-    return spark.read.schema(schema).parquet(path)
+    """Read a snapshot folder with a known schema, columns in schema order (an empty snapshot reads as
+    zero rows; partition columns would otherwise come last)."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def table_schema(name: str, df: DataFrame) -> T.StructType:

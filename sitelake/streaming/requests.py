@@ -1,15 +1,19 @@
 """Structured Streaming jobs over the CDN request log and the job queue.
 
-Deliveries land as Parquet files and are read as a stream in arrival
-order. Repeated deliveries of a request are exact copies (same arrival
-time), so they are dropped with a watermark on ``received_at``: state is
-kept only for recent arrivals, however late a request's own ``ts`` is.
-
-Sinks are exactly-once across restarts: the file sink records committed
-batches in its own log, and ``foreachBatch`` outputs are written per
-batch id, so a replayed batch overwrites its own output instead of adding
-to it. Aggregates are written as per-batch partial sums and merged when
-read, which keeps streaming state bounded.
+Deliveries land as Parquet files and are read as a stream. Repeated
+deliveries of a request are exact copies, possibly far apart and out of
+order, so they are never dropped by a watermark (that would also drop
+genuinely late requests). Instead every micro-batch is made distinct and
+then anti-joined with the request ids that earlier batches already wrote
+for the same days (copies share ``ts``, hence the day); the sink itself
+is the dedupe state, read with partition pruning.
+
+Each batch writes only its own ``batch_id`` partitions, with dynamic
+partition overwrite, and ignores its own earlier attempts when it looks
+for ids already written. A batch replayed after a failure therefore
+reproduces the same output instead of adding to it, and together with
+the stream checkpoint a restart neither loses nor repeats rows.
+Aggregates are stored as per-batch partial sums and merged when read.
 """
 
 from __future__ import annotations
@@ -27,10 +31,10 @@ from sitelake.operators.cdn import RULE_COLUMNS, cache_status, with_cache_rules
 from sitelake.schemas import SCHEMAS
 from sitelake.sources.snapshots import exists
 
-#: How long after its arrival a request id is remembered to drop repeated deliveries.
-DEDUPE_DELAY = "2 hours"
-#: Requests whose ``ts`` is further behind the largest earlier ``ts`` go to the late side output.
+#: Requests whose ``ts`` is further behind the largest ``ts`` of earlier batches go to the late side output.
 LATE_AFTER = timedelta(hours=72)
+#: Largest number of distinct days in one micro-batch applied as a partition filter.
+DAY_LIST_LIMIT = 1000
 
 
 def source_path(path: str) -> str:
@@ -43,18 +47,13 @@ def source_path(path: str) -> str:
 
 
 def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table's deliveries as a stream with its declared schema."""
+    """A table's deliveries as a stream with its declared schema, oldest files first."""
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_path(path))
 
 
-def distinct_deliveries(stream: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """One row per request_id: repeated deliveries (exact copies) dropped with bounded state."""
-    return stream.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["request_id"])
-
-
 def clean_requests(requests: DataFrame) -> DataFrame:
     """The clean request table's columns: UTC day, upper-cased method and parsed cache status."""
     return requests.select("request_id", "zone", "ts", utc_date("ts").alias("day"), F.upper("method").alias("method"),
@@ -62,76 +61,112 @@ def clean_requests(requests: DataFrame) -> DataFrame:
                            "probe")
 
 
-def _run(query_builder, checkpoint: str, trigger_once: bool = True):
-    writer = query_builder.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if trigger_once else writer
-    q = writer.start()
-    if trigger_once:
-        q.awaitTermination()
-    return q
+def _run(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    q = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
 
 
-def ingest_edge_requests(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the request log into a clean table partitioned by request day and return that table.
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
-    Every distinct request is kept, however late; the file sink's commit
-    log makes a restart neither lose nor repeat rows.
-    """
-    stream = clean_requests(distinct_deliveries(read_stream(spark, source, "edge_requests", max_files_per_trigger)))
-    _run(stream.writeStream.format("parquet").option("path", sink).partitionBy("day").outputMode("append"), checkpoint)
-    return spark.read.parquet(sink)
 
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
 
-def stream_request_rules(spark: SparkSession, source: str, sink: str, checkpoint: str,
+
+def new_in_batch(batch: DataFrame, written: DataFrame, batch_id: int) -> DataFrame:
+    """Rows of a (distinct) batch whose (request_id, day) no earlier batch has written."""
+    days = [r[0] for r in batch.select("day").distinct().limit(DAY_LIST_LIMIT + 1).collect()]
+    earlier = written.filter(F.col("batch_id") < batch_id)
+    earlier = earlier.filter(F.col("day").isin(days)) if len(days) <= DAY_LIST_LIMIT else earlier
+    return batch.join(earlier.select("request_id", "day").distinct(), ["request_id", "day"], "left_anti")
+
+
+def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write one batch's rows, replacing only that batch's own partitions."""
+    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, "batch_id").parquet(path))
+
+
+CLEAN = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("zone", T.StringType()),
+    T.StructField("ts", T.TimestampType()), T.StructField("day", T.DateType()),
+    T.StructField("method", T.StringType()), T.StructField("url", T.StringType()),
+    T.StructField("status", T.IntegerType()), T.StructField("bytes", T.LongType()),
+    T.StructField("visitor", T.StringType()), T.StructField("cache_status", T.StringType()),
+    T.StructField("probe", T.StringType())])
+
+
+def ingest_edge_requests(spark: SparkSession, source: str, sink: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Classify each arriving request with the cache rules and append it to a table partitioned by day."""
-    reqs = distinct_deliveries(read_stream(spark, source, "edge_requests", max_files_per_trigger))
-    out = with_cache_rules(reqs.select("request_id", "zone", "ts", "url", "cookie")).select(
-        "request_id", "zone", "ts", *RULE_COLUMNS, utc_date("ts").alias("day"))
-    _run(out.writeStream.format("parquet").option("path", sink).partitionBy("day").outputMode("append"), checkpoint)
-    return spark.read.parquet(sink).select("request_id", "zone", "ts", "matched_rules", "rule", "cache", "edge_ttl",
-                                           "browser_ttl")
+    """Stream the request log into a clean table partitioned by request day; return that table.
 
+    Every distinct request is kept once, however late or out of order.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = clean_requests(batch).distinct().persist()
+        fresh = new_in_batch(rows, _read(batch.sparkSession, sink, _with_batch(CLEAN)), batch_id)
+        _write_batch(fresh, sink, batch_id, ("day",))
+        rows.unpersist()
 
-def _batch_dir(root: str, kind: str, batch_id: int) -> str:
-    return os.path.join(root, kind, f"batch_id={batch_id}")
+    _run(read_stream(spark, source, "edge_requests", max_files_per_trigger), process, checkpoint)
+    return _read(spark, sink, CLEAN)
 
 
-def _write_batch(df: DataFrame, root: str, kind: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(_batch_dir(root, kind, batch_id))
+RULED = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("zone", T.StringType()),
+    T.StructField("ts", T.TimestampType()), T.StructField("matched_rules", T.ArrayType(T.IntegerType())),
+    T.StructField("rule", T.IntegerType()), T.StructField("cache", T.BooleanType()),
+    T.StructField("edge_ttl", T.IntegerType()), T.StructField("browser_ttl", T.IntegerType()),
+    T.StructField("day", T.DateType())])
 
 
-def _read_batches(spark: SparkSession, root: str, kind: str, schema: T.StructType) -> DataFrame:
-    path = os.path.join(root, kind)
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    if not exists(spark, path):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(path)
+def stream_request_rules(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Classify each arriving request with the cache rules and append it, once, to a table partitioned by day."""
+    def process(batch: DataFrame, batch_id: int) -> None:
+        reqs = batch.select("request_id", "zone", "ts", "url", "cookie").distinct()
+        ruled = with_cache_rules(reqs).select("request_id", "zone", "ts", *RULE_COLUMNS,
+                                              utc_date("ts").alias("day")).persist()
+        fresh = new_in_batch(ruled, _read(batch.sparkSession, sink, _with_batch(RULED)), batch_id)
+        _write_batch(fresh, sink, batch_id, ("day",))
+        ruled.unpersist()
+
+    _run(read_stream(spark, source, "edge_requests", max_files_per_trigger), process, checkpoint)
+    return _read(spark, sink, RULED).drop("day")
 
 
 HOURLY = T.StructType([T.StructField("zone", T.StringType()), T.StructField("window_start", T.TimestampType()),
                        T.StructField("cache_status", T.StringType()), T.StructField("requests", T.LongType()),
                        T.StructField("bytes", T.LongType())])
+SEEN = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("day", T.DateType())])
 PROGRESS = T.StructType([T.StructField("max_ts", T.TimestampType())])
 
 
 def _hourly_batch(root: str) -> Callable[[DataFrame, int], None]:
+    seen_path, partial_path = os.path.join(root, "seen"), os.path.join(root, "partials")
+    progress_path, late_path = os.path.join(root, "progress"), os.path.join(root, "late")
+
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        earlier = _read_batches(spark, root, "progress", PROGRESS).filter(F.col("batch_id") < batch_id)
+        rows = (batch.select("request_id", "zone", "ts", "bytes", "headers").distinct()
+                .withColumn("day", utc_date("ts")).persist())
+        fresh = new_in_batch(rows, _read(spark, seen_path, _with_batch(SEEN)), batch_id).persist()
+        earlier = _read(spark, progress_path, _with_batch(PROGRESS)).filter(F.col("batch_id") < batch_id)
         prev_max = earlier.agg(F.max("max_ts")).first()[0]
-        rows = batch.select("zone", "ts", "bytes", cache_status(F.col("headers")).alias("cache_status"))
-        if prev_max is not None:
-            late = F.col("ts") < F.lit(prev_max - LATE_AFTER)
-            _write_batch(batch.filter(late), root, "late", batch_id)
-            rows = rows.filter(~late)
-        partial = rows.groupBy("zone", utc_hour_start("ts").alias("window_start"), "cache_status").agg(
+        late = F.lit(False) if prev_max is None else (F.col("ts") < F.lit(prev_max - LATE_AFTER))
+        _write_batch(fresh.filter(late).drop("day"), late_path, batch_id)
+        on_time = fresh.filter(~late).select("zone", "ts", "bytes", cache_status(F.col("headers")).alias("cache_status"))
+        partial = on_time.groupBy("zone", utc_hour_start("ts").alias("window_start"), "cache_status").agg(
             F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes"))
-        _write_batch(partial, root, "partials", batch_id)
-        _write_batch(batch.agg(F.max("ts").alias("max_ts")), root, "progress", batch_id)
-        batch.unpersist()
+        _write_batch(partial, partial_path, batch_id)
+        _write_batch(fresh.select("request_id", "day"), seen_path, batch_id, ("day",))
+        _write_batch(rows.agg(F.max("ts").alias("max_ts")), progress_path, batch_id)
+        fresh.unpersist()
+        rows.unpersist()
     return process
 
 
@@ -139,24 +174,26 @@ def stream_cache_status_counts(spark: SparkSession, source: str, sink: str, chec
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly request counts and bytes per zone and cache status, from the request stream.
 
-    A request counts unless its ``ts`` is more than 72 hours behind the
-    largest ``ts`` of earlier micro-batches (the watermark); such requests
-    go to the ``late`` side output under ``sink``.
+    A request counts once, unless its ``ts`` is more than 72 hours behind
+    the largest ``ts`` of earlier micro-batches (the watermark); such
+    requests go to the ``late`` side output under ``sink``.
     """
-    reqs = distinct_deliveries(read_stream(spark, source, "edge_requests", max_files_per_trigger))
-    _run(reqs.writeStream.foreachBatch(_hourly_batch(sink)), checkpoint)
+    _run(read_stream(spark, source, "edge_requests", max_files_per_trigger), _hourly_batch(sink), checkpoint)
     return hourly_counts(spark, sink)
 
 
 def hourly_counts(spark: SparkSession, sink: str) -> DataFrame:
     """The merged result of the per-batch partial hourly counts."""
-    return (_read_batches(spark, sink, "partials", HOURLY).groupBy("zone", "window_start", "cache_status")
+    return (_read(spark, os.path.join(sink, "partials"), _with_batch(HOURLY))
+            .groupBy("zone", "window_start", "cache_status")
             .agg(F.sum("requests").cast("bigint").alias("requests"), F.sum("bytes").cast("bigint").alias("bytes")))
 
 
 def late_requests(spark: SparkSession, sink: str) -> DataFrame:
     """Requests set aside as later than 72 hours."""
-    return _read_batches(spark, sink, "late", SCHEMAS["edge_requests"])
+    late = T.StructType([f for f in SCHEMAS["edge_requests"].fields
+                         if f.name in ("request_id", "zone", "ts", "bytes", "headers")])
+    return _read(spark, os.path.join(sink, "late"), _with_batch(late))
 
 
 FAILED = T.StructType([T.StructField("site", T.StringType()), T.StructField("day", T.DateType()),
@@ -175,9 +212,8 @@ def stream_failed_actions(spark: SparkSession, source: str, sink: str, checkpoin
         failed = batch.filter(failed_action(F.col("status"), F.col("last_attempt_gmt")))
         partial = failed.groupBy("site", F.to_date("last_attempt_gmt").alias("day"), "hook").agg(
             F.count(F.lit(1)).alias("failed"), F.max("last_attempt_gmt").alias("last_failure"))
-        _write_batch(partial, sink, "partials", batch_id)
+        _write_batch(partial, sink, batch_id)
 
-    stream = read_stream(spark, source, "site_actions", max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(process), checkpoint)
-    return (_read_batches(spark, sink, "partials", FAILED).groupBy("site", "day", "hook")
+    _run(read_stream(spark, source, "site_actions", max_files_per_trigger), process, checkpoint)
+    return (_read(spark, sink, _with_batch(FAILED)).groupBy("site", "day", "hook")
             .agg(F.sum("failed").cast("bigint").alias("failed"), F.max("last_failure").alias("last_failure")))
