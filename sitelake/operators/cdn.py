@@ -253,24 +253,39 @@ def with_cache_rules(df: DataFrame, url: str = "url", cookie: str = "cookie", ru
 
 
 def classify_requests(requests: DataFrame, rules=CACHE_RULES) -> DataFrame:
-    """The cache rules applied to each distinct request."""
-    reqs = distinct_requests(requests, "url", "cookie")
-    return with_cache_rules(reqs, rules=rules).select("request_id", *RULE_COLUMNS)
+    """The cache rules applied to each distinct request.
+
+    Rows are classified where they are read and only the small verdict
+    columns are shuffled to drop repeated deliveries (exact copies get the
+    same verdict).
+    """
+    ruled = with_cache_rules(requests.select("request_id", "url", "cookie"), rules=rules)
+    return ruled.select("request_id", *RULE_COLUMNS).distinct()
 
 
 def cached_private_pages(requests: DataFrame) -> DataFrame:
-    """Per zone: requests the cache rules never cache (rule 2 decides) that were still served as HIT."""
-    reqs = distinct_requests(requests, "zone", "ts", "url", "cookie", "visitor", "headers")
-    hits = with_cache_rules(reqs).filter(is_true((F.col("rule") == 2) & (cache_status(F.col("headers")) == "HIT")))
+    """Per zone: requests the cache rules never cache (rule 2 decides) that were still served as HIT.
+
+    The rule and the cache status are evaluated per row before anything is
+    shuffled; only the few matching requests are deduplicated.
+    """
+    ruled = with_cache_rules(requests.select("request_id", "zone", "ts", "url", "cookie", "visitor", "headers"))
+    hits = (ruled.filter(is_true((F.col("rule") == 2) & (cache_status(F.col("headers")) == "HIT")))
+            .select("request_id", "zone", "ts", "visitor").distinct())
     return hits.groupBy("zone").agg(F.count(F.lit(1)).cast("bigint").alias("requests"),
                                     F.count_distinct("visitor").cast("bigint").alias("visitors"),
                                     F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
 
 
 def cache_rule_hit_rates(requests: DataFrame) -> DataFrame:
-    """Per zone and deciding rule (NULL for none): requests, those with a cache status, hits and hit ratio."""
-    reqs = distinct_requests(requests, "zone", "url", "cookie", "headers", "probe").filter(F.col("probe").isNull())
-    rows = with_cache_rules(reqs).select("zone", "rule", cache_status(F.col("headers")).alias("s"))
+    """Per zone and deciding rule (NULL for none): requests, those with a cache status, hits and hit ratio.
+
+    Each row is reduced to (request, zone, rule, status) where it is read;
+    only those small rows are deduplicated and counted.
+    """
+    traffic = requests.filter(F.col("probe").isNull()).select("request_id", "zone", "url", "cookie", "headers")
+    rows = (with_cache_rules(traffic).select("request_id", "zone", "rule", cache_status(F.col("headers")).alias("s"))
+            .distinct())
     agg = rows.groupBy("zone", "rule").agg(F.count(F.lit(1)).cast("bigint").alias("requests"),
                                            F.count("s").cast("bigint").alias("with_status"),
                                            F.count_if(F.col("s") == "HIT").cast("bigint").alias("hits"))
@@ -343,10 +358,14 @@ def zone_requests_by_day(requests: DataFrame, lg_k: int = 14) -> DataFrame:
     """Per zone and UTC day of traffic (probes left out): distinct requests and approximate distinct visitors.
 
     Visitors are counted with a mergeable HLL sketch (relative error about
-    0.8% at ``lg_k`` 14, exact for small counts), built map-side.
+    0.8% at ``lg_k`` 14, exact for small counts) built map-side; repeated
+    deliveries do not change a distinct count, so the sketch reads raw
+    rows. Requests are counted exactly over distinct (zone, day, id) keys.
     """
-    reqs = distinct_requests(requests, "zone", "ts", "visitor", "probe").filter(F.col("probe").isNull())
-    return reqs.groupBy("zone", utc_date("ts").alias("day")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("visitor", lg_k)).cast("bigint").alias("visitors"),
-        F.count(F.lit(1)).cast("bigint").alias("requests"))
-
+    traffic = requests.filter(F.col("probe").isNull()).select("request_id", "zone", utc_date("ts").alias("day"),
+                                                              "visitor")
+    visitors = traffic.groupBy("zone", "day").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("visitor", lg_k)).cast("bigint").alias("visitors"))
+    reqs = (traffic.select("zone", "day", "request_id").distinct().groupBy("zone", "day")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("requests")))
+    return visitors.join(reqs, ["zone", "day"])
