@@ -110,30 +110,32 @@ def fleet_entries(docs: DataFrame, only: Sequence[str] = (), exclude: Sequence[s
             .withColumn("status", status).withColumn("errors", errors).withColumn("site", site_of(F.col("name"))))
 
 
-def summary_counts(runs: DataFrame) -> DataFrame:
-    """Totals by outcome: dry runs count as succeeded; no rows gives zeros."""
-    s = F.col("status")
-    return runs.agg(
-        F.count(F.lit(1)).cast("bigint").alias("total"),
-        F.count_if(s.isin("success", "dry-run")).cast("bigint").alias("succeeded"),
-        F.count_if(s == "failed").cast("bigint").alias("failed"),
-        F.count_if(s == "skipped").cast("bigint").alias("skipped"))
+def _object_json(fields: Column, extra: list[tuple[str, Column]]) -> Column:
+    """JSON text of a struct, with more ``"key": <json text>`` members appended after its own."""
+    head = F.regexp_replace(F.to_json(fields, JSON_OPTIONS), r"\}$", "")
+    tail = [F.concat(F.lit(f',"{k}":'), v) for k, v in extra]
+    return F.concat(head, *tail, F.lit("}"))
+
+
+#: JSON written by the reports: null fields kept, times as ISO 8601 UTC.
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'"}
 
 
 def fleet_run_report(runs: DataFrame, operation: str, dry_run: bool, started_at: Column, finished_at: Column,
                      detail_columns: Sequence[str]) -> DataFrame:
     """One row summarising a fleet run: totals, skipped names and the JSON report document.
 
-    The report lists one element per registry entry, so its size follows
-    the registry, not the sites' data. Empty paths and URLs become JSON
-    null and null fields are kept.
+    The report lists one element per registry entry (sorted by name), so
+    its size follows the registry, not the sites' data. Empty paths and URLs
+    become JSON null, null fields are kept, and skipped entries have empty
+    details.
     """
-    details = F.struct(*[F.col(c) for c in detail_columns])
     skipped = F.col("status") == "skipped"
-    site = F.struct(
-        "name", "transport", F.nullif(F.col("path"), F.lit("")).alias("path"),
-        F.nullif(F.col("url"), F.lit("")).alias("url"), "status",
-        F.when(skipped, F.lit(None)).otherwise(details).alias("details"), "errors")
+    details = (F.when(skipped, F.lit("{}")).otherwise(F.to_json(F.struct(*detail_columns), JSON_OPTIONS))
+               if detail_columns else F.lit("{}"))
+    head = F.struct("name", "transport", F.nullif(F.col("path"), F.lit("")).alias("path"),
+                    F.nullif(F.col("url"), F.lit("")).alias("url"), "status")
+    site_json = _object_json(head, [("details", details), ("errors", F.to_json("errors"))])
     order = F.struct("name", "scope", "doc_id")
     agg = runs.agg(
         F.count(F.lit(1)).cast("bigint").alias("total"),
@@ -141,13 +143,13 @@ def fleet_run_report(runs: DataFrame, operation: str, dry_run: bool, started_at:
         F.count_if(F.col("status") == "failed").cast("bigint").alias("failed"),
         F.count_if(skipped).cast("bigint").alias("skipped"),
         F.array_sort(F.array_distinct(F.collect_list(F.when(skipped, F.col("name"))))).alias("skipped_names"),
-        F.transform(F.array_sort(F.collect_list(F.struct(order.alias("o"), site.alias("s")))), lambda e: e["s"])
-        .alias("sites"))
-    doc = F.struct(
-        F.lit(operation).alias("operation"), started_at.alias("started_at"), finished_at.alias("finished_at"),
-        F.lit(dry_run).alias("dry_run"), F.coalesce("sites", F.array()).alias("sites"),
-        F.struct("total", "succeeded", "failed", "skipped").alias("summary"))
+        F.transform(F.array_sort(F.collect_list(F.struct(order.alias("o"), site_json.alias("j")))),
+                    lambda e: e["j"]).alias("sites"))
+    top = F.struct(F.lit(operation).alias("operation"), started_at.alias("started_at"),
+                   finished_at.alias("finished_at"), F.lit(dry_run).alias("dry_run"))
+    sites = F.concat(F.lit("["), F.array_join(F.coalesce("sites", F.array().cast("array<string>")), ","), F.lit("]"))
+    summary = F.to_json(F.struct("total", "succeeded", "failed", "skipped"), JSON_OPTIONS)
+    doc = _object_json(top, [("sites", sites), ("summary", summary)])
     return agg.select(
         F.lit(operation).alias("operation"), F.lit(dry_run).alias("dry_run"), "total", "succeeded", "failed", "skipped",
-        F.coalesce("skipped_names", F.array().cast("array<string>")).alias("skipped_names"),
-        F.to_json(doc, {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'"}).alias("report_json"))
+        F.coalesce("skipped_names", F.array().cast("array<string>")).alias("skipped_names"), doc.alias("report_json"))

@@ -70,7 +70,10 @@ def test_fleet_statuses_and_report(spark, data_dir):
     doc = json.loads(report.report_json)
     assert doc["summary"]["skipped"] == 4 and len(doc["sites"]) == 6
     beta = [s for s in doc["sites"] if s["name"] == "wordpress-beta"][0]
-    assert beta["path"] is None and beta["details"] is None
+    assert beta["path"] is None and beta["details"] == {}
+    alpha = [s for s in doc["sites"] if s["name"] == "wordpress-alpha"][0]
+    assert set(alpha["details"]) == set(plans.FLEET_COUNT_COLUMNS) and alpha["errors"] == []
+    assert list(doc) == ["operation", "started_at", "finished_at", "dry_run", "sites", "summary"]
     reports = [os.path.join(dp, f) for dp, _, fs in os.walk(out) for f in fs if f == "report.json"]
     assert len(reports) == 1 and json.load(open(reports[0]))["dry_run"] is True
     empty = fleet.fleet_run_report(rows.limit(0), "x", True, F.current_timestamp(), F.current_timestamp(), [])
