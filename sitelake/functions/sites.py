@@ -33,12 +33,23 @@ def restrict_to_sites(df: DataFrame, sites: DataFrame, keep: bool = True, limit:
     return df.join(sites.select("site").distinct(), "site", how)
 
 
-def join_per_site(df: DataFrame, lookup: DataFrame, how: str = "left", limit: int = SITE_LIST_LIMIT) -> DataFrame:
+def join_per_site(df: DataFrame, lookup: DataFrame, how: str = "left", limit: int = SITE_LIST_LIMIT,
+                  checked: bool = False) -> DataFrame:
     """Join a per-site lookup (at most one row per site) onto ``df``.
 
     The lookup is broadcast after its row count is checked against
     ``limit``; a larger lookup is joined by shuffle with skew splitting.
+    ``checked`` says the lookup already went through :func:`checked_lookup`.
     """
-    n = lookup.limit(limit + 1).count()
-    side = F.broadcast(lookup) if n <= limit else lookup
+    side = lookup if checked else checked_lookup(lookup, limit)
     return df.join(side, "site", how)
+
+
+def checked_lookup(lookup: DataFrame, limit: int = SITE_LIST_LIMIT) -> DataFrame:
+    """A per-site lookup cached once and marked for broadcast if its row count is within ``limit``.
+
+    Checking once lets several joins reuse the decision without recounting.
+    """
+    lookup = lookup.persist()
+    n = lookup.limit(limit + 1).count()
+    return F.broadcast(lookup) if n <= limit else lookup

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import reduce
 
@@ -25,9 +26,12 @@ def clone_environment(spark: SparkSession, root: str, directions: Sequence[str]
     """Clone every site's tables in each direction; rows written and cells rewritten per table."""
     out = out or new_run_dir(spark, "clone")
     tables, comps = _tables(spark, root), read_table(spark, root, "site_components")
-    return reduce(DataFrame.unionByName, [
-        plans.clone_environment(spark, tables, comps, d, as_datetime(as_of), os.path.join(out, d), password_hash)
-        for d in directions])
+    def run(direction: str) -> DataFrame:
+        return plans.clone_environment(spark, tables, comps, direction, as_datetime(as_of),
+                                       os.path.join(out, direction), password_hash)
+
+    with ThreadPoolExecutor(max_workers=len(directions)) as pool:
+        return reduce(DataFrame.unionByName, list(pool.map(run, directions)))
 
 
 def pull_environment(spark: SparkSession, root: str, as_of: datetime | str | None = None, out: str | None = None,
