@@ -77,9 +77,15 @@ def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
 
 
-def new_in_batch(batch: DataFrame, written: DataFrame, batch_id: int) -> DataFrame:
+def batch_days(batch: DataFrame) -> list:
+    """The UTC days of a raw batch's requests (a cheap projection of ``ts``), if there are few."""
+    return [r[0] for r in batch.select(utc_date("ts").alias("day")).distinct().limit(DAY_LIST_LIMIT + 1).collect()]
+
+
+def new_in_batch(batch: DataFrame, written: DataFrame, batch_id: int, days: list | None = None) -> DataFrame:
     """Rows of a (distinct) batch whose (request_id, day) no earlier batch has written."""
-    days = [r[0] for r in batch.select("day").distinct().limit(DAY_LIST_LIMIT + 1).collect()]
+    if days is None:
+        days = [r[0] for r in batch.select("day").distinct().limit(DAY_LIST_LIMIT + 1).collect()]
     earlier = written.filter(F.col("batch_id") < batch_id)
     earlier = earlier.filter(F.col("day").isin(days)) if len(days) <= DAY_LIST_LIMIT else earlier
     return batch.join(earlier.select("request_id", "day").distinct(), ["request_id", "day"], "left_anti")
@@ -107,10 +113,9 @@ def ingest_edge_requests(spark: SparkSession, source: str, sink: str, checkpoint
     Every distinct request is kept once, however late or out of order.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = clean_requests(batch).distinct().persist()
-        fresh = new_in_batch(rows, _read(batch.sparkSession, sink, _with_batch(CLEAN)), batch_id)
+        rows = clean_requests(batch).distinct()
+        fresh = new_in_batch(rows, _read(batch.sparkSession, sink, _with_batch(CLEAN)), batch_id, batch_days(batch))
         _write_batch(fresh, sink, batch_id, ("day",))
-        rows.unpersist()
 
     _run(read_stream(spark, source, "edge_requests", max_files_per_trigger), process, checkpoint)
     return _read(spark, sink, CLEAN)
@@ -129,11 +134,9 @@ def stream_request_rules(spark: SparkSession, source: str, sink: str, checkpoint
     """Classify each arriving request with the cache rules and append it, once, to a table partitioned by day."""
     def process(batch: DataFrame, batch_id: int) -> None:
         reqs = batch.select("request_id", "zone", "ts", "url", "cookie").distinct()
-        ruled = with_cache_rules(reqs).select("request_id", "zone", "ts", *RULE_COLUMNS,
-                                              utc_date("ts").alias("day")).persist()
-        fresh = new_in_batch(ruled, _read(batch.sparkSession, sink, _with_batch(RULED)), batch_id)
+        ruled = with_cache_rules(reqs).select("request_id", "zone", "ts", *RULE_COLUMNS, utc_date("ts").alias("day"))
+        fresh = new_in_batch(ruled, _read(batch.sparkSession, sink, _with_batch(RULED)), batch_id, batch_days(batch))
         _write_batch(fresh, sink, batch_id, ("day",))
-        ruled.unpersist()
 
     _run(read_stream(spark, source, "edge_requests", max_files_per_trigger), process, checkpoint)
     return _read(spark, sink, RULED).drop("day")
