@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -11,6 +12,7 @@ from sitelake.jobs import as_datetime
 from sitelake.operators import catalog as ops
 from sitelake.plans.tables import apply_table_drops
 from sitelake.session import new_run_dir
+from sitelake.sources.snapshots import write_table
 from sitelake.sources.tables import read_table
 
 
@@ -54,6 +56,17 @@ def table_cleanup_run(spark: SparkSession, root: str, selection: str | Sequence[
 
 
 def plan_table_drops(spark: SparkSession, root: str, selection: str | Sequence[int] = "all-safe",
-                     force: bool = False) -> DataFrame:
-    """Per site: drop candidates per safety class, planned drops and megabytes freed."""
-    return ops.plan_table_drops(_catalog(spark, root), selection, force)
+                     force: bool = False, apply: bool = False, as_of: datetime | str | None = None,
+                     out: str | None = None) -> DataFrame:
+    """Per site: drop candidates per safety class, planned drops and megabytes freed.
+
+    Only plans by default; with ``apply`` the catalog is snapshotted first and
+    the planned tables are dropped from the next snapshot (dropped and failed
+    counts per site are written next to it).
+    """
+    catalog = _catalog(spark, root)
+    if apply:
+        target = out or new_run_dir(spark, "table_drops")
+        outcome = apply_table_drops(spark, catalog, as_datetime(as_of), target, selection, force)
+        write_table(outcome, os.path.join(target, "reports", "drop_outcome"), partition_by=())
+    return ops.plan_table_drops(catalog, selection, force)

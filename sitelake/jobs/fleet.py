@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sitelake.operators import components as comp_ops
 from sitelake.operators import fleet as ops
+from sitelake.session import new_run_dir
 from sitelake.sources.reports import write_report
 from sitelake.sources.tables import read_table
 
@@ -32,8 +33,10 @@ def fleet_update_report(spark: SparkSession, root: str, only: Sequence[str] = ()
                         report_dir: str | None = None) -> DataFrame:
     """Pending updates per local registry entry, with the fleet's skip rules; never installs anything.
 
-    With ``report_dir`` the run's JSON report is written there as well.
+    The run's JSON report is written to ``report_dir`` (a fresh folder under
+    the checkpoint folder when not given).
     """
+    report_dir = report_dir or new_run_dir(spark, "fleet_update")
     started = datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None)
     entries = ops.fleet_entries(_docs(spark, root), only, exclude, dry_run=True)
     updates = comp_ops.pending_updates(read_table(spark, root, "site_components"))
@@ -44,7 +47,7 @@ def fleet_update_report(spark: SparkSession, root: str, only: Sequence[str] = ()
         *[F.when(live, F.coalesce(F.col(c), F.lit(d))).alias(c)
           for c, d in (("plugin_updates", 0), ("theme_updates", 0), ("core_update", False))],
         "errors")
-    if report_dir is not None:
+    if report_dir:
         write_report(ops.fleet_run_report(rows, "wp_fleet_update", True, F.lit(started),
                                           F.current_timestamp(), ["plugin_updates", "theme_updates", "core_update"]),
                      report_dir)
