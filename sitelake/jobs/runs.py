@@ -101,3 +101,10 @@ def ingest_site_tables(spark: SparkSession, root: str, out: str | None = None, l
     """Land the raw site tables with declared schemas, exact repeats removed; counts per table."""
     out = out or new_run_dir(spark, "lake")
     return snapshots.ingest_site_tables(spark, root, out, INGEST_TABLES, label)
+
+
+def cleanup_report(spark: SparkSession, root: str, as_of: datetime | str | None = None,
+                   skip_plugins: bool = False) -> DataFrame:
+    """Per site, before and after a full cleanup: database size, postmeta rows and active plugins."""
+    return plans.cleanup_report(_tables(spark, root, plans.CLEANUP_TABLES), read_table(spark, root, "site_components"),
+                                as_datetime(as_of), skip_plugins)

@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitelake.functions.exprs import human_bytes
 from sitelake.functions.sites import restrict_to_sites
 from sitelake.operators import catalog as catalog_ops
 from sitelake.operators import cleanup as ops
@@ -193,3 +194,56 @@ def fleet_db_optimise(spark: SparkSession, docs: DataFrame, tables: Mapping[str,
                                             F.current_timestamp(), [*FLEET_COUNT_COLUMNS, "db_optimised"])
         write_report(report, os.path.join(out_root, "reports", uuid.uuid4().hex))
     return rows
+
+
+#: Core tables (after the site's prefix) whose size shrinks with the rows a cleanup removes.
+CLEANED_TABLES = {"site_posts": "posts", "site_postmeta": "postmeta", "site_options": "options",
+                  "site_actions": "actionscheduler_actions"}
+
+
+def cleanup_report(tables: Mapping[str, DataFrame], components: DataFrame, as_of: datetime,
+                   skip_plugins: bool = False) -> DataFrame:
+    """Per site, before and after a full cleanup: database bytes, postmeta rows and active plugins.
+
+    Sizes come from the production catalog. After the cleanup, emptied plugin
+    log tables count as empty and each cleaned core table's size is scaled by
+    the share of its rows kept, which is how the catalog will report it once
+    the tables are rebuilt. Savings are never negative; sizes are also
+    given readably (GB, MB or KB to two places, else bytes).
+    """
+    prof = ops.PROFILES["full"]
+    labelled = ops.label_cleanup({t: tables[t] for t in CLEANUP_TABLES}, as_of, prof)
+    kept = ops.kept_tables(labelled)
+    shares = ops.sum_by_site(
+        [tables[t].select("site", F.lit(1).alias(f"{t}_n")) for t in CLEANED_TABLES]
+        + [kept[t].select("site", F.lit(1).alias(f"{t}_k")) for t in CLEANED_TABLES],
+        [f"{t}_{s}" for t in CLEANED_TABLES for s in ("n", "k")])
+    catalog = catalog_ops.base_tables(tables["site_tables"], "production")
+    truncated = ops.truncatable()
+    size = catalog_ops.table_bytes()
+    base = catalog.withColumn("_base", catalog_ops.base_name()).join(shares, "site", "left")
+    factor = F.lit(1.0)
+    for t, name in CLEANED_TABLES.items():
+        frac = F.when(F.col(f"{t}_n") > 0, F.col(f"{t}_k") / F.col(f"{t}_n")).otherwise(F.lit(1.0))
+        factor = F.when(F.col("_base") == name, frac).otherwise(factor)
+    after = F.when(truncated, F.lit(0)).otherwise(F.round(size * factor)).cast("bigint")
+    sizes = base.groupBy("site").agg(F.sum(size).cast("bigint").alias("db_bytes_before"),
+                                     F.sum(after).cast("bigint").alias("db_bytes_after"))
+    meta = shares.select("site", F.col("site_postmeta_n").alias("postmeta_before"),
+                         F.col("site_postmeta_k").alias("postmeta_after"))
+    plugins = comp_ops.plugins(components).groupBy("site").agg(
+        F.count_if(F.col("status") == "active").cast("bigint").alias("active_plugins_before"))
+    out = (sizes.join(meta, "site", "full").join(plugins, "site", "full")
+           .join(active_plugins_after(components, skip_plugins), "site", "left"))
+    saved = F.greatest(F.coalesce("db_bytes_before", F.lit(0)) - F.coalesce("db_bytes_after", F.lit(0)), F.lit(0))
+    return out.select(
+        "site", F.coalesce("db_bytes_before", F.lit(0)).cast("bigint").alias("db_bytes_before"),
+        F.coalesce("db_bytes_after", F.lit(0)).cast("bigint").alias("db_bytes_after"),
+        saved.cast("bigint").alias("bytes_saved"),
+        human_bytes(F.coalesce("db_bytes_before", F.lit(0))).alias("size_before"),
+        human_bytes(F.coalesce("db_bytes_after", F.lit(0))).alias("size_after"),
+        human_bytes(saved).alias("size_saved"),
+        F.coalesce("postmeta_before", F.lit(0)).cast("bigint").alias("postmeta_before"),
+        F.coalesce("postmeta_after", F.lit(0)).cast("bigint").alias("postmeta_after"),
+        F.coalesce("active_plugins_before", F.lit(0)).cast("bigint").alias("active_plugins_before"),
+        F.coalesce("active_plugins_after", F.lit(0)).cast("bigint").alias("active_plugins_after"))

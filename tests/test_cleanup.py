@@ -109,3 +109,16 @@ def test_cleanup_settles_and_removed_rows_add_up(spark, data_dir):
                     .counts.filter(F.col("rule") == "truncate_tables").collect())
     assert sum(r.rows_removed for r in rows) == before - after + truncated
     assert max(r.run for r in rows) >= 2
+
+
+def test_cleanup_report_never_reports_negative_savings(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    tables = {n: read_table(spark, root, n) for n in plans.CLEANUP_TABLES}
+    comps = read_table(spark, root, "site_components")
+    rows = plans.cleanup_report(tables, comps, AS_OF).collect()
+    kept = ops.kept_tables(ops.label_cleanup(tables, AS_OF, ops.PROFILES["full"]))["site_postmeta"]
+    kept_per_site = {r.site: r["count"] for r in kept.groupBy("site").count().collect()}
+    for r in rows:
+        assert 0 <= r.db_bytes_after <= r.db_bytes_before and r.bytes_saved == r.db_bytes_before - r.db_bytes_after
+        assert r.postmeta_after == kept_per_site.get(r.site, 0) <= r.postmeta_before
+        assert r.size_before.endswith(("GB", "MB", "KB", " B"))
