@@ -133,17 +133,25 @@ def with_orphan_flag(postmeta: DataFrame, posts: DataFrame) -> DataFrame:
     """``postmeta`` plus ``_orphan``: no post of the same site has ``ID = post_id``.
 
     The distinct parent keys are already hash-partitioned on the join key,
-    so only postmeta is shuffled for the join.
+    so only postmeta is shuffled for the join. Rows with a NULL ``post_id``
+    are orphans without a lookup and stay out of the join, so they cannot
+    pile up in the one task that NULL keys hash to.
     """
     parents = _parents(posts).withColumn("_parent", F.lit(True))
-    joined = postmeta.join(parents, ["site", "post_id"], "left")
-    return joined.withColumn("_orphan", F.col("_parent").isNull()).select(*postmeta.columns, "_orphan")
+    keyed = postmeta.filter(F.col("post_id").isNotNull()).join(parents, ["site", "post_id"], "left")
+    keyed = keyed.withColumn("_orphan", F.col("_parent").isNull()).select(*postmeta.columns, "_orphan")
+    unkeyed = postmeta.filter(F.col("post_id").isNull()).withColumn("_orphan", F.lit(True))
+    return keyed.unionByName(unkeyed)
 
 
 def orphaned_meta(postmeta: DataFrame, posts: DataFrame, mode: str = "removed") -> DataFrame:
-    """Meta rows with no parent post on the same site; a NULL ``post_id`` is an orphan."""
+    """Meta rows with no parent post on the same site; a NULL ``post_id`` is an orphan (and is never shuffled)."""
     how = {"removed": "left_anti", "kept": "left_semi"}[mode]
-    return postmeta.join(_parents(posts), ["site", "post_id"], how).select(*postmeta.columns)
+    keyed = postmeta.filter(F.col("post_id").isNotNull()).join(_parents(posts), ["site", "post_id"], how)
+    keyed = keyed.select(*postmeta.columns)
+    if mode == "kept":
+        return keyed
+    return keyed.unionByName(postmeta.filter(F.col("post_id").isNull()))
 
 
 def stale_edit_markers(postmeta: DataFrame, as_of: datetime, keys: Sequence[str] = EDIT_MARKER_KEYS,
