@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sitelake.operators import fleet, logs
 from sitelake.plans import cleanup as plans
+from sitelake.sources.reports import read_report
 from sitelake.sources.tables import read_table
 
 
@@ -74,8 +75,9 @@ def test_fleet_statuses_and_report(spark, data_dir):
     alpha = [s for s in doc["sites"] if s["name"] == "wordpress-alpha"][0]
     assert set(alpha["details"]) == set(plans.FLEET_COUNT_COLUMNS) and alpha["errors"] == []
     assert list(doc) == ["operation", "started_at", "finished_at", "dry_run", "sites", "summary"]
-    reports = [os.path.join(dp, f) for dp, _, fs in os.walk(out) for f in fs if f == "report.json"]
-    assert len(reports) == 1 and json.load(open(reports[0]))["dry_run"] is True
+    reports = [dp for dp, _, _ in os.walk(out) if dp.endswith("report.json")]
+    assert len(reports) == 1
+    assert json.loads(read_report(spark, os.path.dirname(reports[0])))["dry_run"] is True
     empty = fleet.fleet_run_report(rows.limit(0), "x", True, F.current_timestamp(), F.current_timestamp(), [])
     assert tuple(empty.first()[2:6]) == (0, 0, 0, 0)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sitelake.jobs import catalog, fleet, options, rewrite
 from sitelake.schemas import SCHEMAS
 from sitelake.sources.snapshots import read_written
+from sitelake.sources.reports import read_report
 from sitelake.sources.tables import read_table
 
 
@@ -60,6 +61,6 @@ def test_applied_table_drops_snapshot_first_and_omit_planned_tables(spark, data_
 def test_fleet_update_report_writes_its_json_report(spark, data_dir):
     out = tempfile.mkdtemp(prefix="upd-")
     rows = fleet.fleet_update_report(spark, os.path.join(data_dir, "sf0.001"), report_dir=out).collect()
-    doc = json.load(open(os.path.join(out, "report.json")))
+    doc = json.loads(read_report(spark, out))
     assert doc["operation"] == "wp_fleet_update" and doc["summary"]["total"] == len(rows)
     assert doc["summary"]["total"] == sum(doc["summary"][k] for k in ("succeeded", "failed", "skipped"))
