@@ -303,6 +303,19 @@ class Profile:
     edit_marker_keys: tuple[str, ...] = EDIT_MARKER_KEYS
 
 
+#: The table each rule removes rows from.
+RULE_TABLES = {
+    "expired_transients": "site_options", "finished_actions": "site_actions", "failed_actions": "site_actions",
+    "orphaned_meta": "site_postmeta", "stale_auto_drafts": "site_posts", "stale_edit_markers": "site_postmeta",
+    "purge_meta_patterns": "site_postmeta", "purge_meta_keys": "site_postmeta", "truncate_tables": "site_tables",
+}
+
+
+def changed_tables(profile: Profile) -> list[str]:
+    """The tables a profile's rules can change, in rule order."""
+    return list(dict.fromkeys(RULE_TABLES[r] for r in profile.rules))
+
+
 PROFILES = {
     "full": Profile("full", (
         "expired_transients", "finished_actions", "failed_actions", "orphaned_meta", "stale_auto_drafts",

@@ -50,7 +50,8 @@ def apply_cleanup(spark: SparkSession, tables: Mapping[str, DataFrame], as_of: d
     Each row is counted under the first rule of the profile that removes
     it; orphans are judged against the posts as they were before the run.
     A full run also switches plugins (the cleanup plugin profile) unless
-    ``skip_plugins``.
+    ``skip_plugins``. An applied run writes the tables the profile changes;
+    the others stay as they are (``kept`` returns them unchanged).
     """
     prof = ops.PROFILES[profile]
     labelled = ops.label_cleanup({t: tables[t] for t in CLEANUP_TABLES}, as_of, prof)
@@ -58,7 +59,7 @@ def apply_cleanup(spark: SparkSession, tables: Mapping[str, DataFrame], as_of: d
         return CleanupRun(ops.removed_counts(labelled, prof), ops.kept_tables(labelled))
     if out_root is None:
         raise ValueError("an applied cleanup needs out_root for its snapshot")
-    kept = ops.kept_tables(labelled)
+    kept = {t: df for t, df in ops.kept_tables(labelled).items() if t in ops.changed_tables(prof)}
     if profile == "full" and components is not None and not skip_plugins:
         plan = comp_ops.plan_plugin_states(components, "cleanup")
         kept["site_components"] = comp_ops.apply_plugin_plan(components, plan)
@@ -67,8 +68,9 @@ def apply_cleanup(spark: SparkSession, tables: Mapping[str, DataFrame], as_of: d
     base, outputs = snapshot_outputs(kept, out_root, f"cleanup_{profile}", as_of)
     rows = write_concurrently({**outputs, "_counts": (counts, counts_path, ())})
     snap = Snapshot(base, {k: v[1] for k, v in outputs.items()}, {k: rows[k] for k in outputs})
-    return CleanupRun(read_written(spark, counts_path, counts.schema),
-                      {t: snap.read(spark, t) for t in snap.paths}, snap)
+    written = {t: snap.read(spark, t) for t in snap.paths}
+    untouched = {t: tables[t] for t in CLEANUP_TABLES if t not in written}
+    return CleanupRun(read_written(spark, counts_path, counts.schema), {**untouched, **written}, snap)
 
 
 def cleanup_until_settled(spark: SparkSession, tables: Mapping[str, DataFrame], as_of: datetime,
