@@ -16,12 +16,39 @@ DEFAULTS = {
 }
 
 
-def build_session(master: str | None = None, app: str = "sitelake", **conf: str) -> SparkSession:
-    """Return a session with the settings every sitelake job relies on (UTC, AQE)."""
+#: Target size of one scan split and one shuffle partition: large enough to keep task counts sane,
+#: small enough to sort and aggregate in executor memory without heavy spilling.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def partition_settings(input_bytes: int, partition_bytes: int = PARTITION_BYTES, min_partitions: int = 200) -> dict:
+    """Scan split size and initial shuffle partition count for jobs reading ``input_bytes``.
+
+    Adaptive execution then coalesces small shuffle partitions and splits
+    skewed ones, so the initial count only needs to be large enough.
+    """
+    partitions = max(min_partitions, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+    }
+
+
+def build_session(master: str | None = None, app: str = "sitelake", input_bytes: int | None = None,
+                  **conf: str) -> SparkSession:
+    """Return a session with the settings every sitelake job relies on (UTC, AQE).
+
+    With ``input_bytes`` (the size of the tables a run reads) split and
+    shuffle partition sizes are derived from :func:`partition_settings`;
+    explicit ``conf`` entries win.
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULTS, **conf}.items():
+    sizing = partition_settings(input_bytes) if input_bytes else {}
+    for key, value in {**DEFAULTS, **sizing, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -69,3 +69,12 @@ def test_as_of_literals_do_not_depend_on_session_zone(spark):
         assert row["s"] == 1706659200 and str(row["d"]) == "2024-01-31"
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_partition_settings_scale_with_input():
+    from sitelake.session import partition_settings
+    small = partition_settings(10 * 1024 ** 2)
+    big = partition_settings(100 * 1024 ** 4)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
+    assert big["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 ** 2)
