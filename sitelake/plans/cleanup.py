@@ -78,33 +78,49 @@ def cleanup_until_settled(spark: SparkSession, tables: Mapping[str, DataFrame],
     """Repeat the full cleanup on its own output until a run removes nothing.
 
     Returns rows removed per (site, run) up to each site's first zero run,
-    and the settled tables' snapshot when ``out_root`` is given. Each run's
-    kept tables are checkpointed to the cluster's checkpoint folder, so
-    lineage stays one run long.
+    and the settled tables' snapshot when ``out_root`` is given.
+
+    Run 1 is the full cleanup. After it, every rule except the orphan rule
+    depends only on its own row and the fixed ``as_of`` (or, for transient
+    values, on timeout rows that run 1 removed), so it cannot fire again;
+    and a meta row can only become an orphan when its post was removed in
+    the run before. Each later run is therefore a semi-join of the kept meta
+    with the posts the previous run removed, not a full pass, and the loop
+    stops when a run removes nothing. Kept tables are checkpointed to the
+    cluster's checkpoint folder, so lineage stays one run long.
     """
     ensure_checkpoint_dir(spark)
     prof = ops.PROFILES["full"]
-    current = {t: tables[t] for t in CLEANUP_TABLES}
-    sites = reduce(DataFrame.unionByName, [df.select("site") for df in current.values()]).distinct().checkpoint()
-    runs = []
-    for run in range(1, max_runs + 1):
-        labelled = ops.label_cleanup(current, as_of, prof)
-        per_site = (ops.removed_counts(labelled, prof).groupBy("site")
-                    .agg(F.sum("rows_removed").cast("bigint").alias("rows_removed")))
-        per_site = (sites.join(per_site, "site", "left")
-                    .select("site", F.lit(run).alias("run"), F.coalesce("rows_removed", F.lit(0)).cast("bigint")
-                            .alias("rows_removed")).checkpoint())
-        runs.append(per_site)
-        if per_site.agg(F.sum("rows_removed")).first()[0] == 0:
+    first = {t: tables[t] for t in CLEANUP_TABLES}
+    sites = reduce(DataFrame.unionByName, [df.select("site") for df in first.values()]).distinct().checkpoint()
+    labelled = ops.label_cleanup(first, as_of, prof)
+    removed = ops.removed_counts(labelled, prof).groupBy("site").agg(F.sum("rows_removed").alias("rows_removed"))
+    kept = {t: df.checkpoint() for t, df in ops.kept_tables(labelled).items()}
+    gone_posts = (labelled["site_posts"].filter(F.col("_rule").isNotNull())
+                  .select("site", F.col("ID").alias("post_id")).distinct().checkpoint())
+    runs = [_run_counts(sites, removed, 1)]
+    for run in range(2, max_runs + 1):
+        if runs[-1].agg(F.sum("rows_removed")).first()[0] == 0:
             break
-        current = {t: df.checkpoint() for t, df in ops.kept_tables(labelled).items()}
+        meta = kept["site_postmeta"]
+        orphaned = meta.join(gone_posts, ["site", "post_id"], "left_semi")
+        kept["site_postmeta"] = meta.join(gone_posts, ["site", "post_id"], "left_anti").checkpoint()
+        runs.append(_run_counts(sites, orphaned.groupBy("site").agg(F.count(F.lit(1)).alias("rows_removed")), run))
+        gone_posts = spark.createDataFrame([], "site string, post_id bigint")
     history = reduce(DataFrame.unionByName, runs)
     first_zero = history.filter(F.col("rows_removed") == 0).groupBy("site").agg(F.min("run").alias("_last"))
     out = history.join(first_zero, "site", "left").filter(F.col("run") <= F.coalesce("_last", F.lit(max_runs)))
-    snap = write_snapshot(current, out_root, "settled", as_of) if out_root else None
+    snap = write_snapshot(kept, out_root, "settled", as_of) if out_root else None
     return out.select("site", "run", "rows_removed"), snap
 
 
+def _run_counts(sites: DataFrame, removed: DataFrame, run: int) -> DataFrame:
+    """Rows removed per site in one run, 0 for sites with nothing removed (checkpointed)."""
+    return (sites.join(removed, "site", "left")
+            .select("site", F.lit(run).alias("run"), F.coalesce("rows_removed", F.lit(0)).cast("bigint")
+                    .alias("rows_removed")).checkpoint())
+
+
 def active_plugins_after(components: DataFrame, skip_plugins: bool = False) -> DataFrame:
     """Per site: active production plugins after a full cleanup's plugin switches."""
     plugins = comp_ops.plugins(components)

@@ -122,3 +122,36 @@ def test_cleanup_report_never_reports_negative_savings(spark, data_dir):
         assert 0 <= r.db_bytes_after <= r.db_bytes_before and r.bytes_saved == r.db_bytes_before - r.db_bytes_after
         assert r.postmeta_after == kept_per_site.get(r.site, 0) <= r.postmeta_before
         assert r.size_before.endswith(("GB", "MB", "KB", " B"))
+
+
+def settle_by_rerun(tables, as_of, max_runs=20):
+    """Brute force: run the whole full profile on its own output until a run removes nothing."""
+    from functools import reduce
+    current = dict(tables)
+    history = {}
+    for run in range(1, max_runs + 1):
+        labelled = ops.label_cleanup(current, as_of, ops.PROFILES["full"])
+        counts = ops.removed_counts(labelled, ops.PROFILES["full"]).groupBy("site").agg(F.sum("rows_removed"))
+        for site, n in counts.collect():
+            history[(site, run)] = n
+        if sum(v for (s, r), v in history.items() if r == run) == 0:
+            break
+        current = ops.kept_tables(labelled)
+    return history, current
+
+
+def test_settling_matches_rerunning_the_whole_cleanup(spark, data_dir):
+    for scale in ("odd", "sf0.01"):
+        root = os.path.join(data_dir, scale)
+        tables = {n: read_table(spark, root, n) for n in plans.CLEANUP_TABLES}
+        want, final = settle_by_rerun(tables, AS_OF)
+        history, snap = plans.cleanup_until_settled(spark, tables, AS_OF, tempfile.mkdtemp(prefix="settle-"))
+        got = {(r.site, r.run): r.rows_removed for r in history.collect()}
+        first_zero = {}
+        for (site, run), n in sorted(want.items(), key=lambda kv: kv[0][1]):
+            if n == 0 and site not in first_zero:
+                first_zero[site] = run
+        assert got == {k: v for k, v in want.items() if k[1] <= first_zero[k[0]]}
+        for name in ("site_options", "site_actions", "site_posts", "site_postmeta"):
+            settled = snap.read(spark, name)
+            assert settled.exceptAll(final[name]).count() == 0 and final[name].exceptAll(settled).count() == 0
