@@ -86,8 +86,9 @@ def cleanup_until_settled(spark: SparkSession, tables: Mapping[str, DataFrame],
     and a meta row can only become an orphan when its post was removed in
     the run before. Each later run is therefore a semi-join of the kept meta
     with the posts the previous run removed, not a full pass, and the loop
-    stops when a run removes nothing. Kept tables are checkpointed to the
-    cluster's checkpoint folder, so lineage stays one run long.
+    stops when a run removes nothing. The small per-run counts and removed
+    post keys are checkpointed to the cluster's checkpoint folder; the kept
+    tables are written once, at the end.
     """
     ensure_checkpoint_dir(spark)
     prof = ops.PROFILES["full"]
@@ -95,7 +96,7 @@ def cleanup_until_settled(spark: SparkSession, tables: Mapping[str, DataFrame],
     sites = reduce(DataFrame.unionByName, [df.select("site") for df in first.values()]).distinct().checkpoint()
     labelled = ops.label_cleanup(first, as_of, prof)
     removed = ops.removed_counts(labelled, prof).groupBy("site").agg(F.sum("rows_removed").alias("rows_removed"))
-    kept = {t: df.checkpoint() for t, df in ops.kept_tables(labelled).items()}
+    kept = ops.kept_tables(labelled)
     gone_posts = (labelled["site_posts"].filter(F.col("_rule").isNotNull())
                   .select("site", F.col("ID").alias("post_id")).distinct().checkpoint())
     runs = [_run_counts(sites, removed, 1)]
@@ -104,7 +105,7 @@ def cleanup_until_settled(spark: SparkSession, tables: Mapping[str, DataFrame],
             break
         meta = kept["site_postmeta"]
         orphaned = meta.join(gone_posts, ["site", "post_id"], "left_semi")
-        kept["site_postmeta"] = meta.join(gone_posts, ["site", "post_id"], "left_anti").checkpoint()
+        kept["site_postmeta"] = meta.join(gone_posts, ["site", "post_id"], "left_anti")
         runs.append(_run_counts(sites, orphaned.groupBy("site").agg(F.count(F.lit(1)).alias("rows_removed")), run))
         gone_posts = spark.createDataFrame([], "site string, post_id bigint")
     history = reduce(DataFrame.unionByName, runs)
