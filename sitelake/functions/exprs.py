@@ -139,11 +139,6 @@ def url_path(c: ColumnOrName) -> Column:
     return F.when(scheme.isNotNull() & host.isNotNull() & (host != ""), F.coalesce(path, F.lit("")))
 
 
-def round_mb(bytes_col: Column) -> Column:
-    """Bytes as megabytes, rounded half up to 2 places, as an exact DECIMAL(18,2)."""
-    return F.round(bytes_col.cast("decimal(38,0)") / F.lit(1048576).cast("decimal(38,0)"), 2).cast("decimal(18,2)")
-
-
 def human_bytes(c: ColumnOrName) -> Column:
     """GB, MB or KB (base 1024) to two places, else ``N B``, rounding ties to even like C printf."""
     b = col(c).cast("decimal(38,0)")

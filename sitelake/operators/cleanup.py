@@ -52,9 +52,6 @@ TRUNCATE_TABLE_NAMES = (
 #: Job-queue states that the queue's own clean command removes once old.
 FINISHED_ACTION_STATUSES = ("complete", "canceled")
 
-POSTMETA_COLUMNS = ("site", "meta_id", "post_id", "meta_key", "meta_value")
-
-
 def _select(df: DataFrame, mode: str, removed: Column) -> DataFrame:
     if mode == "removed":
         return df.filter(removed)

@@ -126,7 +126,6 @@ def test_cleanup_report_never_reports_negative_savings(spark, data_dir):
 
 def settle_by_rerun(tables, as_of, max_runs=20):
     """Brute force: run the whole full profile on its own output until a run removes nothing."""
-    from functools import reduce
     current = dict(tables)
     history = {}
     for run in range(1, max_runs + 1):
