@@ -267,33 +267,39 @@ def merge_site_snapshot(spark: SparkSession, lake: DataFrame, export: DataFrame,
     return read_written(spark, path, lake.schema)
 
 
-def land_table(spark: SparkSession, landing_root: str, lake_root: str, name: str, label: str) -> tuple[DataFrame, str]:
+def land_table(spark: SparkSession, landing_root: str, lake_root: str, name: str,
+               label: str) -> tuple[DataFrame, str, int | None]:
     """Land one raw table into the lake: declared schema checked, exact repeats removed, partitioned by site.
 
     Landing is idempotent: a complete landed folder for ``label`` is reused,
     and an incomplete one from a stopped run is left aside for a new one.
+    Returns the raw table, the landed folder and the rows written (None when reused).
     """
     from sitelake.sources.tables import read_table
 
     raw = read_table(spark, landing_root, name, strict=True)
     path = os.path.join(lake_root, name, label)
+    written = None
     if not exists(spark, os.path.join(path, "_SUCCESS")):
         if exists(spark, path):
             path = f"{path}.{uuid.uuid4().hex[:8]}"
-        write_table(raw.distinct(), path)
-    return raw, path
+        written = write_counted(raw.distinct(), path)
+    return raw, path, written
 
 
 def ingest_site_tables(spark: SparkSession, landing_root: str, lake_root: str, names: tuple[str, ...],
                        label: str) -> DataFrame:
-    """Land each table and report rows in, exact repeats removed, rows out and sites."""
-    rows = []
-    for name in names:
-        raw, path = land_table(spark, landing_root, lake_root, name, label)
+    """Land each table (as concurrent jobs) and report rows in, exact repeats removed, rows out and sites."""
+    def land(name: str) -> tuple:
+        raw, path, written = land_table(spark, landing_root, lake_root, name, label)
         landed = read_written(spark, path, SCHEMAS[name])
-        stats = landed.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("site").alias("s")).first()
+        rows_out = written if written is not None else landed.count()
+        sites = landed.select("site").distinct().count()
         rows_in = raw.count()
-        rows.append((name, rows_in, rows_in - stats["n"], stats["n"], stats["s"]))
         publish(spark, name, path)
+        return (name, rows_in, rows_in - rows_out, rows_out, sites)
+
+    with ThreadPoolExecutor(max_workers=min(8, len(names))) as pool:
+        rows = list(pool.map(land, names))
     return spark.createDataFrame(rows, "table_name string, rows_in bigint, duplicates_removed bigint, "
                                        "rows_out bigint, sites bigint")
