@@ -92,3 +92,20 @@ def test_dump_files_round_trip(spark):
     assert rows == [("alpha", 1, "home", "https://a.example", "yes"),
                     ("alpha", 2, "note", "line1\nline2; still one value", "no"),
                     ("alpha", 3, "multi", "Grüße 東京 'q'", None)]
+
+
+def test_landing_checks_schemas_and_is_idempotent(spark, data_dir):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    src = read_table(spark, os.path.join(data_dir, "odd"), "site_postmeta")
+    src.write.parquet(os.path.join(landing, "site_postmeta.parquet"))
+    lake = tempfile.mkdtemp(prefix="lake-")
+    first = snapshots.ingest_site_tables(spark, landing, lake, ("site_postmeta",), "landed").first()
+    assert first.rows_out == src.distinct().count() and first.duplicates_removed == first.rows_in - first.rows_out
+    again = snapshots.ingest_site_tables(spark, landing, lake, ("site_postmeta",), "landed").first()
+    assert tuple(again) == tuple(first)
+    assert len([d for d in os.listdir(os.path.join(lake, "site_postmeta"))]) == 1
+    wrong = tempfile.mkdtemp(prefix="landing-bad-")
+    src.withColumn("meta_id", F.col("meta_id").cast("string")).write.parquet(
+        os.path.join(wrong, "site_postmeta.parquet"))
+    with pytest.raises(ValueError, match="meta_id"):
+        snapshots.ingest_site_tables(spark, wrong, tempfile.mkdtemp(prefix="lake-"), ("site_postmeta",), "landed")
