@@ -122,33 +122,40 @@ def purge_key(keys: Sequence[str] = PURGE_META_KEYS) -> Column:
     return equals_any_ci("meta_key", keys)
 
 
-def _parents(posts: DataFrame) -> DataFrame:
-    return posts.select("site", F.col("ID").alias("post_id")).distinct()
+def parent_keys(posts: DataFrame) -> DataFrame:
+    """Distinct (site, post id) keys of existing posts, in the salted join key layout."""
+    return (posts.select("site", F.col("ID").alias("_key")).distinct()
+            .withColumn("_no_parent_id", F.lit(False)))
+
+
+def salted_parent_key(postmeta: DataFrame) -> DataFrame:
+    """``postmeta`` with a join key that spreads NULL parent ids over tasks.
+
+    A NULL ``post_id`` is an orphan by definition; joining on it would send
+    all such rows to the one task NULL keys hash to. Such rows join on their
+    own ``meta_id`` with a flag no post carries, so they never match and are
+    spread like any other key.
+    """
+    return (postmeta.withColumn("_no_parent_id", F.col("post_id").isNull())
+            .withColumn("_key", F.coalesce(F.col("post_id"), F.col("meta_id"))))
 
 
 def with_orphan_flag(postmeta: DataFrame, posts: DataFrame) -> DataFrame:
     """``postmeta`` plus ``_orphan``: no post of the same site has ``ID = post_id``.
 
-    The distinct parent keys are already hash-partitioned on the join key,
-    so only postmeta is shuffled for the join. Rows with a NULL ``post_id``
-    are orphans without a lookup and stay out of the join, so they cannot
-    pile up in the one task that NULL keys hash to.
+    The distinct parent keys are aggregated map-side before the join, and
+    NULL parent ids are salted (see :func:`salted_parent_key`).
     """
-    parents = _parents(posts).withColumn("_parent", F.lit(True))
-    keyed = postmeta.filter(F.col("post_id").isNotNull()).join(parents, ["site", "post_id"], "left")
-    keyed = keyed.withColumn("_orphan", F.col("_parent").isNull()).select(*postmeta.columns, "_orphan")
-    unkeyed = postmeta.filter(F.col("post_id").isNull()).withColumn("_orphan", F.lit(True))
-    return keyed.unionByName(unkeyed)
+    parents = parent_keys(posts).withColumn("_parent", F.lit(True))
+    joined = salted_parent_key(postmeta).join(parents, ["site", "_key", "_no_parent_id"], "left")
+    return joined.withColumn("_orphan", F.col("_parent").isNull()).select(*postmeta.columns, "_orphan")
 
 
 def orphaned_meta(postmeta: DataFrame, posts: DataFrame, mode: str = "removed") -> DataFrame:
-    """Meta rows with no parent post on the same site; a NULL ``post_id`` is an orphan (and is never shuffled)."""
+    """Meta rows with no parent post on the same site; a NULL ``post_id`` is an orphan."""
     how = {"removed": "left_anti", "kept": "left_semi"}[mode]
-    keyed = postmeta.filter(F.col("post_id").isNotNull()).join(_parents(posts), ["site", "post_id"], how)
-    keyed = keyed.select(*postmeta.columns)
-    if mode == "kept":
-        return keyed
-    return keyed.unionByName(postmeta.filter(F.col("post_id").isNull()))
+    return (salted_parent_key(postmeta).join(parent_keys(posts), ["site", "_key", "_no_parent_id"], how)
+            .select(*postmeta.columns))
 
 
 def stale_edit_markers(postmeta: DataFrame, as_of: datetime, keys: Sequence[str] = EDIT_MARKER_KEYS,

@@ -97,17 +97,17 @@ def cleanup_until_settled(spark: SparkSession, tables: Mapping[str, DataFrame],
     labelled = ops.label_cleanup(first, as_of, prof)
     removed = ops.removed_counts(labelled, prof).groupBy("site").agg(F.sum("rows_removed").alias("rows_removed"))
     kept = ops.kept_tables(labelled)
-    gone_posts = (labelled["site_posts"].filter(F.col("_rule").isNotNull())
-                  .select("site", F.col("ID").alias("post_id")).distinct().checkpoint())
+    gone_posts = ops.parent_keys(labelled["site_posts"].filter(F.col("_rule").isNotNull())).checkpoint()
     runs = [_run_counts(sites, removed, 1)]
     for run in range(2, max_runs + 1):
         if runs[-1].agg(F.sum("rows_removed")).first()[0] == 0:
             break
         meta = kept["site_postmeta"]
-        orphaned = meta.join(gone_posts, ["site", "post_id"], "left_semi")
-        kept["site_postmeta"] = meta.join(gone_posts, ["site", "post_id"], "left_anti")
+        keys = ["site", "_key", "_no_parent_id"]
+        orphaned = ops.salted_parent_key(meta).join(gone_posts, keys, "left_semi")
+        kept["site_postmeta"] = ops.salted_parent_key(meta).join(gone_posts, keys, "left_anti").select(*meta.columns)
         runs.append(_run_counts(sites, orphaned.groupBy("site").agg(F.count(F.lit(1)).alias("rows_removed")), run))
-        gone_posts = spark.createDataFrame([], "site string, post_id bigint")
+        gone_posts = gone_posts.limit(0)
     history = reduce(DataFrame.unionByName, runs)
     first_zero = history.filter(F.col("rows_removed") == 0).groupBy("site").agg(F.min("run").alias("_last"))
     out = history.join(first_zero, "site", "left").filter(F.col("run") <= F.coalesce("_last", F.lit(max_runs)))
