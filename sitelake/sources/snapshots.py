@@ -234,16 +234,24 @@ def restore_tables(spark: SparkSession, snapshot: Mapping[str, str], work_root:
 # --- compaction, merge and landing ---------------------------------------------------------
 
 
+#: Columns rows are sorted by inside each compacted site folder, so Parquet statistics can skip
+#: row groups when a job looks rows up by these keys.
+SORT_KEYS = {
+    "site_posts": ("ID",), "site_postmeta": ("post_id", "meta_id"), "site_options": ("option_name",),
+    "site_actions": ("action_id",), "site_users": ("ID",), "upload_files": ("env", "path"),
+}
+
+
 def compact_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str,
                    target_bytes: int | None = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite tables into a new snapshot of fewer, larger files per site; rows are unchanged.
-
-    Returns rows before and after per table.
+    """Rewrite tables into a new snapshot of fewer, larger files per site, sorted by each table's
+    lookup key; rows are unchanged. Returns rows before and after per table.
     """
     out = []
     for name, df in tables.items():
         before = df.count()
-        path = write_table(df, os.path.join(root, name, uuid.uuid4().hex), target_bytes=target_bytes)
+        path = write_table(df, os.path.join(root, name, uuid.uuid4().hex), target_bytes=target_bytes,
+                           sort_by=SORT_KEYS.get(name, ()))
         after = read_written(spark, path, df.schema).count()
         out.append((name, before, after))
     return spark.createDataFrame(out, "table_name string, rows_before bigint, rows_after bigint")
