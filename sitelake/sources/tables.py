@@ -16,10 +16,15 @@ class SchemaMismatch(ValueError):
     """A stored table does not have the declared columns and types."""
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of table ``name`` under a lake or landing root."""
+def table_path(root: str, name: str, spark: SparkSession | None = None) -> str:
+    """Location of table ``name`` under a root: ``<name>.parquet`` if present, else the folder ``<name>``.
+
+    With a session the check goes through the cluster's file system, so
+    roots on HDFS or object stores work too.
+    """
     single = os.path.join(root, f"{name}.parquet")
-    return single if os.path.exists(single) or "://" in root else os.path.join(root, name)
+    found = exists(spark, single) if spark is not None else os.path.exists(single)
+    return single if found else os.path.join(root, name)
 
 
 def check_schema(df: DataFrame, name: str) -> None:
@@ -40,7 +45,7 @@ def read_table(spark: SparkSession, root: str, name: str, *, strict: bool = Fals
     With ``strict`` the stored schema is compared with the declared one
     first and any difference fails the read.
     """
-    path = table_path(root, name)
+    path = table_path(root, name, spark)
     if strict:
         check_schema(spark.read.parquet(path), name)
     return spark.read.schema(SCHEMAS[name]).parquet(path)
@@ -67,7 +72,7 @@ def read_site_tables(spark: SparkSession, root: str, table: str, sites: Iterable
     name = table if table in SCHEMAS else f"site_{table}"
     if name not in SCHEMAS:
         raise KeyError(f"unknown table {table!r}")
-    path = table_path(root, name)
+    path = table_path(root, name, spark)
     if not exists(spark, path):
         if not optional:
             raise FileNotFoundError(path)
