@@ -10,15 +10,15 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime, timezone
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelake.functions.exprs import human_bytes
-from sitelake.functions.sites import restrict_to_sites
 from sitelake.operators import catalog as catalog_ops
 from sitelake.operators import cleanup as ops
 from sitelake.operators import components as comp_ops
@@ -39,7 +39,6 @@ class CleanupRun:
     counts: DataFrame
     kept: dict[str, DataFrame]
     snapshot: Snapshot | None = None
-    extra: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def apply_cleanup(spark: SparkSession, tables: Mapping[str, DataFrame], as_of: datetime, profile: str = "full",
@@ -174,35 +173,59 @@ def site_db_optimise(spark: SparkSession, tables: Mapping[str, DataFrame], compo
 FLEET_COUNT_COLUMNS = ("transients_expired", "orphaned_postmeta", "auto_drafts", "edit_locks")
 
 
+#: Sites whose cleaned tables are written by one job of a fleet run; a failure affects only its batch.
+FLEET_BATCH_SITES = 100
+
+
+def _write_fleet_batches(entries: DataFrame, tables: Mapping[str, DataFrame], as_of: datetime, out_root: str,
+                         batch_sites: int = FLEET_BATCH_SITES) -> dict[str, str]:
+    """Write the safe cleanup of the successful entries' sites, ``batch_sites`` sites per snapshot, as
+    concurrent jobs. Returns the error text of each site whose batch failed."""
+    sites = sorted({r[0] for r in entries.filter(F.col("status") == "success").select("site").distinct().collect()})
+    batches = [sites[i:i + batch_sites] for i in range(0, len(sites), batch_sites)]
+    prof = ops.PROFILES["safe"]
+
+    def write(index: int, batch: list[str]) -> None:
+        scoped = {t: tables[t].filter(F.col("site").isin(batch)) for t in ("site_options", "site_posts",
+                                                                          "site_postmeta")}
+        labelled = ops.label_cleanup({**scoped, "site_actions": tables["site_actions"].limit(0),
+                                      "site_tables": tables["site_tables"].limit(0)}, as_of, prof)
+        kept = {t: df for t, df in ops.kept_tables(labelled).items() if t in scoped}
+        write_snapshot(kept, os.path.join(out_root, "fleet_safe", f"batch={index:05d}"), "cleaned", as_of)
+
+    failed: dict[str, str] = {}
+    with ThreadPoolExecutor(max_workers=min(4, max(1, len(batches)))) as pool:
+        futures = {pool.submit(write, i, b): b for i, b in enumerate(batches)}
+        for future, batch in futures.items():
+            err = future.exception()
+            if err is not None:
+                failed.update({site: f"cleanup failed: {type(err).__name__}" for site in batch})
+    return failed
+
+
 def fleet_db_optimise(spark: SparkSession, docs: DataFrame, tables: Mapping[str, DataFrame], as_of: datetime,
                       dry_run: bool = False, only: Sequence[str] = (), exclude: Sequence[str] = (),
                       out_root: str | None = None) -> DataFrame:
     """Fleet cleanup run over the local sites of the registries; one row per registry entry.
 
-    Successful sites get the safe cleanup written as a new snapshot
-    (compacted last); a failure of that write marks those entries failed
-    instead of stopping the report. With ``out_root`` the JSON report is
-    written too; a dry run writes nothing but the report.
+    Successful sites get the safe cleanup written as new snapshots, a batch
+    of sites per job (compacted last); a failed batch marks only its own
+    sites' entries failed and never stops the others or the report. With
+    ``out_root`` the JSON report is written too; a dry run writes nothing
+    but the report.
     """
     started = datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None)
     entries = fleet_ops.fleet_entries(docs, only, exclude, dry_run).persist()
     counts = ops.fleet_cleanup_counts(tables["site_options"], tables["site_postmeta"], tables["site_posts"], as_of)
     if not dry_run and out_root is not None:
-        ok_sites = entries.filter(F.col("status") == "success").select("site")
-        try:
-            scoped = {t: restrict_to_sites(tables[t], ok_sites) for t in ("site_options", "site_posts",
-                                                                           "site_postmeta")}
-            prof = ops.PROFILES["safe"]
-            labelled = ops.label_cleanup({**scoped, "site_actions": tables["site_actions"].limit(0),
-                                          "site_tables": tables["site_tables"].limit(0)}, as_of, prof)
-            kept = {t: df for t, df in ops.kept_tables(labelled).items() if t in scoped}
-            write_snapshot(kept, out_root, "fleet_safe", as_of)
-        except Exception as err:
-            message = f"cleanup failed: {type(err).__name__}"
-            entries = entries.withColumn("errors", F.when(F.col("status") == "success", F.array(F.lit(message)))
+        failed = _write_fleet_batches(entries, tables, as_of, out_root)
+        if failed:
+            reason = spark.createDataFrame(list(failed.items()), "site string, _error string")
+            entries = entries.join(reason, "site", "left")
+            entries = entries.withColumn("errors", F.when(F.col("_error").isNotNull(), F.array("_error"))
                                          .otherwise(F.col("errors")))
-            entries = entries.withColumn("status", F.when(F.col("status") == "success", "failed")
-                                         .otherwise(F.col("status")))
+            entries = entries.withColumn("status", F.when(F.col("_error").isNotNull(), F.lit("failed"))
+                                         .otherwise(F.col("status"))).drop("_error")
     live = F.col("status") != "skipped"
     rows = entries.join(counts, "site", "left").select(
         "doc_id", "name", "scope", "transport", "path", "url", "status",

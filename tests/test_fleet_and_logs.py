@@ -107,3 +107,14 @@ def test_culprits(spark):
     assert sorted((r.trial, r.line_no) for r in lines) == [(0, 2), (0, 3), (0, 4), (2, 1)]
     sig = logs.fatal_error_summary(df).filter(F.col("site") == "s").first()
     assert (sig.signature, sig.occurrences, sig.trials, sig.first_trial) == ("PHP Fatal error: boom N", 5, 2, 0)
+
+
+def test_a_failed_batch_marks_only_its_sites_failed(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    tables = {n: read_table(spark, root, n) for n in plans.CLEANUP_TABLES}
+    out = tempfile.mkdtemp(prefix="fleet-batches-")
+    entries = fleet.fleet_entries(registry(spark, [DOC]), dry_run=False)
+    first = plans._write_fleet_batches(entries, tables, datetime(2024, 1, 31), out, batch_sites=1)
+    assert first == {}
+    again = plans._write_fleet_batches(entries, tables, datetime(2024, 1, 31), out, batch_sites=1)
+    assert set(again) == {"alpha"} and again["alpha"].startswith("cleanup failed")
