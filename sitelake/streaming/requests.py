@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,17 +78,35 @@ def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
 
 
-def batch_days(batch: DataFrame) -> list:
-    """The UTC days of a raw batch's requests (a cheap projection of ``ts``), if there are few."""
-    return [r[0] for r in batch.select(utc_date("ts").alias("day")).distinct().limit(DAY_LIST_LIMIT + 1).collect()]
+@dataclass(frozen=True)
+class BatchKeys:
+    """What a micro-batch touches: its UTC days (None if there are too many) and its request id range."""
 
+    days: list | None
+    low: int | None
+    high: int | None
 
-def new_in_batch(batch: DataFrame, written: DataFrame, batch_id: int, days: list | None = None) -> DataFrame:
-    """Rows of a (distinct) batch whose (request_id, day) no earlier batch has written."""
-    if days is None:
-        days = [r[0] for r in batch.select("day").distinct().limit(DAY_LIST_LIMIT + 1).collect()]
+
+def batch_keys(batch: DataFrame) -> BatchKeys:
+    """The days and request id range of a raw batch, from one small aggregate."""
+    row = batch.agg(F.slice(F.array_sort(F.collect_set(utc_date("ts"))), 1, DAY_LIST_LIMIT + 1).alias("days"),
+                    F.min("request_id").alias("low"), F.max("request_id").alias("high")).first()
+    days = list(row["days"] or [])
+    return BatchKeys(days if len(days) <= DAY_LIST_LIMIT else None, row["low"], row["high"])
+
+
+def new_in_batch(batch: DataFrame, written: DataFrame, batch_id: int, keys: BatchKeys) -> DataFrame:
+    """Rows of a (distinct) batch whose (request_id, day) no earlier batch has written.
+
+    Earlier output is read only for the batch's days and id range; both
+    filters reach the Parquet scan (partition pruning and row-group
+    statistics).
+    """
     earlier = written.filter(F.col("batch_id") < batch_id)
-    earlier = earlier.filter(F.col("day").isin(days)) if len(days) <= DAY_LIST_LIMIT else earlier
+    if keys.days is not None:
+        earlier = earlier.filter(F.col("day").isin(keys.days))
+    if keys.low is not None:
+        earlier = earlier.filter(F.col("request_id").between(keys.low, keys.high))
     return batch.join(earlier.select("request_id", "day").distinct(), ["request_id", "day"], "left_anti")
 
 
@@ -114,7 +133,7 @@ def ingest_edge_requests(spark: SparkSession, source: str, sink: str, checkpoint
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = clean_requests(batch).distinct()
-        fresh = new_in_batch(rows, _read(batch.sparkSession, sink, _with_batch(CLEAN)), batch_id, batch_days(batch))
+        fresh = new_in_batch(rows, _read(batch.sparkSession, sink, _with_batch(CLEAN)), batch_id, batch_keys(batch))
         _write_batch(fresh, sink, batch_id, ("day",))
 
     _run(read_stream(spark, source, "edge_requests", max_files_per_trigger), process, checkpoint)
@@ -135,7 +154,7 @@ def stream_request_rules(spark: SparkSession, source: str, sink: str, checkpoint
     def process(batch: DataFrame, batch_id: int) -> None:
         reqs = batch.select("request_id", "zone", "ts", "url", "cookie").distinct()
         ruled = with_cache_rules(reqs).select("request_id", "zone", "ts", *RULE_COLUMNS, utc_date("ts").alias("day"))
-        fresh = new_in_batch(ruled, _read(batch.sparkSession, sink, _with_batch(RULED)), batch_id, batch_days(batch))
+        fresh = new_in_batch(ruled, _read(batch.sparkSession, sink, _with_batch(RULED)), batch_id, batch_keys(batch))
         _write_batch(fresh, sink, batch_id, ("day",))
 
     _run(read_stream(spark, source, "edge_requests", max_files_per_trigger), process, checkpoint)
@@ -157,7 +176,8 @@ def _hourly_batch(root: str) -> Callable[[DataFrame, int], None]:
         spark = batch.sparkSession
         rows = (batch.select("request_id", "zone", "ts", "bytes", "headers").distinct()
                 .withColumn("day", utc_date("ts")).persist())
-        fresh = new_in_batch(rows, _read(spark, seen_path, _with_batch(SEEN)), batch_id).persist()
+        seen = _read(spark, seen_path, _with_batch(SEEN))
+        fresh = new_in_batch(rows, seen, batch_id, batch_keys(batch)).persist()
         earlier = _read(spark, progress_path, _with_batch(PROGRESS)).filter(F.col("batch_id") < batch_id)
         prev_max = earlier.agg(F.max("max_ts")).first()[0]
         late = F.lit(False) if prev_max is None else (F.col("ts") < F.lit(prev_max - LATE_AFTER))
