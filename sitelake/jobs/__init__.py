@@ -22,7 +22,8 @@ def as_datetime(value: datetime | str | None) -> datetime:
     return value
 
 
-JOB_MODULES = ("cleanup", "catalog", "components", "options", "files", "logs", "cdn", "content", "fleet", "rewrite", "runs", "clone", "streams")
+JOB_MODULES = ("cleanup", "catalog", "components", "options", "files", "logs", "cdn", "content", "fleet",
+               "rewrite", "runs", "clone", "streams")
 
 
 def job_functions() -> dict:
