@@ -291,7 +291,7 @@ def land_table(spark: SparkSession, landing_root: str, lake_root: str, name: str
     if not exists(spark, os.path.join(path, "_SUCCESS")):
         if exists(spark, path):
             path = f"{path}.{uuid.uuid4().hex[:8]}"
-        written = write_counted(raw.distinct(), path)
+        written = write_counted(raw.distinct(), path, sort_by=SORT_KEYS.get(name, ()))
     return raw, path, written
 
 
