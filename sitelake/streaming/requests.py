@@ -111,8 +111,13 @@ def new_in_batch(batch: DataFrame, written: DataFrame, batch_id: int, keys: Batc
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one batch's rows, replacing only that batch's own partitions."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+    """Write one batch's rows, replacing only that batch's own partitions.
+
+    Rows are rebalanced on the partition columns first, so each day gets a
+    few files: small days are merged and a large day is split.
+    """
+    out = df.hint("rebalance", *partition_by) if partition_by else df
+    (out.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, "batch_id").parquet(path))
 
 
