@@ -107,17 +107,25 @@ def new_in_batch(batch: DataFrame, written: DataFrame, batch_id: int, keys: Batc
         earlier = earlier.filter(F.col("day").isin(keys.days))
     if keys.low is not None:
         earlier = earlier.filter(F.col("request_id").between(keys.low, keys.high))
-    return batch.join(earlier.select("request_id", "day").distinct(), ["request_id", "day"], "left_anti")
+    # An anti join ignores repeats on its right side, so earlier ids are not made distinct first.
+    return batch.join(earlier.select("request_id", "day"), ["request_id", "day"], "left_anti")
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = (),
+                 sort_by: tuple[str, ...] = ()) -> None:
     """Write one batch's rows, replacing only that batch's own partitions.
 
     Rows are rebalanced on the partition columns first, so each day gets a
-    few files: small days are merged and a large day is split.
+    few files: small days are merged and a large day is split. Sorting each
+    task's rows by ``sort_by`` keeps the Parquet min/max statistics narrow,
+    so later id-range filters skip most row groups.
     """
-    out = df.hint("rebalance", *partition_by) if partition_by else df
-    (out.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+    out = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    out = out.hint("rebalance", *partition_by) if partition_by else out
+    if sort_by:
+        # The writer needs rows ordered by its partition columns; leading with them avoids a second sort.
+        out = out.sortWithinPartitions(*partition_by, "batch_id", *sort_by)
+    (out.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, "batch_id").parquet(path))
 
 
@@ -139,7 +147,7 @@ def ingest_edge_requests(spark: SparkSession, source: str, sink: str, checkpoint
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = clean_requests(batch).distinct()
         fresh = new_in_batch(rows, _read(batch.sparkSession, sink, _with_batch(CLEAN)), batch_id, batch_keys(batch))
-        _write_batch(fresh, sink, batch_id, ("day",))
+        _write_batch(fresh, sink, batch_id, ("day",), ("request_id",))
 
     _run(read_stream(spark, source, "edge_requests", max_files_per_trigger), process, checkpoint)
     return _read(spark, sink, CLEAN)
@@ -160,7 +168,7 @@ def stream_request_rules(spark: SparkSession, source: str, sink: str, checkpoint
         reqs = batch.select("request_id", "zone", "ts", "url", "cookie").distinct()
         ruled = with_cache_rules(reqs).select("request_id", "zone", "ts", *RULE_COLUMNS, utc_date("ts").alias("day"))
         fresh = new_in_batch(ruled, _read(batch.sparkSession, sink, _with_batch(RULED)), batch_id, batch_keys(batch))
-        _write_batch(fresh, sink, batch_id, ("day",))
+        _write_batch(fresh, sink, batch_id, ("day",), ("request_id",))
 
     _run(read_stream(spark, source, "edge_requests", max_files_per_trigger), process, checkpoint)
     return _read(spark, sink, RULED).drop("day")
@@ -191,7 +199,7 @@ def _hourly_batch(root: str) -> Callable[[DataFrame, int], None]:
         partial = on_time.groupBy("zone", utc_hour_start("ts").alias("window_start"), "cache_status").agg(
             F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes"))
         _write_batch(partial, partial_path, batch_id)
-        _write_batch(fresh.select("request_id", "day"), seen_path, batch_id, ("day",))
+        _write_batch(fresh.select("request_id", "day"), seen_path, batch_id, ("day",), ("request_id",))
         _write_batch(rows.agg(F.max("ts").alias("max_ts")), progress_path, batch_id)
         fresh.unpersist()
         rows.unpersist()
