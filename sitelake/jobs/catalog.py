@@ -50,11 +50,24 @@ def table_cleanup_run(spark: SparkSession, root: str, selection: str | Sequence[
     """
     catalog = _catalog(spark, root)
     if apply:
-        apply_table_drops(spark, catalog, as_datetime(as_of), out or new_run_dir(spark, "table_drops"), selection,
-                          force).collect()
+        outcome = apply_table_drops(spark, catalog, as_datetime(as_of), out or new_run_dir(spark, "table_drops"),
+                                    selection, force)
+        outcome.write.format("noop").mode("overwrite").save()
     return ops.table_cleanup_run(catalog, selection, force)
 
 
+def table_drop_outcome(spark: SparkSession, root: str, selection: str | Sequence[int] = "all-safe",
+                       force: bool = False, as_of: datetime | str | None = None, out: str | None = None) -> DataFrame:
+    """Per site: production tables dropped and failed when the drop selection is applied.
+
+    The catalog is snapshotted first, the next snapshot is written without
+    the selected tables, and each selected table is checked against what
+    that snapshot still lists. Sites with nothing selected have no row.
+    """
+    target = out or new_run_dir(spark, "table_drops")
+    return apply_table_drops(spark, _catalog(spark, root), as_datetime(as_of), target, selection, force)
+
+
 def plan_table_drops(spark: SparkSession, root: str, selection: str | Sequence[int] = "all-safe",
                      force: bool = False, apply: bool = False, as_of: datetime | str | None = None,
                      out: str | None = None) -> DataFrame:

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from sitelake.operators import catalog as ops
 from sitelake.sources.snapshots import read_written, write_snapshot
 
+#: What names one table of one site database.
+TABLE_KEY = ("site", "env", "table_name")
+
 
 def apply_table_drops(spark: SparkSession, catalog: DataFrame, as_of: datetime, out_root: str,
                       selection: str | Sequence[int] = "all-safe", force: bool = False,
@@ -26,9 +29,20 @@ def apply_table_drops(spark: SparkSession, catalog: DataFrame, as_of: datetime,
     before = write_snapshot({"site_tables": catalog}, os.path.join(out_root, "before_drop"), "catalog", as_of)
     current = before.read(spark, "site_tables")
     chosen = plan.filter(F.col("selected")).select("site", "table_name", F.lit(env).alias("env"))
-    after = current.join(chosen, ["site", "env", "table_name"], "left_anti")
+    after = current.join(chosen, _same_table(current, chosen), "left_anti")
     snap = write_snapshot({"site_tables": after}, os.path.join(out_root, "after_drop"), "catalog", as_of)
-    remaining = read_written(spark, snap.paths["site_tables"], catalog.schema).select("site", "env", "table_name")
-    outcome = chosen.join(remaining.withColumn("_left", F.lit(True)), ["site", "env", "table_name"], "left")
-    return outcome.groupBy("site").agg(F.count_if(F.col("_left").isNull()).cast("bigint").alias("dropped"),
-                                       F.count_if(F.col("_left")).cast("bigint").alias("failed"))
+    remaining = (read_written(spark, snap.paths["site_tables"], catalog.schema)
+                 .filter(F.col("env") == env).select(*TABLE_KEY))
+    # One grouping of the selection with what the new snapshot still lists: a NULL site meets its own
+    # rows, and a table listed twice in the catalog counts once.
+    tagged = (chosen.select(*TABLE_KEY, F.lit(True).alias("_chosen"), F.lit(False).alias("_left"))
+              .unionByName(remaining.select(*TABLE_KEY, F.lit(False).alias("_chosen"), F.lit(True).alias("_left"))))
+    per_table = (tagged.groupBy(*TABLE_KEY).agg(F.max("_chosen").alias("_chosen"), F.max("_left").alias("_left"))
+                 .filter(F.col("_chosen")))
+    return per_table.groupBy("site").agg(F.count_if(~F.col("_left")).cast("bigint").alias("dropped"),
+                                         F.count_if(F.col("_left")).cast("bigint").alias("failed"))
+
+
+def _same_table(left: DataFrame, right: DataFrame) -> list:
+    """Null-safe equality of (site, env, table_name), so a NULL site still matches its own rows."""
+    return [left[c].eqNullSafe(right[c]) for c in TABLE_KEY]

@@ -3,10 +3,12 @@
 import json
 import os
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from sitelake.jobs import catalog, fleet, options, rewrite
+from sitelake.plans.tables import apply_table_drops
 from sitelake.schemas import SCHEMAS
 from sitelake.sources.snapshots import read_written
 from sitelake.sources.reports import read_report
@@ -58,6 +60,25 @@ def test_applied_table_drops_snapshot_first_and_omit_planned_tables(spark, data_
     assert any(r.danger > 0 for r in ranked)
 
 
+def test_drop_outcome_counts_repeated_tables_once_and_matches_null_sites(spark):
+    rows = [
+        ("a", "production", "wp_", "wp_redirection_logs", "BASE TABLE", "InnoDB", 10, 100, 0),
+        ("a", "production", "wp_", "wp_redirection_logs", "BASE TABLE", "InnoDB", 10, 100, 0),
+        ("a", "production", "wp_", "wp_posts", "BASE TABLE", "InnoDB", 5, 500, 0),
+        ("a", "staging", "wp_", "wp_cache_items", "BASE TABLE", "InnoDB", 1, 10, 0),
+        (None, "production", "wp_", "wp_stats", "BASE TABLE", "InnoDB", 1, 10, None),
+        ("b", "production", "wp_", "wp_options", "BASE TABLE", "InnoDB", 1, 10, 0),
+    ]
+    cat = spark.createDataFrame(rows, SCHEMAS["site_tables"])
+    out = tempfile.mkdtemp(prefix="drops-")
+    got = {r.site: (r.dropped, r.failed) for r in apply_table_drops(spark, cat, datetime(2024, 1, 31), out).collect()}
+    assert got == {"a": (1, 0), None: (1, 0)}
+    after = read_written(spark, snapshot_dir(os.path.join(out, "after_drop"), "catalog", "site_tables"),
+                         SCHEMAS["site_tables"])
+    left = sorted((r.site or "", r.env, r.table_name) for r in after.collect())
+    assert left == [("a", "production", "wp_posts"), ("a", "staging", "wp_cache_items"), ("b", "production", "wp_options")]
+
+
 def test_fleet_update_report_writes_its_json_report(spark, data_dir):
     out = tempfile.mkdtemp(prefix="upd-")
     rows = fleet.fleet_update_report(spark, os.path.join(data_dir, "sf0.001"), report_dir=out).collect()
