@@ -29,27 +29,48 @@ def filter_sites(spark: SparkSession, root: str, only: Sequence[str] = (), exclu
     return ops.filter_sites(ops.flatten_registry(_docs(spark, root)), only, exclude)
 
 
-def fleet_update_report(spark: SparkSession, root: str, only: Sequence[str] = (), exclude: Sequence[str] = (),
-                        report_dir: str | None = None) -> DataFrame:
-    """Pending updates per local registry entry, with the fleet's skip rules; never installs anything.
+#: Per-entry fields the update report lists under each site's details.
+UPDATE_DETAILS = ("plugin_updates", "theme_updates", "core_update")
 
-    The run's JSON report is written to ``report_dir`` (a fresh folder under
-    the checkpoint folder when not given).
-    """
-    report_dir = report_dir or new_run_dir(spark, "fleet_update")
-    started = datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None)
+
+def _update_rows(spark: SparkSession, root: str, only: Sequence[str], exclude: Sequence[str]) -> DataFrame:
+    """Registry entries with the fleet's skip rules and, for live entries, their pending updates."""
     entries = ops.fleet_entries(_docs(spark, root), only, exclude, dry_run=True)
     updates = comp_ops.pending_updates(read_table(spark, root, "site_components"))
     joined = entries.join(updates, "site", "left")
     live = F.col("status") != "skipped"
-    rows = joined.select(
+    return joined.select(
         "doc_id", "name", "scope", "transport", "path", "url", "status",
         *[F.when(live, F.coalesce(F.col(c), F.lit(d))).alias(c)
           for c, d in (("plugin_updates", 0), ("theme_updates", 0), ("core_update", False))],
         "errors")
+
+
+def fleet_update_report(spark: SparkSession, root: str, only: Sequence[str] = (), exclude: Sequence[str] = (),
+                        report_dir: str | None = None) -> DataFrame:
+    """Pending updates per local registry entry, with the fleet's skip rules; never installs anything.
+
+    The run's JSON report is written to ``report_dir`` (a fresh folder under
+    the checkpoint folder when not given).
+    """
+    report_dir = report_dir or new_run_dir(spark, "fleet_update")
+    started = datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None)
+    rows = _update_rows(spark, root, only, exclude)
     if report_dir:
         write_report(ops.fleet_run_report(rows, "wp_fleet_update", True, F.lit(started),
-                                          F.current_timestamp(), ["plugin_updates", "theme_updates", "core_update"]),
+                                          F.current_timestamp(), list(UPDATE_DETAILS)),
                      report_dir)
     return rows.select("doc_id", "name", "scope", "transport", "status", "plugin_updates", "theme_updates",
                        "core_update", "errors")
+
+
+def fleet_update_json_report(spark: SparkSession, root: str, only: Sequence[str] = (),
+                             exclude: Sequence[str] = ()) -> DataFrame:
+    """Summary of a fleet update check: totals by outcome, skipped names and the JSON report document.
+
+    The same row the cleanup run's report has; each live site's details are
+    its pending plugin, theme and core updates.
+    """
+    started = datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None)
+    return ops.fleet_run_report(_update_rows(spark, root, only, exclude), "wp_fleet_update", True, F.lit(started),
+                                F.current_timestamp(), list(UPDATE_DETAILS))

@@ -85,3 +85,29 @@ def test_fleet_update_report_writes_its_json_report(spark, data_dir):
     doc = json.loads(read_report(spark, out))
     assert doc["operation"] == "wp_fleet_update" and doc["summary"]["total"] == len(rows)
     assert doc["summary"]["total"] == sum(doc["summary"][k] for k in ("succeeded", "failed", "skipped"))
+
+
+def test_fleet_update_json_report_summarises_the_update_rows(spark, data_dir):
+    for scale in ("sf0.001", "odd"):
+        root = os.path.join(data_dir, scale)
+        rows = fleet.fleet_update_report(spark, root, report_dir=tempfile.mkdtemp(prefix="upd-")).collect()
+        (got,) = fleet.fleet_update_json_report(spark, root).collect()
+        status = [r.status for r in rows]
+        totals = (len(rows), sum(s in ("success", "dry-run") for s in status), status.count("failed"),
+                  status.count("skipped"))
+        assert (got.total, got.succeeded, got.failed, got.skipped) == totals
+        assert got.skipped_names == sorted({r.name for r in rows if r.status == "skipped"})
+        doc = json.loads(got.report_json)
+        assert doc["operation"] == "wp_fleet_update" and doc["dry_run"] is True
+        assert doc["summary"] == dict(zip(("total", "succeeded", "failed", "skipped"), totals))
+        assert [e["name"] for e in doc["sites"]] == sorted(r.name for r in rows)
+
+        def details(r):
+            if r.status == "skipped":
+                return {}
+            return {"plugin_updates": r.plugin_updates, "theme_updates": r.theme_updates,
+                    "core_update": r.core_update}
+        want = sorted(json.dumps([r.name, r.status, details(r), r.errors]) for r in rows)
+        have = sorted(json.dumps([e["name"], e["status"], e["details"], e["errors"]]) for e in doc["sites"])
+        assert have == want
+
