@@ -70,3 +70,21 @@ def test_search_replace_rewrites_only_mapped_sites(spark):
     assert got[5] == ("https://a.example/p", False)
     counts = rewrite.changed_cells({"site_options": opts}, mapping, {"site_options": ("option_value",)}).collect()
     assert [(r.site, r.cells) for r in counts] == [("a", 4)]
+
+
+def test_changed_cell_counts_skip_only_rows_that_cannot_change(spark, data_dir):
+    from sitelake.plans.clone import local_url
+
+    for scale in ("odd", "sf0.001"):
+        root = os.path.join(data_dir, scale)
+        tables = {t: read_table(spark, root, t) for t in rewrite.REWRITE_COLUMNS}
+        mapping = rewrite.prepare_mapping(rewrite.url_mapping(site_homes(tables["site_options"]), local_url()))
+        got = {(r.site, r.table_name, r.column_name): r.cells
+               for r in rewrite.changed_cells(tables, mapping).collect()}
+        want = {}
+        for name, df in tables.items():
+            for r in rewrite.rewrite_cells(df, mapping, rewrite.REWRITE_COLUMNS[name]).collect():
+                for c in rewrite.REWRITE_COLUMNS[name]:
+                    if r[f"_changed__{c}"]:
+                        want[(r.site, name, c)] = want.get((r.site, name, c), 0) + 1
+        assert got == want and got
