@@ -43,6 +43,11 @@ def test_ingest_restart_keeps_each_request_once(spark, data_dir):
     assert result.groupBy("request_id").count().filter(F.col("count") > 1).count() == 0
     expected = st.clean_requests(cdn.distinct_requests(raw, *raw.columns))
     assert expected.exceptAll(result.select(*expected.columns)).count() == 0
+    written = [os.path.join(d, f) for d, _, fs in os.walk(sink) for f in fs if f.endswith(".parquet")]
+    assert written
+    for path in written:
+        ids = pq.read_table(path, columns=["request_id"]).column("request_id").to_pylist()
+        assert ids == sorted(ids), path
 
 
 def test_hourly_counts_after_restart_equal_a_batch_count(spark, data_dir):
