@@ -74,6 +74,21 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def _read_days(spark: SparkSession, path: str, schema: T.StructType, days: list | None) -> DataFrame:
+    """Output partitioned by ``day``, restricted to ``days`` (all days if None).
+
+    Only those ``day=`` folders are listed, so a micro-batch's lookup of
+    earlier output does not grow with the number of days the stream has
+    written; ``basePath`` keeps ``day`` as a column.
+    """
+    if days is None:
+        return _read(spark, path, schema)
+    folders = [f for f in (os.path.join(path, f"day={d.isoformat()}") for d in days) if exists(spark, f)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.fieldNames())
+
+
 def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
 
@@ -146,7 +161,8 @@ def ingest_edge_requests(spark: SparkSession, source: str, sink: str, checkpoint
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = clean_requests(batch).distinct()
-        fresh = new_in_batch(rows, _read(batch.sparkSession, sink, _with_batch(CLEAN)), batch_id, batch_keys(batch))
+        keys = batch_keys(batch)
+        fresh = new_in_batch(rows, _read_days(batch.sparkSession, sink, _with_batch(CLEAN), keys.days), batch_id, keys)
         _write_batch(fresh, sink, batch_id, ("day",), ("request_id",))
 
     _run(read_stream(spark, source, "edge_requests", max_files_per_trigger), process, checkpoint)
@@ -167,7 +183,8 @@ def stream_request_rules(spark: SparkSession, source: str, sink: str, checkpoint
     def process(batch: DataFrame, batch_id: int) -> None:
         reqs = batch.select("request_id", "zone", "ts", "url", "cookie").distinct()
         ruled = with_cache_rules(reqs).select("request_id", "zone", "ts", *RULE_COLUMNS, utc_date("ts").alias("day"))
-        fresh = new_in_batch(ruled, _read(batch.sparkSession, sink, _with_batch(RULED)), batch_id, batch_keys(batch))
+        keys = batch_keys(batch)
+        fresh = new_in_batch(ruled, _read_days(batch.sparkSession, sink, _with_batch(RULED), keys.days), batch_id, keys)
         _write_batch(fresh, sink, batch_id, ("day",), ("request_id",))
 
     _run(read_stream(spark, source, "edge_requests", max_files_per_trigger), process, checkpoint)
@@ -189,8 +206,9 @@ def _hourly_batch(root: str) -> Callable[[DataFrame, int], None]:
         spark = batch.sparkSession
         rows = (batch.select("request_id", "zone", "ts", "bytes", "headers").distinct()
                 .withColumn("day", utc_date("ts")).persist())
-        seen = _read(spark, seen_path, _with_batch(SEEN))
-        fresh = new_in_batch(rows, seen, batch_id, batch_keys(batch)).persist()
+        keys = batch_keys(batch)
+        seen = _read_days(spark, seen_path, _with_batch(SEEN), keys.days)
+        fresh = new_in_batch(rows, seen, batch_id, keys).persist()
         earlier = _read(spark, progress_path, _with_batch(PROGRESS)).filter(F.col("batch_id") < batch_id)
         prev_max = earlier.agg(F.max("max_ts")).first()[0]
         late = F.lit(False) if prev_max is None else (F.col("ts") < F.lit(prev_max - LATE_AFTER))
