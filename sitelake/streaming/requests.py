@@ -36,6 +36,8 @@ from sitelake.sources.snapshots import exists
 LATE_AFTER = timedelta(hours=72)
 #: Largest number of distinct days in one micro-batch applied as a partition filter.
 DAY_LIST_LIMIT = 1000
+#: Folder value Spark writes for a NULL partition column.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def source_path(path: str) -> str:
@@ -74,16 +76,18 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def _read_days(spark: SparkSession, path: str, schema: T.StructType, days: list | None) -> DataFrame:
-    """Output partitioned by ``day``, restricted to ``days`` (all days if None).
+def _read_days(spark: SparkSession, path: str, schema: T.StructType, keys: BatchKeys) -> DataFrame:
+    """Output partitioned by ``day``, restricted to the batch's days (all days if there are too many).
 
-    Only those ``day=`` folders are listed, so a micro-batch's lookup of
+    Only those ``day=`` folders (and the NULL-day folder when the batch has
+    rows without a timestamp) are listed, so a micro-batch's lookup of
     earlier output does not grow with the number of days the stream has
     written; ``basePath`` keeps ``day`` as a column.
     """
-    if days is None:
+    if keys.days is None:
         return _read(spark, path, schema)
-    folders = [f for f in (os.path.join(path, f"day={d.isoformat()}") for d in days) if exists(spark, f)]
+    names = [f"day={d.isoformat()}" for d in keys.days] + ([f"day={NULL_PARTITION}"] if keys.null_day else [])
+    folders = [f for f in (os.path.join(path, n) for n in names) if exists(spark, f)]
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.fieldNames())
@@ -100,14 +104,16 @@ class BatchKeys:
     days: list | None
     low: int | None
     high: int | None
+    null_day: bool = False
 
 
 def batch_keys(batch: DataFrame) -> BatchKeys:
     """The days and request id range of a raw batch, from one small aggregate."""
     row = batch.agg(F.slice(F.array_sort(F.collect_set(utc_date("ts"))), 1, DAY_LIST_LIMIT + 1).alias("days"),
-                    F.min("request_id").alias("low"), F.max("request_id").alias("high")).first()
+                    F.min("request_id").alias("low"), F.max("request_id").alias("high"),
+                    (F.count_if(F.col("ts").isNull()) > 0).alias("null_day")).first()
     days = list(row["days"] or [])
-    return BatchKeys(days if len(days) <= DAY_LIST_LIMIT else None, row["low"], row["high"])
+    return BatchKeys(days if len(days) <= DAY_LIST_LIMIT else None, row["low"], row["high"], bool(row["null_day"]))
 
 
 def new_in_batch(batch: DataFrame, written: DataFrame, batch_id: int, keys: BatchKeys) -> DataFrame:
@@ -119,11 +125,15 @@ def new_in_batch(batch: DataFrame, written: DataFrame, batch_id: int, keys: Batc
     """
     earlier = written.filter(F.col("batch_id") < batch_id)
     if keys.days is not None:
-        earlier = earlier.filter(F.col("day").isin(keys.days))
+        in_days = F.col("day").isin(keys.days)
+        earlier = earlier.filter(in_days | F.col("day").isNull() if keys.null_day else in_days)
     if keys.low is not None:
         earlier = earlier.filter(F.col("request_id").between(keys.low, keys.high))
-    # An anti join ignores repeats on its right side, so earlier ids are not made distinct first.
-    return batch.join(earlier.select("request_id", "day"), ["request_id", "day"], "left_anti")
+    # An anti join ignores repeats on its right side, so earlier ids are not made distinct first; day is
+    # compared null-safe, so requests without a timestamp are matched too.
+    earlier = earlier.select("request_id", "day")
+    same = [batch["request_id"] == earlier["request_id"], batch["day"].eqNullSafe(earlier["day"])]
+    return batch.join(earlier, same, "left_anti")
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = (),
@@ -162,7 +172,7 @@ def ingest_edge_requests(spark: SparkSession, source: str, sink: str, checkpoint
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = clean_requests(batch).distinct()
         keys = batch_keys(batch)
-        fresh = new_in_batch(rows, _read_days(batch.sparkSession, sink, _with_batch(CLEAN), keys.days), batch_id, keys)
+        fresh = new_in_batch(rows, _read_days(batch.sparkSession, sink, _with_batch(CLEAN), keys), batch_id, keys)
         _write_batch(fresh, sink, batch_id, ("day",), ("request_id",))
 
     _run(read_stream(spark, source, "edge_requests", max_files_per_trigger), process, checkpoint)
@@ -184,7 +194,7 @@ def stream_request_rules(spark: SparkSession, source: str, sink: str, checkpoint
         reqs = batch.select("request_id", "zone", "ts", "url", "cookie").distinct()
         ruled = with_cache_rules(reqs).select("request_id", "zone", "ts", *RULE_COLUMNS, utc_date("ts").alias("day"))
         keys = batch_keys(batch)
-        fresh = new_in_batch(ruled, _read_days(batch.sparkSession, sink, _with_batch(RULED), keys.days), batch_id, keys)
+        fresh = new_in_batch(ruled, _read_days(batch.sparkSession, sink, _with_batch(RULED), keys), batch_id, keys)
         _write_batch(fresh, sink, batch_id, ("day",), ("request_id",))
 
     _run(read_stream(spark, source, "edge_requests", max_files_per_trigger), process, checkpoint)
@@ -207,7 +217,7 @@ def _hourly_batch(root: str) -> Callable[[DataFrame, int], None]:
         rows = (batch.select("request_id", "zone", "ts", "bytes", "headers").distinct()
                 .withColumn("day", utc_date("ts")).persist())
         keys = batch_keys(batch)
-        seen = _read_days(spark, seen_path, _with_batch(SEEN), keys.days)
+        seen = _read_days(spark, seen_path, _with_batch(SEEN), keys)
         fresh = new_in_batch(rows, seen, batch_id, keys).persist()
         earlier = _read(spark, progress_path, _with_batch(PROGRESS)).filter(F.col("batch_id") < batch_id)
         prev_max = earlier.agg(F.max("max_ts")).first()[0]

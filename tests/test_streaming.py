@@ -5,6 +5,7 @@ import shutil
 from collections import Counter
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -100,3 +101,23 @@ def test_failed_action_counts_from_the_queue_stream(spark, data_dir):
     want = raw.groupBy("site", F.to_date("last_attempt_gmt").alias("day"), "hook").agg(
         F.count(F.lit(1)).alias("failed"), F.max("last_attempt_gmt").alias("last_failure"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_a_request_without_timestamp_is_kept_once_across_batches(spark, data_dir):
+    table = pq.read_table(os.path.join(data_dir, "odd", "edge_requests.parquet")).slice(0, 20)
+    # Made-up delivery: the first request loses its timestamp and arrives again in a later file.
+    ts = table.column("ts").to_pylist()
+    ts[0] = None
+    table = table.set_column(table.schema.get_field_index("ts"), "ts",
+                             pa.array(ts, type=table.schema.field("ts").type))
+    landing = tempfile.mkdtemp(prefix="landing-")
+    for i, part in enumerate((table.slice(0, 10), table.slice(0, 1), table.slice(10, 10))):
+        path = os.path.join(landing, f"part-{i:03d}.parquet")
+        pq.write_table(part, path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    work = tempfile.mkdtemp(prefix="ingest-")
+    result = st.ingest_edge_requests(spark, landing, os.path.join(work, "table"), os.path.join(work, "ckpt"),
+                                     max_files_per_trigger=1)
+    first = table.column("request_id")[0].as_py()
+    assert result.filter(F.col("request_id") == first).count() == 1
+    assert result.count() == len(set(table.column("request_id").to_pylist()))
