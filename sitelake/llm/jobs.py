@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelake.llm import packing, sharding, simhash
+from sitelake.llm import packing, quality, sharding, simhash, toxicity
 
 #: The tokenizer whose ids training sequences hold, in the folder that TOKENIZER_DIR names.
 TOKENIZER, END_ID, SEQUENCE_TOKENS = "byte_bpe_50k.json", 2, 1024
@@ -38,7 +38,36 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def packed_documents(docs: DataFrame, *, ids: bool = True) -> DataFrame:
+    """The pieces of ``docs`` in training sequences of 1024 tokens, with their token ids unless ``ids`` is false."""
+    return packing.packed_pieces(docs, tokenizer_file(TOKENIZER).decode(), SEQUENCE_TOKENS, END_ID, ids=ids)
+
+
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Where each piece of each document goes in training sequences of 1024 tokens."""
-    return packing.packed_pieces(read(spark, root, "documents"), tokenizer_file(TOKENIZER).decode(), SEQUENCE_TOKENS,
-                                 END_ID, ids=False)
+    """Where each piece of each document goes in training sequences."""
+    return packed_documents(read(spark, root, "documents"), ids=False)
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's word and line counts and whether the quality rules keep it."""
+    return quality.judge(read(spark, root, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def _fold(doc_id: Column, folds: int) -> Column:
+    """The fold of a document, from the CRC-32 of its id as text."""
+    return F.crc32(doc_id.cast("string")) % folds
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
+    """A toxicity model trained on the labels of four folds in five."""
+    return toxicity.fit(docs, labels.where(_fold(F.col("doc_id"), 5) != 0))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out of training."""
+    docs = read(spark, root, "documents")
+    model = toxicity_model(docs, read(spark, root, "labels"))
+    held_out = _fold(F.col("doc_id"), 5) == 0
+    return docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
