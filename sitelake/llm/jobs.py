@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelake.llm import packing, quality, sharding, simhash, toxicity
+from sitelake.llm import caps, extraction, katz, packing, pieces, quality, sharding, simhash, toxicity, urls
 
 #: The tokenizer whose ids training sequences hold, in the folder that TOKENIZER_DIR names.
 TOKENIZER, END_ID, SEQUENCE_TOKENS = "byte_bpe_50k.json", 2, 1024
@@ -71,3 +71,44 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = _fold(F.col("doc_id"), 5) == 0
     return docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), model).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+#: URL rules: a host with all its subdomains, and the start of the path.
+BLOCKED, ALLOWED = ("net/", "example.com/de/"), ("example.net/en/", "org/fr/")
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Each page's host, path, the rule that fits, and whether the page may be fetched."""
+    return urls.judge_urls(read(spark, root, "pages").select("page_id", "url"), BLOCKED, ALLOWED).select(
+        "page_id", "host", "path", "rule", "verdict", "score")
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Each vector's number of near-duplicates, its group, and whether it stays as the group's only one."""
+    return caps.near_vectors(read(spark, root, "embeddings")).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+#: The SentencePiece model that documents are encoded with.
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def encode_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's SentencePiece ids, whether the original library has the same, and whether they give back the text."""
+    model = tokenizer_file(PIECE_MODEL)
+    found = read(spark, root, "documents").select("doc_id", "text", pieces.encode(F.col("text"), model).alias("found"))
+    return found.select("doc_id", F.size("found.ids").alias("n_tokens"), "found.ids", F.col("found.same").alias("same_ids"),
+                        (pieces.decode(F.col("found.ids"), model) == F.coalesce("text", F.lit(""))).alias("same_text"))
+
+
+def main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each page."""
+    texts = read(spark, root, "pages").select("page_id", "url", extraction.main_text(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's log10 chance under a language model trained on six folds in seven."""
+    docs, held_out = read(spark, root, "documents"), _fold(F.col("doc_id"), 7) == 2
+    model = katz.train(docs.where(~held_out))
+    return katz.score(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                                          F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -93,10 +93,11 @@ def judge(docs: DataFrame, max_loss: float = MAX_LOSS) -> DataFrame:
     counted = text_counts(docs).withColumn("clean_text", clean_lines(F.col("text")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     left = F.size(_words(F.coalesce("clean_text", F.lit(""))))
-    return counted.withColumns({"base_failed": failed, "kept": ~failed & (left >= (1 - max_loss) * F.col("n_words"))})
+    judged = counted.withColumns({"base_failed": failed, "kept": ~failed & (left >= (1 - max_loss) * F.col("n_words"))})
+    # Filters stop here. Below the steps that count, Spark would copy these into the filter for each reference.
+    return judged.select(F.inline(F.array(F.struct("*"))))
 
 
 def drop_rejected(docs: DataFrame) -> DataFrame:
     """The rows and columns of ``docs`` whose texts :func:`judge` keeps, texts unchanged."""
-    verdicts = judge(docs.select(F.struct("*").alias("row"), "text"))
-    return verdicts.where("kept").select("row.*")
+    return judge(docs.select(F.struct("*").alias("row"), "text")).where("kept").select("row.*")
