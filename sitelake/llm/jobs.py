@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelake.llm import caps, extraction, katz, packing, pieces, quality, sharding, simhash, toxicity, urls
+from sitelake.llm.batches import small_batches
 
 #: The tokenizer whose ids training sequences hold, in the folder that TOKENIZER_DIR names.
 TOKENIZER, END_ID, SEQUENCE_TOKENS = "byte_bpe_50k.json", 2, 1024
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(os.path.join(root, f"{table}.parquet"))
 
 
@@ -40,6 +42,7 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_documents(docs: DataFrame, *, ids: bool = True) -> DataFrame:
     """The pieces of ``docs`` in training sequences of 1024 tokens, with their token ids unless ``ids`` is false."""
+    small_batches(docs.sparkSession)
     return packing.packed_pieces(docs, tokenizer_file(TOKENIZER).decode(), SEQUENCE_TOKENS, END_ID, ids=ids)
 
 

@@ -26,9 +26,9 @@ from sitelake.session import new_run_dir
 #: Counts up to this one are discounted.
 LARGEST = 5
 #: The most frequent words and pairs go to all tasks, at most this many of each; the others are joined.
-FREQUENT = 1 << 19
+FREQUENT = 1 << 18
 #: Bits, at most one per pair, by which tasks leave out most pairs that the model lacks.
-PRESENT_BITS = 1 << 27
+PRESENT_BITS = 1 << 26
 #: Tokens that a task combines before it hands on counts.
 CHUNK = 1 << 20
 END = np.int64(xxhash.xxh3_64_intdigest(b"") - (1 << 63))
@@ -158,21 +158,21 @@ def train(docs: DataFrame) -> Model:
 
 def _frequent(table: DataFrame, limit: int) -> pd.DataFrame:
     """The rows of ``table`` with the highest counts, at most ``limit``, sorted by the first column."""
-    sizes = table.groupBy(F.least("count", F.lit(1 << 16)).alias("count")).agg(F.count("*").alias("n")).toPandas()
+    sizes = table.groupBy(F.least("count", F.lit(1 << 16)).alias("count")).agg(F.count("*").alias("n")).toArrow().to_pandas()
     sizes = sizes.sort_values("count", ascending=False)
     fitting = sizes["count"][sizes.n.cumsum() <= limit]
     least = int(fitting.min()) if len(fitting) else 1 << 62
-    return table.where(F.col("count") >= least).toPandas().sort_values(table.columns[0])
+    return table.where(F.col("count") >= least).toArrow().to_pandas().sort_values(table.columns[0])
 
 
 def _present(pairs: DataFrame, bits: int) -> np.ndarray:
     """A bit for each remainder of a pair's key, set where the model has such a pair."""
     rest = F.pmod("pair", F.lit(bits))
-    rows = (pairs.groupBy(F.shiftright(rest, 5).alias("at"))
-            .agg(F.bit_or(F.expr(f"shiftleft(1L, CAST(pmod(pair, {bits}) & 31 AS INT))")).alias("set")).toPandas())
-    found = np.zeros(bits // 32, dtype=np.uint32)
-    found[rows["at"].to_numpy(np.int64)] = rows["set"].to_numpy(np.int64)
-    return found
+    rows = (pairs.groupBy(F.shiftright(rest, 6).alias("at"))
+            .agg(F.bit_or(F.expr(f"shiftleft(1L, CAST(pmod(pair, {bits}) & 63 AS INT))")).alias("set")).toArrow())
+    found = np.zeros(bits // 64, dtype=np.int64)
+    found[rows["at"].to_numpy()] = rows["set"].to_numpy()
+    return found.view(np.uint64)
 
 
 def score(docs: DataFrame, model: Model, frequent: int = FREQUENT, bits: int = PRESENT_BITS) -> DataFrame:
@@ -212,7 +212,7 @@ def score(docs: DataFrame, model: Model, frequent: int = FREQUENT, bits: int = P
                 else:
                     columns = [None, None, np.where(has, gain[at], 0) if len(gain) else np.zeros(len(at))]
                     spot = distinct % bits
-                    asked = ~has & (present[spot >> 5] >> (spot & 31).astype(np.uint32) & 1 == 1)
+                    asked = ~has & (present[spot >> 6] >> (spot & 63).astype(np.uint64) & np.uint64(1) == 1)
                 for part, column in zip(parts, columns):
                     if column is not None:
                         part += np.bincount(doc, column[back], len(ids))

@@ -17,7 +17,7 @@ from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_toke
 
 SPACE_MARK = "▁"
 #: Characters of the words whose ids a worker remembers.
-HELD_CHARS = 8_000_000
+HELD_CHARS = 3_000_000
 
 
 def merges(scores: dict[str, float]) -> list[tuple[str, str]]:

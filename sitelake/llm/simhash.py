@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitelake.llm.batches import small_batches
 from sitelake.llm.components import connected_components
 from sitelake.session import ensure_checkpoint_dir
 
@@ -162,6 +163,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
     unless all of its documents lack one. Other columns are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    small_batches(docs.sparkSession)
     hashed = docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint")).checkpoint()
     prints = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
     joined = connected_components(near_fingerprints(prints, radius), "a", "b")

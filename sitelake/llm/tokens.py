@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 #: How byte-level BPE tokenizers split a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of the words whose ids a worker remembers.
-HELD_CHARS = 8_000_000
+HELD_CHARS = 4_000_000
 
 
 def byte_ranks(tokenizer: str) -> dict[bytes, int]:

@@ -82,9 +82,12 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> M
     chosen = (labels.where("toxic IN (0, 1)").select(F.col("doc_id").alias("_doc"), "toxic")
               .orderBy(F.xxhash64("_doc"), "_doc").limit(sample_rows))
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_doc"))
-            .select("doc_id", "toxic", hashed(F.col("text").cast("binary")).alias("features")).toPandas()
-            .sort_values("doc_id", kind="stable"))
-    return train([np.asarray(r, dtype=np.int32) for r in rows.features], rows.toxic.to_numpy(np.float64))
+            .select("doc_id", "toxic", hashed(F.col("text").cast("binary")).alias("features")).toArrow()
+            .sort_by("doc_id").combine_chunks())
+    numbers = rows["features"].combine_chunks()
+    bounds = numbers.offsets.to_numpy()
+    flat = numbers.values.to_numpy()
+    return train([flat[a:b] for a, b in zip(bounds[:-1], bounds[1:])], rows["toxic"].to_numpy().astype(np.float64))
 
 
 def score(text: Column, model: Model) -> Column:
