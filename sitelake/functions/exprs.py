@@ -87,7 +87,8 @@ def matches_any_glob(c: ColumnOrName, globs: Sequence[str]) -> Column:
     c = col(c)
     if not globs:
         return F.lit(False)
-    return is_true(c.rlike("|".join(f"(?:{glob_regex(g)})" for g in globs)))
+    # Java's $ also matches before a last line end, and its dot stops at line ends.
+    return is_true(c.rlike("|".join(f"(?s:{glob_regex(g)[:-1]}\\z)" for g in globs)))
 
 
 def epoch_seconds(dt: datetime) -> int:
@@ -125,18 +126,24 @@ def strip_ws(c: ColumnOrName) -> Column:
     return F.regexp_replace(col(c), r"^\s+|\s+$", "")
 
 
+#: Scheme, account, host and path of a URL.
+URL_PARTS = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:\[\]]*)(?::[0-9]*)?(?=[/?#]|\z)([^?#]*)"
+
+
+def _url_part(c: Column, part: int) -> Column:
+    """A group of :data:`URL_PARTS`, NULL unless there are a scheme and a host, no white space and only valid %-escapes."""
+    valid = (F.regexp_extract(c, URL_PARTS, 1) != "") & ~c.rlike(r"\s|%(?![0-9A-Fa-f]{2})")
+    return F.when(valid, F.regexp_extract(c, URL_PARTS, part))
+
+
 def url_host(c: ColumnOrName) -> Column:
-    """Host of a URL, NULL when it does not parse."""
-    return F.try_parse_url(col(c), F.lit("HOST"))
+    """Host of a URL, NULL when it is not valid."""
+    return _url_part(col(c), 1)
 
 
 def url_path(c: ColumnOrName) -> Column:
-    """Path of a URL without the query; NULL unless it parses with a scheme and a host."""
-    c = col(c)
-    scheme = F.try_parse_url(c, F.lit("PROTOCOL"))
-    host = F.try_parse_url(c, F.lit("HOST"))
-    path = F.try_parse_url(c, F.lit("PATH"))
-    return F.when(scheme.isNotNull() & host.isNotNull() & (host != ""), F.coalesce(path, F.lit("")))
+    """Path of a URL without the query, NULL when the URL is not valid."""
+    return _url_part(col(c), 2)
 
 
 def human_bytes(c: ColumnOrName) -> Column:

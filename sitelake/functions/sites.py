@@ -1,55 +1,17 @@
-"""Scoping site-keyed tables to a set of sites without skewed joins on ``site``.
+"""Scoping site-keyed tables to a set of sites.
 
-A join on ``site`` alone sends all rows of a site to one task, and one
-site may hold a large share of all rows. A site list is small (one entry
-per site of the fleet), so it is checked against a size limit and applied
-as an ``IN`` filter, which Spark pushes into the Parquet scan and which
-prunes ``site=`` partitions. Only beyond the limit does it fall back to a
-join, where adaptive execution splits the skewed site.
+Plain joins: Spark broadcasts the side with one row per site where its size
+allows, and splits a site with very many rows where it does not.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-#: Largest site list applied as a literal filter or broadcast.
-SITE_LIST_LIMIT = 20000
 
+def restrict_to_sites(df: DataFrame, sites: DataFrame, keep: bool = True) -> DataFrame:
+    """Rows of ``df`` whose site is (``keep``) or is not (``not keep``) among ``sites``.
 
-def bounded_sites(sites: DataFrame, limit: int = SITE_LIST_LIMIT) -> list[str] | None:
-    """The distinct non-NULL sites of ``sites`` if there are at most ``limit``, else None."""
-    rows = sites.select("site").filter(F.col("site").isNotNull()).distinct().limit(limit + 1).collect()
-    return None if len(rows) > limit else [r[0] for r in rows]
-
-
-def restrict_to_sites(df: DataFrame, sites: DataFrame, keep: bool = True, limit: int = SITE_LIST_LIMIT) -> DataFrame:
-    """Rows of ``df`` whose site is (``keep``) or is not (``not keep``) among ``sites``."""
-    listed = bounded_sites(sites, limit)
-    if listed is not None:
-        cond = F.col("site").isin(listed)
-        return df.filter(cond if keep else ~cond)
-    how = "left_semi" if keep else "left_anti"
-    return df.join(sites.select("site").distinct(), "site", how)
-
-
-def join_per_site(df: DataFrame, lookup: DataFrame, how: str = "left", limit: int = SITE_LIST_LIMIT,
-                  checked: bool = False) -> DataFrame:
-    """Join a per-site lookup (at most one row per site) onto ``df``.
-
-    The lookup is broadcast after its row count is checked against
-    ``limit``; a larger lookup is joined by shuffle with skew splitting.
-    ``checked`` says the lookup already went through :func:`checked_lookup`.
-    """
-    side = lookup if checked else checked_lookup(lookup, limit)
-    return df.join(side, "site", how)
-
-
-def checked_lookup(lookup: DataFrame, limit: int = SITE_LIST_LIMIT) -> DataFrame:
-    """A per-site lookup cached once and marked for broadcast if its row count is within ``limit``.
-
-    Checking once lets several joins reuse the decision without recounting.
+    A row without a site is never among them.
     """
-    lookup = lookup.persist()
-    n = lookup.limit(limit + 1).count()
-    return F.broadcast(lookup) if n <= limit else lookup
+    return df.join(sites.select("site").distinct(), "site", "left_semi" if keep else "left_anti").select(*df.columns)

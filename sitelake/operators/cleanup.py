@@ -11,7 +11,7 @@ reading the clock, so a run is repeatable.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -151,6 +151,19 @@ def with_orphan_flag(postmeta: DataFrame, posts: DataFrame) -> DataFrame:
     return joined.withColumn("_orphan", F.col("_parent").isNull()).select(*postmeta.columns, "_orphan")
 
 
+def meta_counts(postmeta: DataFrame, posts: DataFrame, flags: Mapping[str, Column]) -> DataFrame:
+    """Per site and parent id: ``orphaned_postmeta`` and how many meta rows have each flag.
+
+    The rows are counted before they meet the posts, so that neither keys nor
+    values of the meta data are shuffled.
+    """
+    counts = postmeta.groupBy("site", "post_id").agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.count_if(flag).alias(name) for name, flag in flags.items()])
+    parents = posts.select("site", F.col("ID").alias("post_id")).distinct().withColumn("_parent", F.lit(True))
+    return counts.join(parents, ["site", "post_id"], "left").select(
+        "site", F.when(F.col("_parent").isNull(), F.col("_rows")).otherwise(0).alias("orphaned_postmeta"), *flags)
+
+
 def orphaned_meta(postmeta: DataFrame, posts: DataFrame, mode: str = "removed") -> DataFrame:
     """Meta rows with no parent post on the same site; a NULL ``post_id`` is an orphan."""
     how = {"removed": "left_anti", "kept": "left_semi"}[mode]
@@ -239,9 +252,7 @@ def fleet_cleanup_counts(options: DataFrame, postmeta: DataFrame, posts: DataFra
     """
     parts = [
         options.select("site", expired_timeout(as_of).cast("bigint").alias("transients_expired")),
-        with_orphan_flag(postmeta, posts).select(
-            "site", F.col("_orphan").cast("bigint").alias("orphaned_postmeta"),
-            stale_edit_marker(as_of, ("_edit_lock",)).cast("bigint").alias("edit_locks")),
+        meta_counts(postmeta, posts, {"edit_locks": stale_edit_marker(as_of, ("_edit_lock",))}),
         posts.select("site", stale_auto_draft(as_of).cast("bigint").alias("auto_drafts")),
     ]
     cols = ["transients_expired", "orphaned_postmeta", "auto_drafts", "edit_locks"]
@@ -269,11 +280,10 @@ def cleanup_preview(options: DataFrame, postmeta: DataFrame, posts: DataFrame, a
         .dropDuplicates(["site", "env", "table_name"]))
     parts = [
         options.select("site", expired_timeout(as_of).cast("bigint").alias("expired_transients")),
-        with_orphan_flag(postmeta, posts).select(
-            "site", F.col("_orphan").cast("bigint").alias("orphaned_postmeta"),
-            equals_any_ci("meta_key", ["_edit_lock"]).cast("bigint").alias("edit_locks"),
-            ilike_any("meta_key", ["_seopress_%"]).cast("bigint").alias("seopress_meta"),
-            equals_any_ci("meta_key", ["_jetpack_related_posts_cache"]).cast("bigint").alias("jetpack_cache")),
+        meta_counts(postmeta, posts, {
+            "edit_locks": equals_any_ci("meta_key", ["_edit_lock"]),
+            "seopress_meta": ilike_any("meta_key", ["_seopress_%"]),
+            "jetpack_cache": equals_any_ci("meta_key", ["_jetpack_related_posts_cache"])}),
         posts.select("site", stale_auto_draft(as_of).cast("bigint").alias("auto_drafts")),
         actions.select("site", failed_action().cast("bigint").alias("failed_actions")),
         catalog.select("site"),

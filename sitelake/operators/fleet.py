@@ -32,7 +32,7 @@ REMOTE_PROXY_PACKAGE = "mcp-wordpress-remote"
 
 def _first_flag(args: Column, flag: str) -> Column:
     hit = F.filter(F.coalesce(args, F.array().cast("array<string>")), lambda a: a.startswith(flag))
-    return F.coalesce(F.substring(F.get(hit, 0), len(flag) + 1, 1 << 20), F.lit(""))
+    return F.coalesce(F.substr(F.get(hit, 0), F.lit(len(flag) + 1)), F.lit(""))
 
 
 def transport(server: Column) -> Column:

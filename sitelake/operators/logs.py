@@ -55,8 +55,8 @@ def fatal_error_summary(trials: DataFrame) -> DataFrame:
 
 
 def _baseline_clean() -> Column:
-    """Per site: trial 0 exists, was reachable and logged no fatal line."""
-    clean = (F.col("trial") == 0) & F.coalesce(F.col("reachable"), F.lit(False)) & (fatal_count(F.col("log_lines")) == 0)
+    """Per site: trial 0 exists, was reachable and has no ``fatal_lines``."""
+    clean = (F.col("trial") == 0) & F.coalesce(F.col("reachable"), F.lit(False)) & (F.col("fatal_lines") == 0)
     return F.max(clean.cast("int")).over(Window.partitionBy("site")) == 1
 
 
@@ -67,7 +67,9 @@ def isolate_culprits(trials: DataFrame, skip: Sequence[str] = DEFAULT_SKIP) -> D
     off, 'unreachable' if the site did not answer, 'still_failing' if a
     fatal line remains, else 'culprit'. Every culprit is reported.
     """
-    labelled = trials.withColumn("_clean", _baseline_clean()).withColumn("fatal_lines", fatal_count(F.col("log_lines")))
+    counted = trials.select("site", "trial", "plugin", "deactivated", "reachable",
+                            fatal_count(F.col("log_lines")).alias("fatal_lines"))
+    labelled = counted.withColumn("_clean", _baseline_clean())
     rows = labelled.filter(~F.col("_clean") & (F.col("trial") != 0)
                            & ~F.coalesce(F.col("plugin").isin(list(skip)), F.lit(False)))
     verdict = (F.when(F.col("deactivated") == F.lit(False), "deactivate_failed")

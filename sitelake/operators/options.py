@@ -10,8 +10,10 @@ from sitelake.functions.exprs import url_host
 
 def option_values(options: DataFrame, *names: str) -> DataFrame:
     """Per site with any option: the value of each named option (exact name), NULL if absent."""
-    return options.groupBy("site").agg(
+    found = options.filter(F.col("option_name").isin(*names)).groupBy(F.col("site").alias("_site")).agg(
         *[F.max(F.when(F.col("option_name") == n, F.col("option_value"))).alias(n) for n in names])
+    sites = options.select("site").distinct()
+    return sites.join(found, F.col("site").eqNullSafe(F.col("_site")), "left").select("site", *names)
 
 
 def without_trailing_slash(c):
@@ -42,12 +44,11 @@ def upsert_options(options: DataFrame, overrides: DataFrame) -> DataFrame:
     """
     ov = overrides.select("site", "option_name", F.col("option_value").alias("_new")).dropDuplicates(
         ["site", "option_name"])
-    joined = options.join(ov, ["site", "option_name"], "full")
-    existing = joined.filter(F.col("option_id").isNotNull()).select(
+    existing = options.join(ov, ["site", "option_name"], "left").select(
         "site", "option_id", "option_name", F.coalesce("_new", "option_value").alias("option_value"), "autoload")
     top = options.groupBy("site").agg(F.max("option_id").alias("_top"))
     w = Window.partitionBy("site").orderBy("option_name")
-    inserted = (joined.filter(F.col("option_id").isNull()).select("site", "option_name", "_new")
+    inserted = (ov.join(options.select("site", "option_name"), ["site", "option_name"], "left_anti")
                 .join(top, "site", "left")
                 .select("site", (F.coalesce("_top", F.lit(0)) + F.row_number().over(w)).cast("bigint").alias("option_id"),
                         "option_name", F.col("_new").alias("option_value"), F.lit("yes").alias("autoload")))

@@ -63,19 +63,22 @@ def read_site_table(spark: SparkSession, site: str, db: SiteDatabase, table: str
     return df.select(F.lit(site).alias("site"), *df.columns)
 
 
+def as_declared(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema`` by name, whatever the case, with its types; a missing one is NULL."""
+    stored = {c.lower(): F.col(c) for c in df.columns}
+    return df.select(*[stored.get(f.name.lower(), F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def read_site_tables_jdbc(spark: SparkSession, sites: Mapping[str, SiteDatabase], table: str, schema: T.StructType,
                           properties: Mapping[str, str] | None = None,
                           split: Partitioning | None = None) -> DataFrame:
     """The logical ``table`` of the given sites, columns cast to ``schema``; a missing table reads as no rows."""
-    cols = schema.fieldNames()
     parts = []
     for site, db in sites.items():
         df = read_site_table(spark, site, db, table, properties, split)
         if df is None:
             continue
-        lower = {c.lower(): c for c in df.columns}
-        parts.append(df.select(*[F.col(lower[c.lower()]).cast(schema[c].dataType).alias(c) if c.lower() in lower
-                                 else F.lit(None).cast(schema[c].dataType).alias(c) for c in cols]))
+        parts.append(as_declared(df, schema))
     if not parts:
         return spark.createDataFrame([], schema)
     return reduce(DataFrame.unionByName, parts)

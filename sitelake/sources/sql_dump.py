@@ -26,8 +26,15 @@ DEFAULT_SITE_PATTERN = r"(?:site=([^/]+)/[^/]*$|([^/]+?)\.sql$)"
 ESCAPES = {"0": "\x00", "'": "'", '"': '"', "b": "\b", "n": "\n", "r": "\r", "t": "\t", "Z": "\x1a", "\\": "\\",
            "%": "\\%", "_": "\\_"}
 
-_NUMBER = re.compile(r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?")
-_HEX = re.compile(r"0x([0-9a-fA-F]*)|[xX]'([0-9a-fA-F]*)'")
+#: One value and what follows it: text, NULL, bytes in either notation, or a number.
+_VALUE = re.compile(
+    r"""\s*(?:'((?:[^'\\]++|\\.|'')*+)'|(NULL)|0x([0-9a-fA-F]*)|[xX]'([0-9a-fA-F]*)'"""
+    r"""|([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?))\s*([,)])""", re.DOTALL)
+_ESCAPED = re.compile(r"\\(.)|''", re.DOTALL)
+_NEXT_ROW = re.compile(r"[\s,]*(\(|;|\Z)")
+
+#: Comments and white space before a statement.
+LEADING_COMMENTS = r"^(?:\s+|(?:--|#)[^\n]*(?:\n|\z)|/\*[\s\S]*?\*/)+"
 
 
 class DumpSyntaxError(ValueError):
@@ -36,66 +43,30 @@ class DumpSyntaxError(ValueError):
 
 def parse_values(statement: str) -> list[list[str | None]]:
     """The tuples of one ``INSERT ... VALUES (...),(...)`` statement as text values (NULL as None)."""
-    start = statement.upper().find(" VALUES")
-    if start < 0:
+    values = re.search(r"\sVALUES\b", statement, re.IGNORECASE)
+    if values is None:
         raise DumpSyntaxError("no VALUES clause")
-    s, i, n = statement, start + len(" VALUES"), len(statement)
     rows: list[list[str | None]] = []
+    at = values.end()
     while True:
-        while i < n and s[i] in " \t\r\n,":
-            i += 1
-        if i >= n or s[i] == ";":
+        opening = _NEXT_ROW.match(statement, at)
+        if opening is None:
+            raise DumpSyntaxError(f"expected '(' at {at}")
+        if opening[1] != "(":
             return rows
-        if s[i] != "(":
-            raise DumpSyntaxError(f"expected '(' at {i}")
-        i += 1
-        row: list[str | None] = []
-        while True:
-            while i < n and s[i] in " \t\r\n":
-                i += 1
-            ch = s[i]
-            if ch == "'":
-                i += 1
-                buf = []
-                while True:
-                    c = s[i]
-                    if c == "\\":
-                        buf.append(ESCAPES.get(s[i + 1], s[i + 1]))
-                        i += 2
-                    elif c == "'":
-                        if i + 1 < n and s[i + 1] == "'":
-                            buf.append("'")
-                            i += 2
-                        else:
-                            i += 1
-                            break
-                    else:
-                        buf.append(c)
-                        i += 1
-                row.append("".join(buf))
-            elif s.startswith("NULL", i):
-                row.append(None)
-                i += 4
+        at, row, end = opening.end(), [], ","
+        while end == ",":
+            value = _VALUE.match(statement, at)
+            if value is None:
+                raise DumpSyntaxError(f"unreadable value at {at}")
+            text, null, hex_digits, quoted_digits, number, end = value.groups()
+            if text is not None:
+                row.append(_ESCAPED.sub(lambda m: ESCAPES.get(m[1], m[1]) if m[1] else "'", text))
+            elif null or number:
+                row.append(number)
             else:
-                m = _HEX.match(s, i)
-                if m:
-                    row.append(bytes.fromhex(m.group(1) or m.group(2) or "").decode("utf-8", "replace"))
-                    i = m.end()
-                else:
-                    m = _NUMBER.match(s, i)
-                    if not m:
-                        raise DumpSyntaxError(f"unreadable value at {i}")
-                    row.append(m.group(0))
-                    i = m.end()
-            while i < n and s[i] in " \t\r\n":
-                i += 1
-            if s[i] == ",":
-                i += 1
-                continue
-            if s[i] == ")":
-                i += 1
-                break
-            raise DumpSyntaxError(f"expected ',' or ')' at {i}")
+                row.append(bytes.fromhex(hex_digits or quoted_digits or "").decode("utf-8", "replace"))
+            at = value.end()
         rows.append(row)
 
 
@@ -105,18 +76,19 @@ def _tuples(statements: pd.Series) -> pd.Series:
 
 
 def read_sql_dump(spark: SparkSession, paths: str | Sequence[str], table: str, schema: T.StructType,
-                  site_pattern: str = DEFAULT_SITE_PATTERN) -> DataFrame:
+                  site_pattern: str = DEFAULT_SITE_PATTERN, prefixes: Sequence[str] = ("wp_",)) -> DataFrame:
     """Rows of ``table`` from dump files, typed by ``schema`` (without ``site``), with the file's site.
 
-    ``table`` is matched after any prefix (``options`` matches
-    ``wp_options``). Values are cast by position to ``schema``.
+    ``table`` is matched after one of the tables' ``prefixes`` (``options``
+    matches ``wp_options`` but not ``wp_plugin_options``). Values are cast by
+    position to ``schema``.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     text = spark.read.text(paths, lineSep=";\n").select(F.col("value"), F.input_file_name().alias("_file"))
-    stmt = F.regexp_replace(F.regexp_replace("value", r"(?m)^(--|#).*$", ""), r"(?s)/\*.*?\*/", "")
-    stmt = F.regexp_replace(stmt, r"^\s+", "")
+    stmt = F.regexp_replace("value", LEADING_COMMENTS, "")
+    names = "|".join(re.escape(p + table) for p in prefixes)
     inserts = (text.select(stmt.alias("stmt"), "_file")
-               .filter(F.col("stmt").rlike(r"^(?i)INSERT\s+(IGNORE\s+)?INTO\s+`?\w*" + re.escape(table) + r"`?\s")))
+               .filter(F.col("stmt").rlike(r"^(?i)INSERT\s+(IGNORE\s+)?INTO\s+`?(?:" + names + r")`?\s")))
     site = F.expr("url_decode(_site_raw)")
     rows = (inserts.select(F.coalesce(F.nullif(F.regexp_extract("_file", site_pattern, 1), F.lit("")),
                                       F.regexp_extract("_file", site_pattern, 2)).alias("_site_raw"),

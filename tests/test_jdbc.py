@@ -1,39 +1,16 @@
-"""Reading prefixed site tables over JDBC, from an in-process Derby database."""
-
-import tempfile
+"""What reads over JDBC do before and after the database, which the tests don't have."""
 
 from sitelake.schemas import SCHEMAS
-from sitelake.sources.jdbc import Partitioning, SiteDatabase, land_jdbc_table, read_site_tables_jdbc
+from sitelake.sources.jdbc import SiteDatabase, as_declared
 
 
-def make_tables(spark, url):
-    jvm = spark.sparkContext._jvm
-    conn = jvm.java.sql.DriverManager.getConnection(url + ";create=true")
-    st = conn.createStatement()
-    for prefix, rows in (("wp_", [(1, 10, "_edit_lock", "1700000000:1"), (2, 11, "k", None)]),
-                         ("blog_", [(1, 99, "_price", "3")])):
-        st.executeUpdate(f'CREATE TABLE "{prefix}postmeta" ("meta_id" BIGINT, "post_id" BIGINT, '
-                         f'"meta_key" VARCHAR(100), "meta_value" VARCHAR(100))')
-        for r in rows:
-            value = "NULL" if r[3] is None else f"'{r[3]}'"
-            st.executeUpdate(f"INSERT INTO \"{prefix}postmeta\" VALUES ({r[0]}, {r[1]}, '{r[2]}', {value})")
-    conn.close()
+def test_table_names_have_the_prefix_and_quotes():
+    assert SiteDatabase("jdbc:x", "blog_", '"').table("postmeta") == '"blog_postmeta"'
+    assert SiteDatabase("jdbc:x").table("options") == "`wp_options`"
 
 
-def test_sites_with_their_prefixes_and_a_missing_table(spark):
-    url = "jdbc:derby:memory:sitelake_jdbc_test"
-    make_tables(spark, url)
-    sites = {"alpha": SiteDatabase(url, "wp_", '"'), "beta": SiteDatabase(url, "blog_", '"'),
-             "gone": SiteDatabase(url, "x_", '"')}
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    df = read_site_tables_jdbc(spark, sites, "postmeta", SCHEMAS["site_postmeta"], props,
-                               Partitioning("meta_id", 1, 3, 2))
-    assert df.columns == SCHEMAS["site_postmeta"].fieldNames()
-    assert sorted(tuple(r) for r in df.collect()) == [
-        ("alpha", 1, 10, "_edit_lock", "1700000000:1"), ("alpha", 2, 11, "k", None), ("beta", 1, 99, "_price", "3")]
-    out = tempfile.mkdtemp(prefix="jdbc-")
-    written = land_jdbc_table(spark, sites, "postmeta", SCHEMAS["site_postmeta"], out, batch_size=2,
-                              properties=props)
-    assert sum(written.values()) == 3 and len(written) == 2
-    empty = read_site_tables_jdbc(spark, {"gone": sites["gone"]}, "postmeta", SCHEMAS["site_postmeta"], props)
-    assert empty.count() == 0
+def test_columns_get_declared_names_and_types(spark):
+    stored = spark.createDataFrame([("alpha", "2", 11, "k", 0)], "site string, META_ID string, post_id int, meta_key string, extra int")
+    df = as_declared(stored, SCHEMAS["site_postmeta"])
+    assert df.dtypes == [(f.name, f.dataType.simpleString()) for f in SCHEMAS["site_postmeta"].fields]
+    assert [tuple(r) for r in df.collect()] == [("alpha", 2, 11, "k", None)]

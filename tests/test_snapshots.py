@@ -109,3 +109,15 @@ def test_landing_checks_schemas_and_is_idempotent(spark, data_dir):
         os.path.join(wrong, "site_postmeta.parquet"))
     with pytest.raises(ValueError, match="meta_id"):
         snapshots.ingest_site_tables(spark, wrong, tempfile.mkdtemp(prefix="lake-"), ("site_postmeta",), "landed")
+
+
+def test_sql_dump_keeps_comment_marks_in_values_and_skips_similar_tables(spark, tmp_path):
+    # The settings are made up for the test.
+    text = "/* head */ body{} -- # ; x"
+    (tmp_path / "a.sql").write_text(
+        f"-- one\n/* two\nlines */\nINSERT INTO `wp_options` VALUES (1,'css','{text}','yes');\n"
+        "INSERT INTO `wp_plugin_options` VALUES (2,'other','x','yes');\n")
+    body = "option_id long, option_name string, option_value string, autoload string"
+    from pyspark.sql import types as T
+    rows = read_sql_dump(spark, str(tmp_path), "options", T._parse_datatype_string(body)).collect()
+    assert [tuple(r) for r in rows] == [("a", 1, "css", text, "yes")]
