@@ -21,7 +21,7 @@ from sitelake.llm.components import connected_components
 from sitelake.session import ensure_checkpoint_dir
 
 #: Filters that a vector passes, and vectors that pass a filter, on average.
-PASSED, MEMBERS = 32, 64
+PASSED, MEMBERS = 48, 64
 #: Vectors of a filter that one task compares with as many others.
 BLOCK = 1024
 
