@@ -12,13 +12,13 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelake.functions.exprs import human_bytes
+from sitelake.functions.sites import restrict_to_sites
 from sitelake.operators import catalog as catalog_ops
 from sitelake.operators import cleanup as ops
 from sitelake.operators import components as comp_ops
@@ -73,52 +73,37 @@ def apply_cleanup(spark: SparkSession, tables: Mapping[str, DataFrame], as_of: d
 
 
 def cleanup_until_settled(spark: SparkSession, tables: Mapping[str, DataFrame], as_of: datetime,
-                          out_root: str | None = None, max_runs: int = 100) -> tuple[DataFrame, Snapshot | None]:
+                          out_root: str | None = None) -> tuple[DataFrame, Snapshot | None]:
     """Repeat the full cleanup on its own output until a run removes nothing.
 
     Returns rows removed per (site, run) up to each site's first zero run,
     and the settled tables' snapshot when ``out_root`` is given.
 
-    Run 1 is the full cleanup. After it, every rule except the orphan rule
-    depends only on its own row and the fixed ``as_of`` (or, for transient
-    values, on timeout rows that run 1 removed), so it cannot fire again;
-    and a meta row can only become an orphan when its post was removed in
-    the run before. Each later run is therefore a semi-join of the kept meta
-    with the posts the previous run removed, not a full pass, and the loop
-    stops when a run removes nothing. The small per-run counts and removed
-    post keys are checkpointed to the cluster's checkpoint folder; the kept
-    tables are written once, at the end.
+    Three runs always settle a site. After the first, every rule except the
+    orphan rule depends only on its own row and the fixed ``as_of`` (or, for
+    transient values, on timeout rows that are gone), so it cannot fire
+    again. The second removes the meta of posts that the first removed, and
+    the third finds nothing.
     """
     ensure_checkpoint_dir(spark)
     prof = ops.PROFILES["full"]
     first = {t: tables[t] for t in CLEANUP_TABLES}
-    sites = reduce(DataFrame.unionByName, [df.select("site") for df in first.values()]).distinct().checkpoint()
     labelled = ops.label_cleanup(first, as_of, prof)
-    removed = ops.removed_counts(labelled, prof).groupBy("site").agg(F.sum("rows_removed").alias("rows_removed"))
     kept = ops.kept_tables(labelled)
     gone_posts = ops.parent_keys(labelled["site_posts"].filter(F.col("_rule").isNotNull())).checkpoint()
-    runs = [_run_counts(sites, removed, 1)]
-    for run in range(2, max_runs + 1):
-        if runs[-1].agg(F.sum("rows_removed")).first()[0] == 0:
-            break
-        meta = kept["site_postmeta"]
-        keys = ["site", "_key", "_no_parent_id"]
-        orphaned = ops.salted_parent_key(meta).join(gone_posts, keys, "left_semi")
-        kept["site_postmeta"] = ops.salted_parent_key(meta).join(gone_posts, keys, "left_anti").select(*meta.columns)
-        runs.append(_run_counts(sites, orphaned.groupBy("site").agg(F.count(F.lit(1)).alias("rows_removed")), run))
-        gone_posts = gone_posts.limit(0)
-    history = reduce(DataFrame.unionByName, runs)
-    first_zero = history.filter(F.col("rows_removed") == 0).groupBy("site").agg(F.min("run").alias("_last"))
-    out = history.join(first_zero, "site", "left").filter(F.col("run") <= F.coalesce("_last", F.lit(max_runs)))
+    keys = ["site", "_key", "_no_parent_id"]
+    meta = kept["site_postmeta"]
+    orphaned = ops.salted_parent_key(meta).join(gone_posts, keys, "left_semi")
+    kept["site_postmeta"] = ops.salted_parent_key(meta).join(gone_posts, keys, "left_anti").select(*meta.columns)
+    removed = ops.sum_by_site(
+        [ops.removed_counts(labelled, prof).select("site", F.col("rows_removed").alias("first")),
+         orphaned.select("site", F.lit(1).alias("second"))], ["first", "second"]).checkpoint()
+    runs = [F.struct(F.lit(k).alias("run"), rows.alias("rows_removed"))
+            for k, rows in enumerate((F.col("first"), F.col("second"), F.lit(0).cast("bigint")), 1)]
+    needed = (F.when(F.col("first") == 0, F.array(*runs[:1])).when(F.col("second") == 0, F.array(*runs[:2]))
+              .otherwise(F.array(*runs)))
     snap = write_snapshot(kept, out_root, "settled", as_of) if out_root else None
-    return out.select("site", "run", "rows_removed"), snap
-
-
-def _run_counts(sites: DataFrame, removed: DataFrame, run: int) -> DataFrame:
-    """Rows removed per site in one run, 0 for sites with nothing removed (checkpointed)."""
-    return (sites.join(removed, "site", "left")
-            .select("site", F.lit(run).alias("run"), F.coalesce("rows_removed", F.lit(0)).cast("bigint")
-                    .alias("rows_removed")).checkpoint())
+    return removed.select("site", F.inline(needed)), snap
 
 
 def active_plugins_after(components: DataFrame, skip_plugins: bool = False) -> DataFrame:
@@ -173,34 +158,30 @@ def site_db_optimise(spark: SparkSession, tables: Mapping[str, DataFrame], compo
 FLEET_COUNT_COLUMNS = ("transients_expired", "orphaned_postmeta", "auto_drafts", "edit_locks")
 
 
-#: Sites whose cleaned tables are written by one job of a fleet run; a failure affects only its batch.
-FLEET_BATCH_SITES = 100
-
+def _write_cleaned_sites(sites: DataFrame, tables: Mapping[str, DataFrame], as_of: datetime, root: str,
+                         halvings: int = 0, part: int = 0) -> dict[str, str]:
+    """Write the safe cleanup of all ``sites`` (one row each) in one pass; the error of each site that fails alone.
 
-def _write_fleet_batches(entries: DataFrame, tables: Mapping[str, DataFrame], as_of: datetime, out_root: str,
-                         batch_sites: int = FLEET_BATCH_SITES) -> dict[str, str]:
-    """Write the safe cleanup of the successful entries' sites, ``batch_sites`` sites per snapshot, as
-    concurrent jobs. Returns the error text of each site whose batch failed."""
-    sites = sorted({r[0] for r in entries.filter(F.col("status") == "success").select("site").distinct().collect()})
-    batches = [sites[i:i + batch_sites] for i in range(0, len(sites), batch_sites)]
-    prof = ops.PROFILES["safe"]
-
-    def write(index: int, batch: list[str]) -> None:
-        scoped = {t: tables[t].filter(F.col("site").isin(batch)) for t in ("site_options", "site_posts",
-                                                                          "site_postmeta")}
-        labelled = ops.label_cleanup({**scoped, "site_actions": tables["site_actions"].limit(0),
-                                      "site_tables": tables["site_tables"].limit(0)}, as_of, prof)
-        kept = {t: df for t, df in ops.kept_tables(labelled).items() if t in scoped}
-        write_snapshot(kept, os.path.join(out_root, "fleet_safe", f"batch={index:05d}"), "cleaned", as_of)
-
-    failed: dict[str, str] = {}
-    with ThreadPoolExecutor(max_workers=min(4, max(1, len(batches)))) as pool:
-        futures = {pool.submit(write, i, b): b for i, b in enumerate(batches)}
-        for future, batch in futures.items():
-            err = future.exception()
-            if err is not None:
-                failed.update({site: f"cleanup failed: {type(err).__name__}" for site in batch})
-    return failed
+    Only if the pass fails are the sites halved, by a hash of their names,
+    and each half is written on its own, until the sites that fail stand
+    alone. Every pass has a new folder under ``root``.
+    """
+    own = sites.where(F.pmod(F.xxhash64("site"), F.lit(1 << halvings)) == part)
+    some = [row.site for row in own.limit(2).collect()]
+    if not some:
+        return {}
+    scoped = {t: restrict_to_sites(tables[t], own) for t in ("site_options", "site_posts", "site_postmeta")}
+    unused = {t: tables[t].limit(0) for t in ("site_actions", "site_tables")}
+    kept = ops.kept_tables(ops.label_cleanup({**scoped, **unused}, as_of, ops.PROFILES["safe"]))
+    try:
+        write_snapshot({t: kept[t] for t in scoped}, os.path.join(root, f"part-{part}-of-{1 << halvings}"), "cleaned", as_of)
+        return {}
+    except Exception as error:
+        if len(some) == 1:
+            return {some[0]: f"cleanup failed: {type(error).__name__}"}
+    halves = (part, part + (1 << halvings))
+    return {site: error for half in halves
+            for site, error in _write_cleaned_sites(sites, tables, as_of, root, halvings + 1, half).items()}
 
 
 def fleet_db_optimise(spark: SparkSession, docs: DataFrame, tables: Mapping[str, DataFrame], as_of: datetime,
@@ -208,9 +189,9 @@ def fleet_db_optimise(spark: SparkSession, docs: DataFrame, tables: Mapping[str,
                       out_root: str | None = None) -> DataFrame:
     """Fleet cleanup run over the local sites of the registries; one row per registry entry.
 
-    Successful sites get the safe cleanup written as new snapshots, a batch
-    of sites per job (compacted last); a failed batch marks only its own
-    sites' entries failed and never stops the others or the report. With
+    Successful sites get the safe cleanup written as a new snapshot in one
+    pass over the tables. A site that makes it fail is found by halving; its
+    entries are marked failed, and the others and the report go on. With
     ``out_root`` the JSON report is written too; a dry run writes nothing
     but the report.
     """
@@ -218,7 +199,8 @@ def fleet_db_optimise(spark: SparkSession, docs: DataFrame, tables: Mapping[str,
     entries = fleet_ops.fleet_entries(docs, only, exclude, dry_run).persist()
     counts = ops.fleet_cleanup_counts(tables["site_options"], tables["site_postmeta"], tables["site_posts"], as_of)
     if not dry_run and out_root is not None:
-        failed = _write_fleet_batches(entries, tables, as_of, out_root)
+        live_sites = entries.where((F.col("status") == "success") & F.col("site").isNotNull()).select("site").distinct()
+        failed = _write_cleaned_sites(live_sites, tables, as_of, os.path.join(out_root, "fleet_safe", uuid.uuid4().hex))
         if failed:
             reason = spark.createDataFrame(list(failed.items()), "site string, _error string")
             entries = entries.join(reason, "site", "left")

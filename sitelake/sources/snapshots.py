@@ -9,6 +9,7 @@ writes over a folder it reads.
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
 from collections.abc import Iterator, Mapping
@@ -23,6 +24,7 @@ from pyspark.sql import types as T
 
 from sitelake.functions.sites import restrict_to_sites
 from sitelake.schemas import SCHEMAS
+from sitelake.session import ensure_checkpoint_dir
 
 #: Target file size of a compacted table when the caller asks for one; otherwise the
 #: session's adaptive advisory partition size decides.
@@ -67,8 +69,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file on the file system holding it."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.exists(jpath) and system.getFileStatus(jpath).isFile()
+
+
 def _write(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("site",), sort_by: tuple[str, ...] = ()) -> int:
     out = df.hint("rebalance", *partition_by) if partition_by else df
+    return _write_as_dealt(out, path, partition_by, sort_by)
+
+
+def _write_as_dealt(out: DataFrame, path: str, partition_by: tuple[str, ...], sort_by: tuple[str, ...]) -> int:
+    """Write each task's rows as they are dealt out, and return how many there are."""
     if sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
     seen = Observation(f"rows_written_{uuid.uuid4().hex[:8]}")
@@ -211,7 +225,8 @@ def restore_table(spark: SparkSession, table: str, snapshot_path: str, work_root
         snap = read_written(spark, snapshot_path, SCHEMAS[table]) if table in SCHEMAS else spark.read.parquet(
             snapshot_path)
         n = snap.count()
-    except Exception:
+    except Exception as error:
+        logging.getLogger(__name__).warning("%s stays as it is, its snapshot %s cannot be read: %s", table, snapshot_path, error)
         n = 0
     if n > 0:
         dest = os.path.join(work_root, "restored", table, uuid.uuid4().hex)
@@ -242,16 +257,37 @@ SORT_KEYS = {
 }
 
 
+def deal_into_files(df: DataFrame, sizes: DataFrame, target_bytes: int) -> DataFrame:
+    """``df`` dealt out so that each site's rows fill files of ``target_bytes`` or somewhat more, a small site one file.
+
+    ``sizes`` has each site's ``text_bytes``. The plan's estimate of the
+    stored size, which for tables in files is that of the files, tells how
+    many stored bytes these make. Rows of a site are spread by a hash of
+    their values, so exact copies of a row stay together.
+    """
+    stored = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    share = stored / max(sizes.agg(F.sum("text_bytes")).first()[0] or 0, 1)
+    files = sizes.select(F.col("site").alias("_site"),
+                         F.greatest(F.floor(F.col("text_bytes") * share / target_bytes), F.lit(1)).alias("_files"))
+    return (df.join(files, F.col("site").eqNullSafe(F.col("_site")))
+            .withColumn("_file", F.pmod(F.xxhash64(*df.columns), "_files"))
+            .repartition("site", "_file").select(*df.columns))
+
+
 def compact_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str,
-                   target_bytes: int | None = TARGET_FILE_BYTES) -> DataFrame:
+                   target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite tables into a new snapshot of fewer, larger files per site, sorted by each table's
     lookup key; rows are unchanged. Returns rows before and after per table.
     """
     out = []
+    text_bytes = lambda df: F.octet_length(F.concat_ws(" ", *(F.col(c).cast("string") for c in df.columns)))
     for name, df in tables.items():
-        before = df.count()
-        path = write_table(df, os.path.join(root, name, uuid.uuid4().hex), target_bytes=target_bytes,
-                           sort_by=SORT_KEYS.get(name, ()))
+        ensure_checkpoint_dir(df.sparkSession)
+        sizes = df.groupBy("site").agg(F.count("*").alias("rows"), F.sum(text_bytes(df)).alias("text_bytes")).checkpoint()
+        before = sizes.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+        path = os.path.join(root, name, uuid.uuid4().hex)
+        with file_size(df.sparkSession, target_bytes):
+            _write_as_dealt(deal_into_files(df, sizes, target_bytes), path, ("site",), SORT_KEYS.get(name, ()))
         after = read_written(spark, path, df.schema).count()
         out.append((name, before, after))
     return spark.createDataFrame(out, "table_name string, rows_before bigint, rows_after bigint")
@@ -286,11 +322,12 @@ def land_table(spark: SparkSession, landing_root: str, lake_root: str, name: str
     from sitelake.sources.tables import read_table
 
     raw = read_table(spark, landing_root, name, strict=True)
-    path = os.path.join(lake_root, name, label)
-    written = None
-    if not exists(spark, os.path.join(path, "_SUCCESS")):
-        if exists(spark, path):
-            path = f"{path}.{uuid.uuid4().hex[:8]}"
+    path = first = os.path.join(lake_root, name, label)
+    written, stopped = None, 0
+    while exists(spark, path) and not exists(spark, os.path.join(path, "_SUCCESS")):
+        stopped += 1
+        path = f"{first}.{stopped}"
+    if not exists(spark, path):
         written = write_counted(raw.distinct(), path, sort_by=SORT_KEYS.get(name, ()))
     return raw, path, written
 

@@ -28,13 +28,14 @@ def table_path(root: str, name: str, spark: SparkSession | None = None) -> str:
 
 
 def check_schema(df: DataFrame, name: str) -> None:
-    """Raise :class:`SchemaMismatch` unless ``df`` has the declared columns and types."""
+    """Raise :class:`SchemaMismatch` unless ``df`` has exactly the declared columns and types."""
     want = {f.name: f.dataType for f in SCHEMAS[name].fields}
     got = {f.name: f.dataType for f in df.schema.fields}
     missing = sorted(set(want) - set(got))
     wrong = sorted(c for c in want if c in got and got[c] != want[c])
-    if missing or wrong:
-        detail = [f"missing {missing}"] if missing else []
+    extra = sorted(set(got) - set(want))
+    if missing or wrong or extra:
+        detail = [f"{what} {names}" for what, names in (("missing", missing), ("undeclared", extra)) if names]
         detail += [f"{c}: stored {got[c].simpleString()}, declared {want[c].simpleString()}" for c in wrong]
         raise SchemaMismatch(f"{name}: " + "; ".join(detail))
 

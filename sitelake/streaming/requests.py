@@ -30,20 +30,18 @@ from pyspark.sql import types as T
 from sitelake.functions.exprs import utc_date, utc_hour_start
 from sitelake.operators.cdn import RULE_COLUMNS, cache_status, with_cache_rules
 from sitelake.schemas import SCHEMAS
-from sitelake.sources.snapshots import exists
+from sitelake.sources.snapshots import exists, is_file
 
 #: Requests whose ``ts`` is further behind the largest ``ts`` of earlier batches go to the late side output.
 LATE_AFTER = timedelta(hours=72)
-#: Largest number of distinct days in one micro-batch applied as a partition filter.
-DAY_LIST_LIMIT = 1000
 #: Folder value Spark writes for a NULL partition column.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def source_path(path: str) -> str:
+def source_path(spark: SparkSession, path: str) -> str:
     """A landing folder as is; a single delivered file through a one-file glob (the file source
     needs a folder or a pattern)."""
-    if os.path.isfile(path):
+    if is_file(spark, path):
         base = os.path.basename(path)
         return os.path.join(os.path.dirname(path), f"[{base[0]}]{base[1:]}")
     return path
@@ -54,7 +52,7 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigge
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_path(path))
+    return reader.parquet(source_path(spark, path))
 
 
 def clean_requests(requests: DataFrame) -> DataFrame:
@@ -77,15 +75,13 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def _read_days(spark: SparkSession, path: str, schema: T.StructType, keys: BatchKeys) -> DataFrame:
-    """Output partitioned by ``day``, restricted to the batch's days (all days if there are too many).
+    """Output partitioned by ``day``, restricted to the batch's days.
 
     Only those ``day=`` folders (and the NULL-day folder when the batch has
     rows without a timestamp) are listed, so a micro-batch's lookup of
     earlier output does not grow with the number of days the stream has
     written; ``basePath`` keeps ``day`` as a column.
     """
-    if keys.days is None:
-        return _read(spark, path, schema)
     names = [f"day={d.isoformat()}" for d in keys.days] + ([f"day={NULL_PARTITION}"] if keys.null_day else [])
     folders = [f for f in (os.path.join(path, n) for n in names) if exists(spark, f)]
     if not folders:
@@ -99,9 +95,9 @@ def _with_batch(schema: T.StructType) -> T.StructType:
 
 @dataclass(frozen=True)
 class BatchKeys:
-    """What a micro-batch touches: its UTC days (None if there are too many) and its request id range."""
+    """What a micro-batch touches: its UTC days and its request id range."""
 
-    days: list | None
+    days: list
     low: int | None
     high: int | None
     null_day: bool = False
@@ -109,11 +105,10 @@ class BatchKeys:
 
 def batch_keys(batch: DataFrame) -> BatchKeys:
     """The days and request id range of a raw batch, from one small aggregate."""
-    row = batch.agg(F.slice(F.array_sort(F.collect_set(utc_date("ts"))), 1, DAY_LIST_LIMIT + 1).alias("days"),
+    row = batch.agg(F.array_sort(F.collect_set(utc_date("ts"))).alias("days"),
                     F.min("request_id").alias("low"), F.max("request_id").alias("high"),
                     (F.count_if(F.col("ts").isNull()) > 0).alias("null_day")).first()
-    days = list(row["days"] or [])
-    return BatchKeys(days if len(days) <= DAY_LIST_LIMIT else None, row["low"], row["high"], bool(row["null_day"]))
+    return BatchKeys(row["days"], row["low"], row["high"], bool(row["null_day"]))
 
 
 def new_in_batch(batch: DataFrame, written: DataFrame, batch_id: int, keys: BatchKeys) -> DataFrame:
@@ -123,10 +118,8 @@ def new_in_batch(batch: DataFrame, written: DataFrame, batch_id: int, keys: Batc
     filters reach the Parquet scan (partition pruning and row-group
     statistics).
     """
-    earlier = written.filter(F.col("batch_id") < batch_id)
-    if keys.days is not None:
-        in_days = F.col("day").isin(keys.days)
-        earlier = earlier.filter(in_days | F.col("day").isNull() if keys.null_day else in_days)
+    in_days = F.col("day").isin(keys.days)
+    earlier = written.filter((F.col("batch_id") < batch_id) & (in_days | F.col("day").isNull() if keys.null_day else in_days))
     if keys.low is not None:
         earlier = earlier.filter(F.col("request_id").between(keys.low, keys.high))
     # An anti join ignores repeats on its right side, so earlier ids are not made distinct first; day is

@@ -109,12 +109,19 @@ def test_culprits(spark):
     assert (sig.signature, sig.occurrences, sig.trials, sig.first_trial) == ("PHP Fatal error: boom N", 5, 2, 0)
 
 
-def test_a_failed_batch_marks_only_its_sites_failed(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.001")
-    tables = {n: read_table(spark, root, n) for n in plans.CLEANUP_TABLES}
-    out = tempfile.mkdtemp(prefix="fleet-batches-")
-    entries = fleet.fleet_entries(registry(spark, [DOC]), dry_run=False)
-    first = plans._write_fleet_batches(entries, tables, datetime(2024, 1, 31), out, batch_sites=1)
-    assert first == {}
-    again = plans._write_fleet_batches(entries, tables, datetime(2024, 1, 31), out, batch_sites=1)
-    assert set(again) == {"alpha"} and again["alpha"].startswith("cleanup failed")
+def test_only_the_site_that_fails_is_marked_failed(spark, data_dir, monkeypatch, tmp_path):
+    tables = {n: read_table(spark, os.path.join(data_dir, "sf0.001"), n) for n in plans.CLEANUP_TABLES}
+    names = [r.site for r in tables["site_posts"].select("site").distinct().orderBy("site").collect()]
+    bad, write = names[3], plans.write_snapshot
+
+    def write_unless_bad(kept, *args):
+        if kept["site_posts"].where(F.col("site") == bad).count():
+            raise OSError("made up for the test")
+        return write(kept, *args)
+
+    monkeypatch.setattr(plans, "write_snapshot", write_unless_bad)
+    sites = spark.createDataFrame([(n,) for n in names], "site string")
+    failed = plans._write_cleaned_sites(sites, tables, datetime(2024, 1, 31), str(tmp_path))
+    assert failed == {bad: "cleanup failed: OSError"}
+    found = {p.name.removeprefix("site=") for p in tmp_path.glob("*/cleaned/*/site_posts/site=*")}
+    assert found == set(names) - {bad}

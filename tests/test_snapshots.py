@@ -58,6 +58,31 @@ def test_compaction_keeps_rows_and_writes_few_files(spark, data_dir):
             assert len(files) == 1
 
 
+def test_compaction_of_many_files_leaves_at_most_one_small_file_per_site(spark, data_dir, tmp_path):
+    posts = read_table(spark, os.path.join(data_dir, "sf0.01"), "site_posts")
+    sites = [r.site for r in posts.select("site").distinct().orderBy("site").limit(8).collect()]
+    hot = posts.withColumn("site", F.when(F.col("site").isin(sites[1:]), F.col("site")).otherwise(sites[0]))
+    hot.repartition(12).write.parquet(str(tmp_path / "in"))
+    table, target = spark.read.schema(posts.schema).parquet(str(tmp_path / "in")), 64 * 1024
+    snapshots.compact_tables(spark, {"site_posts": table}, str(tmp_path / "out"), target_bytes=target)
+    folders = list((tmp_path / "out").glob("site_posts/*/site=*"))
+    sizes = {f.name: [p.stat().st_size for p in f.glob("*.parquet")] for f in folders}
+    assert len(sizes) == 8 and len(sizes[f"site={sites[0]}"]) > 1
+    assert all(sum(size < target / 4 for size in of_site) <= 1 for of_site in sizes.values())
+
+
+def test_landing_refuses_undeclared_columns_and_reuses_the_folder_after_a_stopped_run(spark, data_dir, tmp_path):
+    source = read_table(spark, os.path.join(data_dir, "odd"), "site_postmeta")
+    source.write.parquet(str(tmp_path / "good" / "site_postmeta.parquet"))
+    (tmp_path / "lake" / "site_postmeta" / "landed").mkdir(parents=True)
+    for _ in range(2):
+        snapshots.ingest_site_tables(spark, str(tmp_path / "good"), str(tmp_path / "lake"), ("site_postmeta",), "landed")
+    assert {p.name for p in (tmp_path / "lake" / "site_postmeta").iterdir()} == {"landed", "landed.1"}
+    source.withColumn("added", F.lit(1)).write.parquet(str(tmp_path / "bad" / "site_postmeta.parquet"))
+    with pytest.raises(ValueError, match="added"):
+        snapshots.ingest_site_tables(spark, str(tmp_path / "bad"), str(tmp_path / "lake"), ("site_postmeta",), "other")
+
+
 def test_merge_replaces_exported_sites_and_is_idempotent(spark, data_dir):
     opts = read_table(spark, os.path.join(data_dir, "sf0.001"), "site_options")
     export = opts.filter((F.col("site") == "harbor-gazette") & ~F.col("option_name").startswith("_transient"))
