@@ -64,7 +64,9 @@ def test_compaction_of_many_files_leaves_at_most_one_small_file_per_site(spark,
     hot = posts.withColumn("site", F.when(F.col("site").isin(sites[1:]), F.col("site")).otherwise(sites[0]))
     hot.repartition(12).write.parquet(str(tmp_path / "in"))
     table, target = spark.read.schema(posts.schema).parquet(str(tmp_path / "in")), 64 * 1024
-    snapshots.compact_tables(spark, {"site_posts": table}, str(tmp_path / "out"), target_bytes=target)
+    # By default adaptive execution joins partitions under 1 MB, more than this table has.
+    with snapshots.session_conf(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        snapshots.compact_tables(spark, {"site_posts": table}, str(tmp_path / "out"), target_bytes=target)
     folders = list((tmp_path / "out").glob("site_posts/*/site=*"))
     sizes = {f.name: [p.stat().st_size for p in f.glob("*.parquet")] for f in folders}
     assert len(sizes) == 8 and len(sizes[f"site={sites[0]}"]) > 1
