@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from functools import lru_cache
 
@@ -12,9 +13,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: How byte-level BPE tokenizers split a text before they merge bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Characters of the words whose ids a worker remembers.
-HELD_CHARS = 8_000_000
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: White space before a word, but for its last character: one part of the split, however long.
+LONG_SPACE = re.compile(f"((?<![{SPACE}])[{SPACE}]{{1000,}})(?=[{SPACE}][^{SPACE}])")
+#: Shorter texts can't have so much white space in a row that the split runs out of stack.
+LONG_TEXT = 100_000
 
 
 def byte_ranks(tokenizer: str) -> dict[bytes, int]:
@@ -31,40 +35,23 @@ def byte_ranks(tokenizer: str) -> dict[bytes, int]:
     return {bytes(map(of.__getitem__, t)): k for t, k in spec["model"]["vocab"].items() if t not in special}
 
 
-class WordEncoder(dict):
-    """Encodes texts word by word and remembers the words' ids, as most come again.
-
-    A single space or line end between two words always starts a token, so
-    the ids are those of the whole text. Texts with other white space are
-    encoded at once. Strings of special tokens are ordinary text.
-    """
+class Encoder:
+    """Encodes whole texts. Strings of special tokens are ordinary text."""
 
     def __init__(self, tokenizer: str) -> None:
-        super().__init__()
-        self.whole = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=byte_ranks(tokenizer),
-                                       special_tokens={}).encode_ordinary
-        self.held = 0
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self[word] = array("I", self.whole(word if word[0] == "\n" else " " + word)).tobytes()
-        self.held += len(word)
-        return ids
+        self.ids = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=byte_ranks(tokenizer),
+                                     special_tokens={}).encode_ordinary
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian 32-bit integers."""
-        if " ".join(text.split()) != text.replace("\n", " "):
-            return array("I", self.whole(text)).tobytes()
-        if self.held > HELD_CHARS:
-            self.clear()
-            self.held = 0
-        first, *words = text.replace("\n", " \n").split(" ")
-        return array("I", self.whole(first)).tobytes() + b"".join(map(self.__getitem__, words))
+        parts = LONG_SPACE.split(text) if len(text) > LONG_TEXT else [text]
+        return b"".join(array("I", self.ids(part)).tobytes() for part in parts)
 
 
 @lru_cache(maxsize=1)
-def encoder(tokenizer: str) -> WordEncoder:
+def encoder(tokenizer: str) -> Encoder:
     """The worker's encoder, which outlives a task."""
-    return WordEncoder(tokenizer)
+    return Encoder(tokenizer)
 
 
 def token_pieces(text: Column, tokenizer: str, piece_tokens: int, end_id: int) -> Column:

@@ -92,15 +92,20 @@ def test_fingerprints_link_across_split_trees(spark):
     assert top == brute_components(prints, 2)
 
 
-def test_word_encoder_equals_the_whole_text_at_once():
+def test_texts_have_the_ids_of_the_tokenizers_library():
     content = jobs.tokenizer_file(jobs.TOKENIZER).decode()
     whole = Tokenizer.from_str(content)
     whole.encode_special_tokens = True
-    encode = tokens.WordEncoder(content).encode
+    encode = tokens.Encoder(content).encode
     for text in ["", " ", "\n", "a\n'll b's  c\t d", "<|endoftext|> x", "中文 é  😀\x85", *filter(None, TEXTS)]:
         assert np.frombuffer(encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_white_space_of_any_length_is_split_as_if_it_were_short():
+    encode = tokens.Encoder(jobs.tokenizer_file(jobs.TOKENIZER).decode()).encode
+    assert encode("a" + " " * 2_000_000 + "b") == encode("a") + encode(" " * 1_999_999) + encode(" b")
+
+
 def test_packed_pieces_fill_sequences_without_gaps(docs, empty):
     content = jobs.tokenizer_file(jobs.TOKENIZER).decode()
     rows = packing.packed_pieces(docs, content, 64, 2).collect()
