@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_toke
 
 SPACE_MARK = "▁"
 #: Characters of the words whose ids a worker remembers.
-HELD_CHARS = 3_000_000
+HELD_CHARS = 6_000_000
+#: New words that are encoded together.
+GROUP = 500
 
 
 def merges(scores: dict[str, float]) -> list[tuple[str, str]]:
@@ -71,28 +74,45 @@ class PieceEncoder:
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
         normal, trainer = proto.normalizer_spec, proto.trainer_spec
         self.tokenizer, self.original = build(model), SentencePieceProcessor(model_proto=model)
+        self.starts = np.array([p.piece.startswith(SPACE_MARK) for p in proto.pieces])
         self.by_word = (normal.add_dummy_prefix and not normal.precompiled_charsmap and trainer.split_by_whitespace
-                        and not trainer.treat_whitespace_as_suffix)
-        self.known: dict[str, tuple[list[int], bool]] = {}
+                        and not trainer.treat_whitespace_as_suffix and any(p.piece == SPACE_MARK for p in proto.pieces))
+        self.known: dict[str, bytes] = {}
+        self.differing: set[str] = set()
         self.held = 0
 
-    def units(self, text: str) -> list[str]:
-        if not self.by_word or "  " in text or text[:1] == " " or text[-1:] == " " or SPACE_MARK in text:
-            return [text]
-        return text.split(" ")
-
-    def encode(self, texts: list[str]) -> list[tuple[list[int], bool]]:
+    def _both(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        """The texts' ids by the rebuilt tokenizer, in several threads, and by the original library."""
+        made = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [m.ids for m in made], self.original.encode(texts, num_threads=1)
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words, encoded as texts of many words and cut where a word starts."""
+        groups = [words[at:at + GROUP] for at in range(0, len(words), GROUP)]
+        for group, got, want in zip(groups, *self._both([" ".join(g) for g in groups])):
+            ids = np.array(got, dtype=np.int32)
+            self.known.update(zip(group, (part.tobytes() for part in np.split(ids, np.flatnonzero(self.starts[ids])[1:]))))
+            if got != want:
+                self.differing.update(w for w, one, other in zip(group, *self._both(group)) if one != other)
+        self.held += sum(map(len, words))
+
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, bool]]:
         """Each text's ids, and whether the original library has the same."""
         if self.held > HELD_CHARS:
-            self.known, self.held = {}, 0
-        split = [self.units(t) for t in texts]
-        new = list({w for words in split for w in words if w not in self.known})
-        for word, got, want in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False),
-                                   self.original.encode(new, num_threads=1)):
-            self.known[word] = got.ids, got.ids == want
-            self.held += len(word)
-        found = [[self.known[w] for w in words] for words in split]
-        return [([k for ids, _ in parts for k in ids], all(same for _, same in parts)) for parts in found]
+            self.known, self.differing, self.held = {}, set(), 0
+        whole = [not self.by_word or "  " in t or t[:1] in ("", " ") or t[-1] == " " or SPACE_MARK in t for t in texts]
+        split = [[] if w else t.split(" ") for t, w in zip(texts, whole)]
+        self._learn(list({w for words in split for w in words if w not in self.known}))
+        others = zip(*self._both([t for t, w in zip(texts, whole) if w]))
+        found = []
+        for words, at_once in zip(split, whole):
+            if at_once:
+                got, want = next(others)
+                found.append((np.array(got, dtype=np.int32), got == want))
+            else:
+                ids = np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype=np.int32)
+                found.append((ids, self.differing.isdisjoint(words) if self.differing else True))
+        return found
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
@@ -123,6 +143,6 @@ def decode(ids: Column, model: bytes) -> Column:
     """The text of an array of ids; NULL and empty arrays give an empty text."""
     @F.pandas_udf("string")
     def decoded(rows: pd.Series) -> pd.Series:
-        return pd.Series(encoder(model).decode([[] if r is None else list(r) for r in rows]), dtype=object)
+        return pd.Series(encoder(model).decode([[] if r is None else r.tolist() for r in rows]), dtype=object)
 
     return decoded(ids)
