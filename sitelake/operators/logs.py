@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Text marking a PHP fatal error line (case-sensitive).
@@ -54,10 +54,10 @@ def fatal_error_summary(trials: DataFrame) -> DataFrame:
         F.min("trial").alias("first_trial"))
 
 
-def _baseline_clean() -> Column:
-    """Per site: trial 0 exists, was reachable and has no ``fatal_lines``."""
-    clean = (F.col("trial") == 0) & F.coalesce(F.col("reachable"), F.lit(False)) & (F.col("fatal_lines") == 0)
-    return F.max(clean.cast("int")).over(Window.partitionBy("site")) == 1
+def _clean_sites(trials: DataFrame) -> DataFrame:
+    """The sites whose trial 0 was reachable and logged no fatal line, as ``clean_site``."""
+    clean = (F.col("trial") == 0) & F.col("reachable") & (fatal_count(F.col("log_lines")) == 0)
+    return trials.filter(clean).select(F.col("site").alias("clean_site")).distinct()
 
 
 def isolate_culprits(trials: DataFrame, skip: Sequence[str] = DEFAULT_SKIP) -> DataFrame:
@@ -69,9 +69,8 @@ def isolate_culprits(trials: DataFrame, skip: Sequence[str] = DEFAULT_SKIP) -> D
     """
     counted = trials.select("site", "trial", "plugin", "deactivated", "reachable",
                             fatal_count(F.col("log_lines")).alias("fatal_lines"))
-    labelled = counted.withColumn("_clean", _baseline_clean())
-    rows = labelled.filter(~F.col("_clean") & (F.col("trial") != 0)
-                           & ~F.coalesce(F.col("plugin").isin(list(skip)), F.lit(False)))
+    tried = counted.filter((F.col("trial") != 0) & ~F.coalesce(F.col("plugin").isin(list(skip)), F.lit(False)))
+    rows = tried.join(_clean_sites(trials), F.col("site").eqNullSafe(F.col("clean_site")), "left_anti")
     verdict = (F.when(F.col("deactivated") == F.lit(False), "deactivate_failed")
                .when(F.col("reachable") == F.lit(False), "unreachable")
                .when(F.col("fatal_lines") > 0, "still_failing")
