@@ -1,16 +1,16 @@
 """Near-duplicate vectors by spherical-cap filters.
 
-A filter is a direction; a vector passes it if their product reaches a limit.
-Near vectors pass many filters together, others hardly any. The directions
-form a product code: each joins one of many random half-directions to one of
-as many others, so that a vector finds the filters it passes from two short
-lists of products.
+A filter is a direction; a vector passes those it has the highest products
+with, and equally many whatever its place. Near vectors pass many filters
+together, others hardly any. The directions form a product code: each joins
+one of many random half-directions to one of as many others, so that a vector
+finds the filters it passes from two short lists of products.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from statistics import NormalDist
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,32 +20,71 @@ from pyspark.sql import functions as F
 from sitelake.llm.components import connected_components
 from sitelake.session import ensure_checkpoint_dir
 
-#: Filters that a vector passes, and vectors that pass a filter, on average.
+#: Filters that a vector passes, and vectors that pass a filter on average.
 PASSED, MEMBERS = 48, 64
+#: Made-up pairs at the lowest cosine that try out a number of filters, and how many of them may share none.
+PAIRS, MISSED = 2000, 2
 #: Vectors of a filter that one task compares with as many others.
 BLOCK = 1024
 
 
+@lru_cache(maxsize=4)
 def half_directions(dims: int, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """``count`` random directions for each half of the dimensions, each of half the squared length of one."""
-    made = np.random.default_rng(dims).standard_normal((2, count, dims))
-    halves = made[0, :, :dims // 2], made[1, :, dims // 2:]
-    return tuple(h / np.maximum(np.linalg.norm(h, axis=1, keepdims=True), 1e-12) / np.sqrt(2) for h in halves)
+    """``count`` random directions, as columns, in each of two random subspaces that share the dimensions.
+
+    A subspace of one dimension has only two directions.
+    """
+    rng = np.random.default_rng(dims)
+    turned = np.linalg.qr(rng.standard_normal((dims, dims)))[0]
+    found = []
+    for part in (turned[:, :dims // 2], turned[:, dims // 2:]):
+        size = part.shape[1]
+        made = rng.standard_normal((size, count)) if size > 1 else np.array([[1.0, -1.0]] * size).reshape(size, 2)
+        found.append(part @ (made / np.linalg.norm(made, axis=0) if size else made))
+    return tuple(found)
+
+
+def _highest(products: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns of the ``most`` highest values of each row, highest first, and the values."""
+    at = np.argpartition(-products, min(most, products.shape[1]) - 1, axis=1)[:, :most]
+    at = np.take_along_axis(at, np.argsort(-np.take_along_axis(products, at, 1), axis=1), 1)
+    return at, np.take_along_axis(products, at, 1)
 
 
-def passed_filters(vectors: np.ndarray, count: int, passed: float) -> list[np.ndarray]:
-    """The sorted numbers of all filters that each unit vector passes, of ``count * count``."""
-    dims = vectors.shape[1]
-    limit = NormalDist().inv_cdf(1 - min(0.5, passed / count ** 2)) / np.sqrt(dims)
-    first, second = half_directions(dims, count)
+def passed_filters(vectors: np.ndarray, count: int, passed: int) -> list[np.ndarray]:
+    """The sorted numbers of the ``passed`` filters nearest to each vector, of ``count * count``."""
+    first, second = half_directions(vectors.shape[1], count)
+    # The sum of the i-th and the j-th highest product has i * j - 1 sums above it at least.
+    i, j = np.array([(i, j) for i in range(min(passed, first.shape[1])) for j in range(min(passed // (i + 1), second.shape[1]))]).T
     found = []
-    for a, b in zip(vectors[:, :dims // 2] @ first.T, vectors[:, dims // 2:] @ second.T):
-        reach = np.flatnonzero(a >= limit - b.max())
-        i, j = np.nonzero(a[reach, None] + b >= limit)
-        found.append((reach[i] * count + j).astype(np.int64))
+    for at in range(0, len(vectors), 256):
+        (one, a), (two, b) = (_highest(vectors[at:at + 256] @ half, passed) for half in (first, second))
+        best, _ = _highest(a[:, i] + b[:, j], passed)
+        numbers = np.take_along_axis(one[:, i] * second.shape[1] + two[:, j], best, 1)
+        found += list(np.sort(numbers, axis=1).astype(np.int64))
     return found
 
 
+@lru_cache(maxsize=64)
+def half_count(dims: int, wanted: int, passed: int, cosine: float) -> int:
+    """The largest number of half-directions, up to about ``wanted``, with which pairs at ``cosine`` share a filter.
+
+    The more filters there are, the closer to a vector are those it passes.
+    With few dimensions they would soon be closer than its near vectors.
+    """
+    one, other = np.random.default_rng(dims + 1).standard_normal((2, PAIRS, dims))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.maximum(np.linalg.norm(other, axis=1, keepdims=True), 1e-12)
+    other = cosine * one + np.sqrt(max(0.0, 1 - cosine ** 2)) * other
+    while True:
+        sides = (np.stack(passed_filters(side, wanted, passed)) for side in (one, other))
+        shared = sum(np.isin(a, b, assume_unique=True).any() for a, b in zip(*sides))
+        if wanted == 1 or PAIRS - shared <= MISSED:
+            return wanted
+        wanted = wanted * 4 // 5
+
+
 def _links(ids: np.ndarray, vectors: np.ndarray, copies: np.ndarray, filters: list, sides: tuple, own: int,
            cosine: float) -> pd.DataFrame:
     """Per vector of one task: the copies it links to, and the lowest id that its links here lead to.
@@ -83,7 +122,7 @@ def near_vectors(table: DataFrame, cosine: float = 0.95, passed: int = PASSED, m
     links reach, the vector's own included. Equal vectors are searched once
     and count as often as they occur. Vectors that are NULL, empty, zero, or
     hold a NULL, NaN or infinity have no links. The number of filters grows
-    with that of the vectors. Vectors of a filter with more than ``block``
+    with that of the vectors, as far as near vectors still share some. Vectors of a filter with more than ``block``
     are compared block by block in tasks of their own.
     """
     spark = table.sparkSession
@@ -103,7 +142,8 @@ def near_vectors(table: DataFrame, cosine: float = 0.95, passed: int = PASSED, m
                 unit = np.stack(part.vector.to_list())
                 unit = unit / np.abs(unit).max(axis=1, keepdims=True)
                 unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-                yield part[["id", "copies"]].assign(vector=list(unit), filters=passed_filters(unit, count, passed))
+                halves = half_count(unit.shape[1], count, passed, cosine)
+                yield part[["id", "copies"]].assign(vector=list(unit), filters=passed_filters(unit, halves, passed))
 
     found = classes.mapInPandas(filtered, "id long, copies long, vector array<double>, filters array<long>").checkpoint()
     size = F.size("vector").alias("size")

@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from sitelake.llm import caps, extraction, jobs, urls
@@ -77,3 +78,30 @@ def test_vector_links_match_brute_force(spark):
         for r in found:
             assert (r.n_links, r.component_id) == (want[r.vec_id] if r.vec_id < 1000 else (0, r.vec_id))
     assert caps.near_vectors(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("dims", [64, 384])
+@pytest.mark.parametrize("table_size", [50_000, 1_000_000, 100_000_000])
+def test_near_vectors_share_filters_in_tables_of_any_size(dims, table_size):
+    one, other = pairs_at(0.95, 1000, dims)
+    count = int(np.ceil(np.sqrt(table_size * caps.PASSED / caps.MEMBERS)))
+    found = [caps.passed_filters(side, count, caps.PASSED) for side in (one, other)]
+    assert np.mean([len(np.intersect1d(a, b)) > 0 for a, b in zip(*found)]) > 0.995
+
+
+@pytest.mark.parametrize("dims", [1, 2, 3, 4, 8])
+def test_near_vectors_of_few_dimensions_share_filters(dims):
+    one, other = pairs_at(0.95, 1000, dims)
+    count = caps.half_count(dims, 866, caps.PASSED, 0.95)
+    found = [caps.passed_filters(side, count, caps.PASSED) for side in (one, other)]
+    assert np.mean([len(np.intersect1d(a, b)) > 0 for a, b in zip(*found)]) > 0.99
+
+
+def pairs_at(cosine, pairs, dims):
+    """Random unit vectors, and for each another one at ``cosine``; with one dimension, the same one."""
+    one, other = np.random.default_rng(9).standard_normal((2, pairs, dims))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    if dims == 1:
+        return one, one
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    return one, cosine * one + np.sqrt(1 - cosine ** 2) * other / np.linalg.norm(other, axis=1, keepdims=True)
