@@ -1,9 +1,8 @@
 """A Katz backoff model of word pairs: trained on a corpus, stored as tables, and applied to whole texts.
 
-Pairs that training saw less than twice count as unseen. A seen pair has its
-Good-Turing discounted share of the first word's count. The mass that is left
-goes to all other words in proportion to their own chances, which makes the
-chances after each word add up to one.
+A pair that training saw has its Good-Turing discounted share of the first
+word's count. The mass that is left goes to all other words in proportion to
+their own chances, which makes the chances after each word add up to one.
 
 The log-chance of a text is a sum over its words and pairs. The model has one
 value for each, so that texts are scored by joining them with it.
@@ -76,14 +75,14 @@ def _count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"word": first[at], "next": second[at], "times": times})
 
 
-def discounts(counts: dict[int, int], least: int = 1) -> dict[int, float]:
-    """Good-Turing discounts for the counts from ``least`` to :data:`LARGEST`, by how many n-grams have each count.
+def discounts(counts: dict[int, int]) -> dict[int, float]:
+    """Good-Turing discounts for the counts up to :data:`LARGEST`, by how many n-grams have each count.
 
     Where these give none between 0 and 1, a count loses a half.
     """
     found = {}
     rest = (LARGEST + 1) * counts.get(LARGEST + 1, 0) / max(counts.get(1, 0), 1)
-    for r in range(least, LARGEST + 1):
+    for r in range(1, LARGEST + 1):
         usual = (r + 1) * counts.get(r + 1, 0) / max(r * counts.get(r, 0), 1)
         value = (usual - rest) / (1 - rest) if rest != 1 else 0.0
         found[r] = value if 0 < value < 1 else (r - 0.5) / r
@@ -120,18 +119,17 @@ def train(docs: DataFrame) -> Model:
     texts = docs.select(F.lit(0).alias("row"), F.col("text").cast("binary").alias("text"))
     sizes = [F.count_if(F.col("count") == r).alias(str(r)) for r in range(1, LARGEST + 2)]
 
-    def counted(name: str, count: Callable, schema: str, keys: list[str], least: int) -> tuple[DataFrame, dict]:
+    def counted(name: str, count: Callable, schema: str, keys: list[str]) -> tuple[DataFrame, dict]:
         seen = Observation()
         path = os.path.join(folder, name)
         (texts.mapInPandas(count, schema).groupBy(*keys).agg(F.sum("times").alias("count"))
          .observe(seen, *sizes, F.count("*").alias("distinct"), F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"))
-         .where(F.col("count") >= least).write.parquet(path))
+         .write.parquet(path))
         return spark.read.parquet(path), seen.get
 
-    words, of_words = counted("word-counts", _count_words, "word long, times long", ["word"], 1)
-    pairs, of_pairs = counted("pair-counts", _count_pairs, "word long, next long, times long", ["word", "next"], 2)
-    by_word, by_pair = (discounts({r: of[str(r)] for r in range(1, LARGEST + 2)}, least)
-                        for of, least in ((of_words, 1), (of_pairs, 2)))
+    words, of_words = counted("word-counts", _count_words, "word long, times long", ["word"])
+    pairs, of_pairs = counted("pair-counts", _count_pairs, "word long, next long, times long", ["word", "next"])
+    by_word, by_pair = (discounts({r: of[str(r)] for r in range(1, LARGEST + 2)}) for of in (of_words, of_pairs))
     total = of_words["tokens"] + 1
     chances = words.select("word", "count", (_discounted(F.col("count"), by_word) / total).alias("chance"))
     unknown = 1 - (chances.agg(F.sum("chance")).first()[0] or 0.0)

@@ -222,6 +222,17 @@ def test_language_model_scores(spark, docs, empty):
     assert katz.score(docs, katz.train(empty)).count() == len(TEXTS)
 
 
+def test_language_model_knows_pairs_seen_once(spark):
+    texts = ["red fox runs home", "red fox sleeps", "old dog runs", "old owl sleeps home"]
+    model = katz.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    counts = Counter(p for t in texts for p in zip(t.split(), [*t.split()[1:], ""]))
+    key = lambda pair: int(katz.pair_keys(*(katz.token_keys(w.encode())[:1] for w in pair))[0])
+    assert {r.pair: r["count"] for r in model.pairs.collect()} == {key(p): n for p, n in counts.items()}
+    asked = spark.createDataFrame([(0, "dog runs"), (1, "dog sleeps")], "doc_id long, text string")
+    seen, unseen = (r.score for r in sorted(katz.score(asked, model).collect()))
+    assert seen > unseen
+
+
 def test_pieces_equal_the_original_and_decode_to_the_text(docs):
     model = jobs.tokenizer_file(jobs.PIECE_MODEL)
     found = docs.select("text", pieces.encode(F.col("text"), model).alias("found"))
