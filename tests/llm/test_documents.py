@@ -95,15 +95,15 @@ def test_fingerprints_link_across_split_trees(spark):
 def test_texts_have_the_ids_of_the_tokenizers_library():
     content = jobs.tokenizer_file(jobs.TOKENIZER).decode()
     whole = Tokenizer.from_str(content)
-    whole.encode_special_tokens = True
     encode = tokens.Encoder(content).encode
-    for text in ["", " ", "\n", "a\n'll b's  c\t d", "<|endoftext|> x", "中文 é  😀\x85", *filter(None, TEXTS)]:
+    for text in ["", " ", "\n", "a\n'll b's  c\t d", "<|endoftext|> x", "a  <|endoftext|>  b<|endoftext|><|endoftext|>", "<|endoftext", "中文 é  😀\x85", *filter(None, TEXTS)]:
         assert np.frombuffer(encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
 def test_white_space_of_any_length_is_split_as_if_it_were_short():
     encode = tokens.Encoder(jobs.tokenizer_file(jobs.TOKENIZER).decode()).encode
     assert encode("a" + " " * 2_000_000 + "b") == encode("a") + encode(" " * 1_999_999) + encode(" b")
+    assert encode("a" + " " * 200_000 + "<|endoftext|>") == encode("a") + encode(" " * 200_000) + encode("<|endoftext|>")
 
 
 def test_packed_pieces_fill_sequences_without_gaps(docs, empty):
