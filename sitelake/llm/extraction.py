@@ -26,6 +26,8 @@ INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd lab
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text no reader sees.
 UNSEEN = frozenset("head script style template noscript title textarea select svg".split())
+#: Elements that can stand in a head; any other ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements that end where another of the same kind starts.
 REPEATED = frozenset("li dt dd tr td th option p".split())
 GOOD = frozenset("article main content post entry story body text blog news".split())
@@ -41,12 +43,14 @@ class Page(HTMLParser):
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.parent, self.tags, self.names, self.kept = [-1], ["#page"], [()], [0]
+        self.parent, self.tags, self.names, self.kept, self.unseen = [-1], ["#page"], [()], [0], [False]
         self.open, self.runs, self.links, self.fresh = [0], [], 0, True
         self.feed(re.sub(r"<[^<>]*\Z", "", html))
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.tags[self.open[-1]] == "head" and tag not in IN_HEAD:
+            self.handle_endtag("head")
         if tag in INLINE:
             self.links += tag == "a"
         elif tag == "br" or tag == "wbr":
@@ -58,6 +62,7 @@ class Page(HTMLParser):
             names = " ".join(attrs.get(k) or "" for k in ("class", "id", "role")).lower()
             self.kept.append(int(attrs.get("data-kept") or self.kept[self.open[-1]]) if attrs.get("data-kept") in ("0", "1")
                              else self.kept[self.open[-1]])
+            self.unseen.append(self.unseen[self.open[-1]] or tag in UNSEEN)
             self.parent.append(self.open[-1])
             self.tags.append(tag)
             self.names.append((tag, *re.findall("[a-z]+", names)))
@@ -75,8 +80,10 @@ class Page(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if self.tags[self.open[-1]] == "head" and data.strip():
+            self.handle_endtag("head")
         node = self.open[-1]
-        if any(self.tags[k] in UNSEEN for k in self.open[-3:]):
+        if self.unseen[node]:
             return
         if self.fresh:
             self.runs.append((node, [], [0]))

@@ -57,6 +57,21 @@ def test_main_text(spark):
     assert made.limit(0).select(extraction.main_text(F.col("html"))).count() == 0
 
 
+def seen(html):
+    return " ".join("".join("".join(parts) for _, parts, _ in extraction.Page(html).runs).split())
+
+
+def test_text_deep_inside_unseen_elements_stays_out():
+    for tag in ("template", "noscript", "svg"):
+        assert seen(f"<body><{tag}><div><div><div><div><p>hidden</p></div></div></div></div></{tag}><p>shown</p></body>") == "shown"
+
+
+def test_a_head_without_an_end_tag_ends_where_the_body_starts():
+    head = "<html><head><title>T</title><meta charset=utf-8><style>p{}</style>\n"
+    for body in ("<body>shown", "<body><p>shown", "<body><article>shown</article>", "<p>shown", "<b>shown</b>", "shown"):
+        assert seen(head + body) == "shown"
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(4)
     centre = rng.standard_normal(64)
