@@ -7,6 +7,7 @@ differs by at most ``radius`` from the query's own, so the others are skipped.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sitelake.llm.batches import small_batches
 from sitelake.llm.components import connected_components
-from sitelake.session import ensure_checkpoint_dir
+from sitelake.session import ensure_checkpoint_dir, new_run_dir
 
 #: Fingerprints that one tree holds at most, on average.
 TREE_SIZE = 4096
@@ -176,11 +177,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """``docs`` with the document of the smallest ``doc_id`` of each group of near-duplicates.
+    """``docs`` with one row of each group of near-duplicates: one of the smallest ``doc_id``.
 
-    ``doc_id`` identifies a document: rows that repeat one stay or go
-    together. Documents without an id stay.
+    Rows are told apart even if they repeat a ``doc_id`` or lack one; one
+    without an id stays only if its whole group has none. The numbered rows
+    are written to a new folder of the shared work root, so that each keeps
+    its number.
     """
-    copies = (near_duplicates(docs, shingle, radius).where("doc_id != component_id")
-              .select(F.col("doc_id").alias("_copy")).distinct())
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    spark = docs.sparkSession
+    path = os.path.join(new_run_dir(spark, "near-duplicates"), "rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle, radius).select(
+        F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    stay = (groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first"))
+            .select("first._row"))
+    return rows.join(groups.select("_row").join(stay, "_row", "left_anti"), "_row", "left_anti").select(*docs.columns)

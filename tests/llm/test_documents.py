@@ -78,6 +78,15 @@ def test_near_duplicates_match_brute_force(docs, empty):
     assert kept == {r.component_id for r in rows}
 
 
+def test_one_row_of_each_near_duplicate_group_stays_whatever_the_ids(spark):
+    one, two, three = (" ".join(f"{name}{k}" for k in range(60)) for name in ("ash", "birch", "cedar"))
+    rows = [(1, one), (1, one), (None, two), (None, two), (5, one), (5, three), (None, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(kept.collect(), key=lambda r: r.text) == [(1, one), (None, two), (5, three)]
+
+
 def test_fingerprints_link_across_split_trees(spark):
     rng = np.random.default_rng(1)
     middle = int(rng.integers(1 << 62))
