@@ -95,14 +95,15 @@ def judge_urls(pages: DataFrame, block: Sequence[str], allow: Sequence[str]) ->
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` and the models' ``score``.
 
     The rule that fits decides, and the models where none does. They learn
-    from the URLs that rules decide. NULL and malformed URLs have an empty
-    host and path and are judged as such. Repeated rows stay; columns of the
+    from the URLs that rules decide, and see whole URLs with query and
+    fragment. NULL and malformed URLs have an empty host and path for the
+    rules; to the models, NULL is an empty URL. Repeated rows stay; columns of the
     names above are replaced.
     """
     host, path = split_url(F.col("url"))
     parts = pages.drop("score").withColumns({"host": host, "path": path})
     parts = parts.withColumn("rule", matching_rule(F.col("host"), F.col("path"), [*block, *allow]))
-    text = F.concat("host", "path")
+    text = F.coalesce("url", F.lit(""))
     verdicts = (model_verdicts(parts.select(text.alias("text"), F.col("rule").isin([*allow]).alias("accepted")))
                 .select(F.col("text").alias("_text"), "score", "allowed"))
     allowed = F.coalesce(F.col("rule").isin([*allow]), F.col("allowed"))

@@ -39,6 +39,16 @@ def test_models_tell_held_out_urls_apart(spark):
     assert np.mean([r.allowed == r.truth for r in found]) > 0.97
 
 
+def test_models_see_the_query_of_a_url(spark):
+    rng = np.random.default_rng(6)
+    word = lambda letters: "".join(rng.choice(list(letters), 16))
+    good, bad = "abcde", "fghij"
+    made = [(f"http://example.net/en/?{word(good)}", None) for _ in range(200)] + [(f"http://example.net/de/?{word(bad)}", None) for _ in range(200)]
+    made += [(f"http://x.test/p?{word(letters)}", verdict) for letters, verdict in ((good, "allow"), (bad, "block")) for _ in range(50)]
+    found = urls.judge_urls(spark.createDataFrame(made, "url string, want string"), jobs.BLOCKED, jobs.ALLOWED)
+    assert np.mean([r.verdict == r.want for r in found.where("want IS NOT NULL").collect()]) > 0.97
+
+
 PAGE = """<html><head><title>Title</title><style>p{}</style><script>var t="</p>";</script></head><body>
 <nav><ul><li><a href="/">Home</a><li><a href="/b">About us</a></ul></nav><div class="ad">Buy now.</div>
 <article><h1>A  heading</h1><p><b>First &amp; foremost,<br>a paragraph&nbsp;of text.<p>Yes.</p>
