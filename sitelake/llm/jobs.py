@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelake.llm import caps, extraction, katz, packing, pieces, quality, sharding, simhash, toxicity, urls
+from sitelake.llm import (
+    caps, centroids, extraction, katz, packing, pieces, quality, repeats, search, sharding, simhash, toxicity, urls,
+)
 from sitelake.llm.batches import small_batches
 
 #: The tokenizer whose ids training sequences hold, in the folder that TOKENIZER_DIR names.
@@ -115,3 +117,18 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     model = katz.train(docs.where(~held_out))
     return katz.score(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                                           F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Each vector's cluster of 40 and its squared distance to the cluster's centroid."""
+    return centroids.cluster(read(spark, root, "embeddings"), dims=64)
+
+
+def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document goes with the strings of 400 bytes that occur more than once, and what is left."""
+    return repeats.remove_repeats(read(spark, root, "documents"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.rank(read(spark, root, "documents"), read(spark, root, "benchmark"))
