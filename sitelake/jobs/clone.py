@@ -42,6 +42,13 @@ def pull_environment(spark: SparkSession, root: str, as_of: datetime | str | Non
                                   as_datetime(as_of), out, password_hash)
 
 
+def pull_staging(spark: SparkSession, root: str, as_of: datetime | str | None = None, out: str | None = None,
+                 password_hash: str | None = None) -> DataFrame:
+    """Clone each site's staging copy, whose tables ``root`` holds, to its local environment and report what changed."""
+    return plans.pull_environment(spark, _tables(spark, root), read_table(spark, root, "site_components"), as_datetime(as_of),
+                                  out or new_run_dir(spark, "pull_staging"), password_hash, source="staging")
+
+
 def push_to_staging(spark: SparkSession, root: str, as_of: datetime | str | None = None, out: str | None = None,
                     dry_run: bool = False) -> DataFrame:
     """Push each site to staging (or only preview it with ``dry_run``)."""

@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelake.jobs import as_datetime
+from sitelake.operators import diff
 from sitelake.operators import fleet as fleet_ops
 from sitelake.plans import cleanup as plans
+from sitelake.plans import revisions
 from sitelake.schemas import SITE_DB_TABLES
 from sitelake.session import new_run_dir
-from sitelake.sources import snapshots
+from sitelake.sources import snapshots, sql_export
 from sitelake.sources.tables import read_table
 
 
@@ -108,3 +110,24 @@ def cleanup_report(spark: SparkSession, root: str, as_of: datetime | str | None
     """Per site, before and after a full cleanup: database size, postmeta rows and active plugins."""
     return plans.cleanup_report(_tables(spark, root, plans.CLEANUP_TABLES), read_table(spark, root, "site_components"),
                                 as_datetime(as_of), skip_plugins)
+
+
+def trim_post_revisions(spark: SparkSession, root: str, keeps: Sequence[int] = (revisions.KEPT_REVISIONS, 1), dry_run: bool = False,
+                        out: str | None = None) -> DataFrame:
+    """Surplus revisions and their meta rows for each number of revisions to keep; applied runs write both tables without them."""
+    posts, postmeta = (read_table(spark, root, t) for t in ("site_posts", "site_postmeta"))
+    out = None if dry_run else (out or new_run_dir(spark, "revisions"))
+    return reduce(DataFrame.unionByName, [
+        revisions.trim_post_revisions(posts, postmeta, keep, out and os.path.join(out, f"keep={keep}")) for keep in keeps])
+
+
+def export_sql_dumps(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write each site's tables as a MySQL dump; rows, NULLs and bytes of text per table, as read back from it."""
+    return sql_export.export_sql_dumps(spark, _tables(spark, root, tuple(sql_export.DUMPED)), read_table(spark, root, "site_tables"),
+                                       out or new_run_dir(spark, "sql_dumps"))
+
+
+def snapshot_diff(spark: SparkSession, root: str, later_root: str, out: str | None = None) -> DataFrame:
+    """Rows added, removed, changed and left the same per table and site between the tables of two folders."""
+    names = tuple(sql_export.DUMPED)
+    return diff.snapshot_diff(_tables(spark, root, names), _tables(spark, later_root, names), out or new_run_dir(spark, "diff"))
