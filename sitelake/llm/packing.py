@@ -8,15 +8,18 @@ which has at most ``capacity`` entries however many items there are.
 
 from __future__ import annotations
 
+import os
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from sitelake.llm.numbering import fix_rows, number_rows
 from sitelake.llm.tokens import token_pieces
+from sitelake.session import new_run_dir
 
 #: Rounds of multiplicative weights, and how far one round moves a weight whose length it covers twice.
 ROUNDS, RATE = 120, 0.1
@@ -134,6 +137,16 @@ def plan(counts: dict[int, int], capacity: int, rounds: int = ROUNDS) -> pd.Data
     return table.assign(item=table.times.cumsum() - table.times)
 
 
+@F.pandas_udf(LongType())
+def _rank_in_task(lengths: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """How many earlier rows of the task have the same length."""
+    seen: Counter = Counter()
+    for batch in lengths:
+        ranks = batch.groupby(batch, dropna=False).cumcount() + batch.map(seen).fillna(0).astype("int64")
+        seen.update(batch.value_counts().to_dict())
+        yield ranks
+
+
 def pack(items: DataFrame, length: str, capacity: int, rounds: int = ROUNDS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to ``items``, so that each sequence holds at most ``capacity``.
 
@@ -141,9 +154,23 @@ def pack(items: DataFrame, length: str, capacity: int, rounds: int = ROUNDS) ->
     Lengths must lie between 1 and ``capacity``; longer items have to be cut
     before, and NULL lengths are refused as well. No items give no rows.
     Columns named ``sequence_id`` or ``offset`` are replaced.
+
+    The items are written once, to a new folder of the shared work root. Each
+    knows how many of its length its task had before; together with a small
+    table of how many other tasks had, that gives its place.
     """
-    fixed = fix_rows(items.drop("sequence_id", "offset"))
-    counts = {row[0]: row[1] for row in fixed.groupBy(length).count().collect()}
+    spark = items.sparkSession
+    folder = new_run_dir(spark, "packing")
+    kept = items.drop("sequence_id", "offset")
+    (kept.select(F.struct(*kept.columns).alias("item"), F.col(length).cast("long").alias("length"), F.spark_partition_id().alias("task"))
+     .withColumn("rank", _rank_in_task("length")).write.parquet(os.path.join(folder, "items")))
+    fixed = spark.read.parquet(os.path.join(folder, "items"))
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    (fixed.groupBy("length", "task").agg(F.count("*").alias("count"))
+     .select("length", "task", "count", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start"))
+     .write.parquet(os.path.join(folder, "counts")))
+    tasks = spark.read.parquet(os.path.join(folder, "counts"))
+    counts = {row[0]: row[1] for row in tasks.groupBy("length").agg(F.sum("count")).collect()}
     if any(n is None or not 0 < n <= capacity for n in counts):
         raise ValueError(f"lengths must lie between 1 and {capacity}")
     runs = plan(counts, capacity, rounds)
@@ -158,8 +185,8 @@ def pack(items: DataFrame, length: str, capacity: int, rounds: int = ROUNDS) ->
         run = np.searchsorted(starts, item, side="right") - 1
         return pd.DataFrame({"sequence_id": sequences[run] + item - starts[run], "offset": offsets[run]})
 
-    return (number_rows(fixed, length, "_rank").withColumn("_place", place(F.col(length), F.col("_rank")))
-            .select(*(c for c in fixed.columns if c != "_at"), "_place.*"))
+    return (fixed.join(tasks.select("length", "task", "start"), ["length", "task"])
+            .select("item", place("length", F.col("start") + F.col("rank")).alias("place")).select("item.*", "place.*"))
 
 
 def packed_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, *, ids: bool = True) -> DataFrame:
