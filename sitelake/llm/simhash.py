@@ -14,6 +14,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -180,17 +181,20 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) ->
     """``docs`` with one row of each group of near-duplicates: one of the smallest ``doc_id``.
 
     Rows are told apart even if they repeat a ``doc_id`` or lack one; one
-    without an id stays only if its whole group has none. The numbered rows
-    are written to a new folder of the shared work root, so that each keeps
-    its number.
+    without an id stays only if its whole group has none. Rows are known by
+    their file and place in it. If ``docs`` does not come from files, it is
+    written to a new folder of the shared work root first. Later passes see
+    only these places, and the texts meet a list of the rows that go.
     """
     spark = docs.sparkSession
-    path = os.path.join(new_run_dir(spark, "near-duplicates"), "rows")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
-    rows = spark.read.parquet(path)
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle, radius).select(
-        F.col("doc_id").alias("_row"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
-    stay = (groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first"))
-            .select("first._row"))
-    return rows.join(groups.select("_row").join(stay, "_row", "left_anti"), "_row", "left_anti").select(*docs.columns)
+    folder = new_run_dir(spark, "near-duplicates")
+    columns = [F.struct(*docs.columns).alias("doc"), F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at")]
+    try:
+        rows = docs.select(*columns)
+    except AnalysisException:
+        docs.write.parquet(os.path.join(folder, "rows"))
+        rows = spark.read.parquet(os.path.join(folder, "rows")).select(*columns)
+    place = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "file", "at")
+    (near_duplicates(rows.select(place.alias("doc_id"), "doc.text"), shingle, radius).where("doc_id != component_id")
+     .select("doc_id.file", "doc_id.at").write.parquet(os.path.join(folder, "removed")))
+    return rows.join(spark.read.parquet(os.path.join(folder, "removed")), ["file", "at"], "left_anti").select("doc.*")
