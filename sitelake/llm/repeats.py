@@ -1,10 +1,11 @@
-"""Removes long strings that a corpus holds more than once, by sorted suffixes and a difference cover.
-
-A difference cover is a set of residues so that any two places in the corpus
-have a covered place at one common distance ahead. Two equal long strings
-therefore share the string at a covered place, and ranking the few covered
-places tells which suffixes can have an equal at all. Only these are dealt to
-buckets and sorted there, each bucket by itself.
+"""Removes long strings that a corpus holds more than once.
+
+Every string of the wanted length has an anchor: the part of half its length
+with the lowest fingerprint. Equal strings have equal anchors at the same
+distance, so only strings whose anchors repeat need a comparison. The strings
+of a text that share one anchor form a span. Spans that occur twice are
+settled as a whole; others are compared string by string with the spans of the
+same anchor.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -24,29 +24,10 @@ from pyspark.sql import functions as F
 from sitelake.llm.batches import small_batches
 from sitelake.session import new_run_dir
 
-#: Starts of strings that are fingerprinted in one go, however long the text is.
+#: Strings of a text that are looked at in one go, however long the text is.
 BLOCK = 1 << 16
-#: Bits that tell tasks which covered strings repeat: so many for each of these, but no more than the second number.
-BITS_EACH, MOST_BITS = 256, 1 << 28
-
-
-@lru_cache(maxsize=8)
-def difference_cover(longest: int) -> tuple[int, np.ndarray]:
-    """A period of at most ``longest`` and the fewest residues whose differences give all others.
-
-    For a prime ``q`` the zeros of a suitable linear recurrence modulo ``q``
-    are ``q + 1`` such residues for the period ``q * q + q + 1``.
-    """
-    for q in (p for p in range(int(longest ** 0.5) + 1, 1, -1) if p * p + p < longest and all(p % d for d in range(2, p))):
-        period = q * q + q + 1
-        for factors in product(range(q), range(q), range(1, q)):
-            values = [0, 0, 1]
-            while len(values) < period:
-                values.append(sum(f * v for f, v in zip(factors, values[-3:])) % q)
-            cover = np.flatnonzero(np.array(values) == 0)
-            if len(cover) == q + 1 and len(np.unique((cover[:, None] - cover) % period)) == period:
-                return period, cover
-    return 1, np.array([0])
+#: The low bits of a k-gram's key that hold its place in the block, so that the first of equal ones counts.
+PLACE = (1 << 20) - 1
 
 
 @lru_cache(maxsize=4)
@@ -54,56 +35,46 @@ def _tables(seed: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A random number per byte value, and the powers of a random odd number with their inverses modulo 2^64."""
     rng = np.random.default_rng(seed)
     base = int(rng.integers(1 << 62)) * 2 + 1
-    powers = [np.multiply.accumulate(np.full(BLOCK + size, x, dtype=np.uint64)) for x in (base, pow(base, -1, 1 << 64))]
+    powers = [np.multiply.accumulate(np.full(size, x, dtype=np.uint64)) for x in (base, pow(base, -1, 1 << 64))]
     return rng.integers(1 << 64, size=256, dtype=np.uint64), *powers
 
 
-def fingerprints(text: np.ndarray, starts: np.ndarray, size: int, seed: int = 1) -> np.ndarray:
-    """A 64-bit fingerprint of the ``size`` bytes from each of the ascending ``starts`` on."""
-    values, powers, inverses = _tables(seed, size)
-    found = [np.zeros(0, dtype=np.uint64)]
-    edges = np.searchsorted(starts, np.arange(0, len(text) + BLOCK, BLOCK))
-    for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
-        if a < b:
-            part = values[text[k * BLOCK:(k + 1) * BLOCK + size]]
-            sums = np.concatenate([[np.uint64(0)], np.cumsum(part * powers[:len(part)], dtype=np.uint64)])
-            own = starts[a:b] - k * BLOCK
-            mixed = (sums[own + size] - sums[own]) * inverses[own]
-            found.append(mixed ^ (mixed >> np.uint64(29)))
-    return np.concatenate(found)
-
-
-def _covered(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """The covered places of a text, fingerprints of the strings there, and the cover's period."""
-    period, cover = difference_cover(length * 4 // 5)
-    size = length - period + 1
-    places = (np.arange(0, len(text), period)[:, None] + cover).ravel()
-    places = places[:np.searchsorted(places, len(text) - size, side="right")] if len(text) >= length else places[:0]
-    return places, fingerprints(text, places, size), period
-
-
-def _possible(text: np.ndarray, length: int, shared: np.ndarray) -> np.ndarray:
-    """The starts of strings of ``length`` bytes with a covered string that repeats, by the bits of ``shared``."""
-    places, prints, period = _covered(text, length)
-    spot = prints & np.uint64(len(shared) * 64 - 1)
-    known = shared[spot >> np.uint64(6)] >> (spot & np.uint64(63)) & np.uint64(1) == 1
-    if not known.any():
-        return places[:0]
-    before = np.zeros(len(text) + 1, dtype=np.int32)
-    before[places[known] + 1] = 1
-    before = np.cumsum(before, dtype=np.int32)
-    starts = len(text) - length + 1
-    return np.flatnonzero(before[period:period + starts] > before[:starts])
-
-
-def _bits(prints: DataFrame, bits: int) -> np.ndarray:
-    """Words of ``bits`` bits in all, set at the remainders of the column ``print``."""
-    rows = (prints.select(F.col("print").bitwiseAND(F.lit(bits - 1)).alias("spot"))
-            .groupBy(F.shiftright("spot", 6).alias("word"))
-            .agg(F.expr("bit_or(shiftleft(1L, CAST(spot & 63 AS INT)))").alias("set")).toArrow())
-    found = np.zeros(bits // 64, dtype=np.int64)
-    found[rows["word"].to_numpy()] = rows["set"].to_numpy()
-    return found.view(np.uint64)
+def fingerprints(text: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice, seed: int = 1) -> np.ndarray:
+    """A 64-bit fingerprint of each string of bytes ``text[start:end]``; slices stand for the places they select."""
+    values, powers, inverses = _tables(seed, 1 << max(17, len(text).bit_length()))
+    sums = np.zeros(len(text) + 1, dtype=np.uint64)
+    np.cumsum(values[text] * powers[:len(text)], out=sums[1:])
+    mixed = (sums[ends] - sums[starts]) * inverses[starts]
+    return mixed ^ (mixed >> np.uint64(29))
+
+
+def _lowest(keys: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` neighbouring keys."""
+    padded = np.full(-(-len(keys) // width) * width, np.iinfo(np.uint64).max, dtype=np.uint64)
+    padded[:len(keys)] = keys
+    blocks = padded.reshape(-1, width)
+    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
+    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    starts = len(keys) - width + 1
+    return np.minimum(behind[:starts], ahead[width - 1:width - 1 + starts])
+
+
+def spans(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Each span's anchor and a fingerprint of the span, as signed integers, and the first and last start of its strings."""
+    size = -(-length // 2)
+    for at in range(0, len(text) - length + 1, BLOCK):
+        part = np.frombuffer(text, dtype=np.uint8, offset=at, count=min(BLOCK + length - 1, len(text) - at))
+        grams = fingerprints(part, slice(0, len(part) - size + 1), slice(size, None))
+        keys = grams & np.uint64(~PLACE & (1 << 64) - 1) | np.arange(len(grams), dtype=np.uint64)
+        chosen = (_lowest(keys, length - size + 1) & np.uint64(PLACE)).astype(np.int64)
+        low = np.flatnonzero(np.diff(chosen, prepend=-1))
+        high = np.append(low[1:], len(chosen)) - 1
+        yield grams[chosen[low]].view(np.int64), fingerprints(part, low, high + length, 2).view(np.int64), low + at, high + at
+
+
+def text_key(text: bytes) -> int:
+    """A signed 64-bit fingerprint of a whole text."""
+    return xxhash.xxh3_64_intdigest(text) - (1 << 63)
 
 
 def _remove(text: bytes, starts: np.ndarray, length: int) -> tuple[int, int, str]:
@@ -118,7 +89,7 @@ def _remove(text: bytes, starts: np.ndarray, length: int) -> tuple[int, int, str
     return removed, len(first), digest.hexdigest()
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, most_bits: int = MOST_BITS) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256`` of every row of ``docs``.
 
     Every byte of a ``text`` goes that lies in a string of ``length`` UTF-8
@@ -128,62 +99,79 @@ def remove_repeats(docs: DataFrame, length: int = 400, most_bits: int = MOST_BIT
     so long ones go altogether. A NULL text is empty. Other columns are
     ignored; no rows give none.
 
-    Which covered strings repeat is sent to all tasks in at most
-    ``most_bits`` bits. More repeated strings than that make more suffixes to
-    sort, not other results.
+    Texts are read several times instead of being copied. They are shuffled
+    only if what is known about them is too large to be broadcast.
     """
     spark = docs.sparkSession
     small_batches(spark)
     folder = new_run_dir(spark, "repeats")
-    texts = docs.select(F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
 
-    def ranked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            prints = [_covered(np.frombuffer(t, dtype=np.uint8), length)[1] for t in batch.text if len(t) >= length]
-            if prints:
-                names, times = np.unique(np.concatenate(prints), return_counts=True)
-                yield pd.DataFrame({"print": names.view(np.int64), "times": times})
-
-    path = os.path.join(folder, "covered")
-    (texts.mapInPandas(ranked, "print long, times long").groupBy("print").agg(F.sum("times").alias("times"))
-     .where("times > 1").select("print").write.parquet(path))
-    repeated = spark.read.parquet(path)
-    bits = 1 << max(6, (BITS_EACH * repeated.count()).bit_length())
-    shared = spark.sparkContext.broadcast(_bits(repeated, min(bits, most_bits)))
-
-    def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for text in batch.text:
-                data = np.frombuffer(text, dtype=np.uint8)
-                starts = _possible(data, length, shared.value)
-                for at in range(0, len(starts), BLOCK):
-                    own = starts[at:at + BLOCK]
-                    lowest = int(own[0])
-                    part = data[lowest:int(own[-1]) + length]
-                    one, two = (fingerprints(part, own - lowest, length, seed) for seed in (2, 3))
-                    yield pd.DataFrame({"print": one.view(np.int64), "check": (two >> np.uint64(32)).astype(np.uint32).view(np.int32),
-                                        "key": xxhash.xxh3_64_intdigest(text) - (1 << 63), "start": own})
-
-    path = os.path.join(folder, "single")
-    (texts.mapInPandas(suffixes, "print long, check int, key long, start long").groupBy("print", "check")
-     .agg(F.count("*").alias("times"), F.min("key").alias("key"), F.min("start").alias("start")).where("times = 1")
-     .groupBy("key").agg(F.sort_array(F.collect_list("start")).alias("single")).write.parquet(path))
+    def written(table: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(folder, name)
+        table.write.parquet(path)
+        return spark.read.parquet(path)
 
     @F.pandas_udf("long")
     def key_of(texts: pd.Series) -> pd.Series:
-        return pd.Series([xxhash.xxh3_64_intdigest(t) - (1 << 63) for t in texts], dtype="int64")
-
-    @F.pandas_udf("n_removed long, n_spans long, kept_sha256 string")
-    def removed(texts: pd.Series, singles: pd.Series) -> pd.DataFrame:
-        found = []
-        for text, single in zip(texts, singles):
-            starts = _possible(np.frombuffer(text, dtype=np.uint8), length, shared.value)
-            if single is not None:
-                starts = np.setdiff1d(starts, single, assume_unique=True)
-            found.append(_remove(text, starts, length))
-        return pd.DataFrame(found, columns=["n_removed", "n_spans", "kept_sha256"])
+        return pd.Series([text_key(t) for t in texts], dtype="int64")
 
     rows = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    return (rows.withColumn("key", key_of("text")).join(spark.read.parquet(path), "key", "left")
-            .select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), removed("text", "single").alias("found"))
+    texts = rows.where(F.octet_length("text") >= length).select("text")
+
+    def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [part[0] for text in batch.text for part in spans(text, length)]
+            anchor, times = np.unique(np.concatenate(found), return_counts=True)
+            yield pd.DataFrame({"anchor": anchor, "times": times})
+
+    repeated = written(texts.mapInPandas(anchors, "anchor long, times long").groupBy("anchor").agg(F.sum("times").alias("times"))
+                       .where("times > 1").select("anchor"), "anchors")
+
+    def all_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            parts = [(np.full(len(part[0]), text_key(text)), *part) for text in batch.text for part in spans(text, length)]
+            yield pd.DataFrame(dict(zip(("key", "anchor", "span", "low", "high"), map(np.concatenate, zip(*parts)))))
+
+    found = written(texts.mapInPandas(all_spans, "key long, anchor long, span long, low long, high long").join(repeated, "anchor"), "spans")
+    classes = found.groupBy("anchor", "span").agg(F.count("*").alias("times"), F.min(F.struct("key", "low", "high")).alias("first"))
+    several = classes.groupBy("anchor").agg(F.count("*").alias("spans")).where("spans > 1").select("anchor")
+    compared = written(classes.join(several, "anchor").select("span", "times", "first.*").groupBy("key").agg(
+        F.collect_list(F.struct("span", "times", "low", "high")).alias("spans")), "compared")
+
+    def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        done = set()
+        for batch in batches:
+            parts = []
+            for key, text, own in zip(batch.key, batch.text, batch.spans):
+                for span in own if key not in done else ():
+                    count = span["high"] - span["low"] + 1
+                    part = np.frombuffer(text, dtype=np.uint8, offset=span["low"], count=count + length - 1)
+                    one, two = (fingerprints(part, slice(0, count), slice(length, None), seed) for seed in (3, 4))
+                    parts.append((one.view(np.int64), (two >> np.uint64(32)).astype(np.uint32).view(np.int32),
+                                  np.full(count, span["span"]), np.arange(count), np.full(count, span["times"])))
+                done.add(key)
+            if parts:
+                yield pd.DataFrame(dict(zip(("print", "check", "span", "place", "times"), map(np.concatenate, zip(*parts)))))
+
+    single = written(
+        texts.withColumn("key", key_of("text")).join(compared, "key")
+        .mapInPandas(strings, "print long, check int, span long, place int, times long").groupBy("print", "check")
+        .agg(F.sum("times").alias("times"), F.min("span").alias("span"), F.min("place").alias("place")).where("times = 1")
+        .groupBy("span").agg(F.collect_list("place").alias("single")), "single")
+    removed = written(found.select("key", "span", "low", "high").distinct().join(single, "span", "left").groupBy("key").agg(
+        F.collect_list(F.struct("low", "high", "single")).alias("removed")), "removed")
+
+    @F.pandas_udf("n_removed long, n_spans long, kept_sha256 string")
+    def remove(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
+        results = []
+        for text, own in zip(texts, found):
+            starts = [np.zeros(0, dtype=np.int64)]
+            for part in own if own is not None else ():
+                here = np.arange(part["low"], part["high"] + 1)
+                starts.append(here if part["single"] is None else np.delete(here, part["single"]))
+            results.append(_remove(text, np.sort(np.concatenate(starts)), length))
+        return pd.DataFrame(results, columns=["n_removed", "n_spans", "kept_sha256"])
+
+    return (rows.withColumn("key", key_of("text")).join(removed, "key", "left")
+            .select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), remove("text", "removed").alias("found"))
             .select("doc_id", "n_bytes", "found.*"))

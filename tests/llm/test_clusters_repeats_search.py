@@ -65,9 +65,7 @@ def plain_repeats(texts, length):
 
 
 @pytest.mark.parametrize("length", [3, 12, 40, 400])
-def test_repeated_strings(spark, length, monkeypatch):
-    monkeypatch.setattr(repeats, "BLOCK", 1 << 16 if length == 400 else 64)
-    repeats._tables.cache_clear()
+def test_repeated_strings(spark, length):
     rng = random.Random(length)
     word = lambda n, letters="abcdefgh ü": "".join(rng.choices(letters, k=n))
     passages = [word(length + k) for k in range(-3, 6)] + [word(3 * length)]
@@ -76,17 +74,22 @@ def test_repeated_strings(spark, length, monkeypatch):
         texts.append(word(rng.randrange(2 * length)) + rng.choice(passages) + word(rng.randrange(length)) + rng.choice(passages)[1:])
     texts += texts[10:14] + [passages[-1][:length], "c" * (length - 1), "c" * (length - 1)]
     docs = spark.createDataFrame([(k, t, 0) for k, t in enumerate(texts)], "doc_id long, text string, key int").repartition(5)
-    for bits in (repeats.MOST_BITS, 64):
-        found = sorted(map(tuple, repeats.remove_repeats(docs, length, bits).collect()))
-        assert found == [(k, *row) for k, row in enumerate(plain_repeats(texts, length))]
+    found = sorted(map(tuple, repeats.remove_repeats(docs, length).collect()))
+    assert found == [(k, *row) for k, row in enumerate(plain_repeats(texts, length))]
     assert repeats.remove_repeats(docs.limit(0), length).count() == 0
 
 
-@pytest.mark.parametrize("longest", [1, 7, 20, 57, 320])
-def test_difference_cover(longest):
-    period, cover = repeats.difference_cover(longest)
-    assert period <= longest
-    assert {(a - b) % period for a in cover.tolist() for b in cover.tolist()} == set(range(period))
+def test_spans_of_long_texts(monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCK", 50)
+    rng = random.Random(1)
+    text = "".join(rng.choices("ab", k=400)).encode()
+    anchors, _, lows, highs = map(np.concatenate, zip(*repeats.spans(text, 20)))
+    assert [k for low, high in zip(lows, highs) for k in range(low, high + 1)] == [*range(381)]
+    near = {}
+    for anchor, low, high in zip(anchors, lows, highs):
+        for k in range(low, high + 1):
+            near.setdefault(text[k:k + 20], set()).add(anchor)
+    assert all(len(anchors) == 1 for anchors in near.values())
 
 
 def plain_ranks(docs, items, most):
