@@ -14,7 +14,7 @@ from sitelake.sources.tables import read_table
 #: Jobs that only read; the others write snapshots, reports or stream sinks when called.
 READ_ONLY = ("cleanup", "catalog", "components", "options", "files", "logs", "cdn", "content")
 #: Jobs whose plans may hold a Python (Arrow) evaluation: serialized values and dump tuples.
-USES_PYTHON = {"search_replace", "search_replace_counts", "malformed_serialized_values"}
+USES_PYTHON = {"search_replace", "search_replace_counts", "malformed_serialized_values", "repair_serialized_values"}
 
 
 def plan_text(df) -> str:
