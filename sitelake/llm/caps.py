@@ -120,7 +120,8 @@ def near_vectors(table: DataFrame, cosine: float = 0.95, passed: int = PASSED, m
     Two vectors of one length are linked if their cosine, in double precision,
     is at least ``cosine``. ``component_id`` is the smallest ``vec_id`` that
     links reach, the vector's own included. Equal vectors are searched once
-    and count as often as they occur. Vectors that are NULL, empty, zero, or
+    and count as often as they occur; different vectors may share a
+    ``vec_id``. Vectors that are NULL, empty, zero, or
     hold a NULL, NaN or infinity have no links. The number of filters grows
     with that of the vectors, as far as near vectors still share some. Vectors of a filter with more than ``block``
     are compared block by block in tasks of their own.
@@ -132,8 +133,8 @@ def near_vectors(table: DataFrame, cosine: float = 0.95, passed: int = PASSED, m
     good = (F.size("embedding") > 0) & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (x > limits[0]) & (x < limits[1])) \
         & F.exists(vector, lambda x: x != 0)
     rows = table.select("vec_id", F.when(good, vector).alias("vector"))
-    classes = (rows.where("vector IS NOT NULL").groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-               .checkpoint())
+    classes = (rows.where("vector IS NOT NULL").groupBy("vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+               .withColumn("id", F.monotonically_increasing_id()).checkpoint())
     count = int(np.ceil(np.sqrt(max(classes.count() * passed / members, 2 * passed))))
 
     def filtered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -162,8 +163,12 @@ def near_vectors(table: DataFrame, cosine: float = 0.95, passed: int = PASSED, m
     linked = (dealt.select("id", "copies", "vector", "filters", "own", "size", "filter", "one", "two")
               .groupBy("size", "filter", "one", "two").applyInPandas(compare, "id long, links long, low long").checkpoint())
     joined = connected_components(linked, "id", "low").select(F.col("node").alias("id"), "component")
-    results = (classes.join(linked.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(joined, "id", "left")
-               .select(F.col("vector").alias("_vector"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n"),
-                       F.coalesce("component", "id").alias("component")))
-    return rows.join(results, F.col("vector") == F.col("_vector"), "left").select(
-        "vec_id", F.coalesce("n", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+    named = joined.join(classes.select("id", "first").join(joined, "id").groupBy("component").agg(F.min("first").alias("lowest")), "component")
+    results = (classes.join(linked.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(named, "id", "left")
+               .select(F.col("vector").alias("_vector"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                       F.coalesce("lowest", "first").alias("lowest")))
+    # Vectors without links of any kind take no part in the join, where they would all meet in one task.
+    found = (rows.where("vector IS NOT NULL").join(results, F.col("vector") == F.col("_vector"))
+             .select("vec_id", "n_links", F.coalesce("lowest", "vec_id").alias("component_id")))
+    return found.unionByName(rows.where("vector IS NULL").select("vec_id", F.lit(0).cast("long").alias("n_links"),
+                                                                 F.col("vec_id").alias("component_id")))

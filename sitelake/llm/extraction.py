@@ -9,9 +9,10 @@ what was left out.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
 from random import Random
 
 import numpy as np
@@ -35,30 +36,109 @@ BAD = frozenset("nav menu header footer sidebar aside ad ads advert advertisemen
                 "form comment comments reply discussion related links share social newsletter subscribe breadcrumb widget "
                 "login search button".split())
 #: Made-up pages that the trees learn from.
-TRAINING_PAGES = 500
+TRAINING_PAGES = 1000
 
 
-class Page(HTMLParser):
+#: Elements that hold text alone, up to their own end tag.
+RAW = frozenset("script style textarea title".split())
+_NAME = re.compile(r"[a-zA-Z][^\s/>]*")
+_UNQUOTED = re.compile(r"""[^'">]*+""")
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)\s*+(?:=\s*+(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+
+
+def _tag_end(html: str, at: int) -> int:
+    """Where the tag that starts before ``at`` ends: at the next ``>`` outside quotes, or else at the very next one."""
+    first = html.find(">", at)
+    while True:
+        at = _UNQUOTED.match(html, at).end()
+        if at >= len(html):
+            return first
+        if html[at] == ">":
+            return at
+        if html[at - 1] in "= \t\n\r\f":
+            closing = html.find(html[at], at + 1)
+            if closing < 0:
+                return first
+            at = closing
+        at += 1
+
+
+def markup(html: str) -> Iterator[tuple[str, str, str]]:
+    """The parts of a page in order: ``text``, ``start`` and ``end`` tags with their name, and text or attributes.
+
+    Every step moves past what it read, so broken pages take no longer than
+    others. A ``<`` that starts no tag is text, and so is the rest of a page
+    after one that nothing closes, unless it is a tag that was cut off.
+    """
+    at, last = 0, html.rfind(">")
+    while at < len(html):
+        tag = html.find("<", at)
+        if tag < 0:
+            yield "text", "", html[at:]
+            return
+        if tag > at:
+            yield "text", "", html[at:tag]
+        if html.startswith("<!--", tag):
+            end = html.find("-->", tag + 4)
+            at = end + 3 if end >= 0 else len(html)
+            continue
+        closes = html.startswith("</", tag)
+        name = _NAME.match(html, tag + 1 + closes)
+        if name is None and html[tag + 1:tag + 2] not in ("", "/", "!", "?"):
+            yield "text", "", "<"
+            at = tag + 1
+        elif tag > last:
+            rest = html[tag:]
+            if len(rest.split(None, 1)) > 1 and "=" not in rest:
+                yield "text", "", rest
+            return
+        elif name is None:
+            at = html.find(">", tag) + 1
+        else:
+            end = _tag_end(html, name.end()) if not closes else html.find(">", tag)
+            at, tag_name = end + 1, name[0].lower()
+            yield "end" if closes else "start", tag_name, html[name.end():end]
+            if not closes and tag_name in RAW:
+                raw = re.compile(f"</{tag_name}(?=[\\s/>])", re.IGNORECASE).search(html, at)
+                at = raw.start() if raw else len(html)
+
+
+class Page:
     """The block elements of a page and its runs of text, in page order."""
 
     def __init__(self, html: str) -> None:
-        super().__init__(convert_charrefs=True)
         self.parent, self.tags, self.names, self.kept, self.unseen = [-1], ["#page"], [()], [0], [False]
         self.open, self.runs, self.links, self.fresh = [0], [], 0, True
-        self.feed(re.sub(r"<[^<>]*\Z", "", html))
-        self.close()
+        self.opened: Counter = Counter()
+        self.body = False
+        for kind, tag, content in markup(html):
+            if kind == "text":
+                self.handle_data(unescape(content))
+            elif kind == "end":
+                self.handle_endtag(tag)
+            else:
+                self.handle_starttag(tag, content)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_body(self) -> None:
+        """Open the elements that pages may leave out before their first content."""
+        if self.opened["html"] == 0:
+            self.handle_starttag("html", "")
+        self.handle_starttag("body", "")
+
+    def handle_starttag(self, tag: str, content: str) -> None:
         if tag == "body" or self.tags[self.open[-1]] == "head" and tag not in IN_HEAD:
             self.handle_endtag("head")
+        if not self.body and tag not in IN_HEAD and tag not in ("html", "head", "body"):
+            self.start_body()
+        self.body |= tag == "body"
         if tag in INLINE:
             self.links += tag == "a"
         elif tag == "br" or tag == "wbr":
             self.handle_data(" " if tag == "br" else "")
         elif tag not in VOID:
             if self.tags[self.open[-1]] == "p" or tag in REPEATED and self.tags[self.open[-1]] == tag:
-                self.open.pop()
-            attrs = dict(attrs)
+                self.opened[self.tags[self.open.pop()]] -= 1
+            attrs = {m[1].lower(): unescape(m[2] or m[3] or m[4] or "") for m in _ATTRIBUTE.finditer(content)}
             names = " ".join(attrs.get(k) or "" for k in ("class", "id", "role")).lower()
             self.kept.append(int(attrs.get("data-kept") or self.kept[self.open[-1]]) if attrs.get("data-kept") in ("0", "1")
                              else self.kept[self.open[-1]])
@@ -67,24 +147,27 @@ class Page(HTMLParser):
             self.tags.append(tag)
             self.names.append((tag, *re.findall("[a-z]+", names)))
             self.open.append(len(self.tags) - 1)
+            self.opened[tag] += 1
             self.links, self.fresh = 0, True
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
             self.links = max(0, self.links - (tag == "a"))
-        elif tag not in VOID:
-            for k in range(len(self.open) - 1, 0, -1):
-                if self.tags[self.open[k]] == tag:
-                    del self.open[k:]
-                    self.links, self.fresh = 0, True
-                    break
+        elif tag not in VOID and self.opened[tag]:
+            ended = None
+            while ended != tag:
+                ended = self.tags[self.open.pop()]
+                self.opened[ended] -= 1
+            self.links, self.fresh = 0, True
 
     def handle_data(self, data: str) -> None:
         if self.tags[self.open[-1]] == "head" and data.strip():
             self.handle_endtag("head")
-        node = self.open[-1]
-        if self.unseen[node]:
+        if self.unseen[self.open[-1]]:
             return
+        if not self.body and data.strip():
+            self.start_body()
+        node = self.open[-1]
         if self.fresh:
             self.runs.append((node, [], [0]))
             self.fresh = False

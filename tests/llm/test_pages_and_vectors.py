@@ -1,5 +1,6 @@
 """URL filters, main texts and near-duplicate vectors. All pages, URLs and vectors are made up for the tests."""
 
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -67,6 +68,32 @@ def test_main_text(spark):
     assert made.limit(0).select(extraction.main_text(F.col("html"))).count() == 0
 
 
+LONG = "A paragraph of some length, as articles have them, with a few more words in it. " * 4
+NAV = '<a href="/">Home</a> <a href="/b">About us</a>'
+
+
+@pytest.mark.parametrize(("html", "want"), [
+    (f"<body><p>{LONG}</p></body>", [LONG]),
+    (f"<h1>Title</h1><div>{LONG}</div>", ["Title", LONG]),
+    (f"<body><nav>{NAV}</nav><h1>Title</h1><p>{LONG}</p><p>{LONG}</p><footer>&copy; 2024</footer></body>", ["Title", LONG, LONG]),
+    (f"<article><p>{LONG}</p><p>I <3 you", [LONG, "I <3 you"]),
+    (f"<article><p>{LONG}</p><p>a < b and b > c</p></article>", [LONG, "a < b and b > c"]),
+    (f"<article><p>{LONG}</p><p>x <b and more", [LONG, "x <b and more"]),
+    (f'<article><p>{LONG}</p><p class="share-price">{LONG}</p><p>{LONG}</p></article>', [LONG] * 3),
+    (f'<table><tr><td>{NAV}</td><td><h1>Title</h1><p>{LONG}</p><p>{LONG}</p></td></tr></table>', ["Title", LONG, LONG]),
+])
+def test_main_texts_of_plain_and_broken_pages(html, want):
+    assert extraction.main_texts([html], extraction.trained())[0].split("\n\n") == [w.strip() for w in want]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div x='", '<div x="">', "</b></i></u></div>", "<!--", "<p", "<", "<script>", "<a x='>", "<td><li>", "&lt", "<div x=''  y"])
+def test_broken_markup_takes_linear_time(part):
+    for html in (part * (1_000_000 // len(part)), "<div>" * 50_000 + part * (700_000 // len(part)) + ">"):
+        began = time.time()
+        extraction.Page(html)
+        assert time.time() - began < 30
+
+
 def seen(html):
     return " ".join("".join("".join(parts) for _, parts, _ in extraction.Page(html).runs).split())
 
@@ -105,6 +132,12 @@ def test_vector_links_match_brute_force(spark):
     assert caps.near_vectors(table.limit(0)).count() == 0
 
 
+def test_different_vectors_may_share_an_id(spark):
+    rows = [(7, [1.0, 0.0, 0.0]), (7, [0.0, 1.0, 0.0]), (3, [1.0, 0.01, 0.0]), (9, [0.0, 1.0, 0.01]), (8, [0.0, 1.0, 0.02]), (None, [0.0, 0.0, 1.0])]
+    found = caps.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, [(7, 1, 3), (3, 1, 3), (7, 2, 7), (9, 2, 7), (8, 2, 7), (None, 0, None)]))
+
+
 @pytest.mark.parametrize("dims", [64, 384])
 @pytest.mark.parametrize("table_size", [50_000, 1_000_000, 100_000_000])
 def test_near_vectors_share_filters_in_tables_of_any_size(dims, table_size):
