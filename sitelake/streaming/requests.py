@@ -23,7 +23,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -201,21 +201,39 @@ SEEN = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("d
 PROGRESS = T.StructType([T.StructField("max_ts", T.TimestampType())])
 
 
+def latest_before(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``latest``: the largest ``ts`` of the rows that arrived before each one (by ``arrived``), NULL for the first.
+
+    Rows are compared within the second of their arrival, and a small table
+    with one row per second carries the maximum on, so no task sorts a whole
+    batch.
+    """
+    second = F.date_trunc("second", "arrived")
+    before = Window.orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (rows.groupBy(second.alias("second")).agg(F.max("ts").alias("most"))
+               .select("second", F.max("most").over(before).alias("carried")))
+    inside = Window.partitionBy("second").orderBy("arrived", "request_id").rowsBetween(Window.unboundedPreceding, -1)
+    both = rows.withColumn("second", second).withColumn("inside", F.max("ts").over(inside)).join(
+        carried.withColumnRenamed("second", "_second"), F.col("second").eqNullSafe(F.col("_second")))
+    return both.select(*rows.columns, F.greatest("inside", "carried").alias("latest"))
+
+
 def _hourly_batch(root: str) -> Callable[[DataFrame, int], None]:
     seen_path, partial_path = os.path.join(root, "seen"), os.path.join(root, "partials")
     progress_path, late_path = os.path.join(root, "progress"), os.path.join(root, "late")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = (batch.select("request_id", "zone", "ts", "bytes", "headers").distinct()
-                .withColumn("day", utc_date("ts")).persist())
+        arrivals = batch.groupBy("request_id", "zone", "ts", "bytes", "headers").agg(F.min("received_at").alias("arrived"))
+        rows = latest_before(arrivals).withColumn("day", utc_date("ts")).persist()
         keys = batch_keys(batch)
         seen = _read_days(spark, seen_path, _with_batch(SEEN), keys)
         fresh = new_in_batch(rows, seen, batch_id, keys).persist()
         earlier = _read(spark, progress_path, _with_batch(PROGRESS)).filter(F.col("batch_id") < batch_id)
         prev_max = earlier.agg(F.max("max_ts")).first()[0]
-        late = F.lit(False) if prev_max is None else (F.col("ts") < F.lit(prev_max - LATE_AFTER))
-        _write_batch(fresh.filter(late).drop("day"), late_path, batch_id)
+        latest = F.greatest("latest", F.lit(prev_max).cast("timestamp"))
+        late = F.coalesce(F.col("ts") < latest - F.lit(LATE_AFTER), F.lit(False))
+        _write_batch(fresh.filter(late).drop("day", "arrived", "latest"), late_path, batch_id)
         on_time = fresh.filter(~late).select("zone", "ts", "bytes", cache_status(F.col("headers")).alias("cache_status"))
         partial = on_time.groupBy("zone", utc_hour_start("ts").alias("window_start"), "cache_status").agg(
             F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes"))
@@ -232,8 +250,8 @@ def stream_cache_status_counts(spark: SparkSession, source: str, sink: str, chec
     """Hourly request counts and bytes per zone and cache status, from the request stream.
 
     A request counts once, unless its ``ts`` is more than 72 hours behind
-    the largest ``ts`` of earlier micro-batches (the watermark); such
-    requests go to the ``late`` side output under ``sink``.
+    the largest ``ts`` that arrived before it, in this micro-batch or an
+    earlier one; such requests go to the ``late`` side output under ``sink``.
     """
     _run(read_stream(spark, source, "edge_requests", max_files_per_trigger), _hourly_batch(sink), checkpoint)
     return hourly_counts(spark, sink)

@@ -2,8 +2,9 @@
 
 import os
 import shutil
-from collections import Counter
 import tempfile
+from collections import Counter
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sitelake.functions.exprs import utc_hour_start
 from sitelake.operators import cdn
+from sitelake.schemas import SCHEMAS
 from sitelake.streaming import requests as st
 
 
@@ -121,3 +123,19 @@ def test_a_request_without_timestamp_is_kept_once_across_batches(spark, data_dir
     first = table.column("request_id")[0].as_py()
     assert result.filter(F.col("request_id") == first).count() == 1
     assert result.count() == len(set(table.column("request_id").to_pylist()))
+
+
+def test_lateness_is_judged_row_by_row_in_order_of_arrival(spark):
+    # Made-up requests: hours of the request and of its arrival, in one batch and then in two.
+    rows = [(1, 100, 100), (2, 28, 101), (3, 27, 102), (4, 200, 103), (5, 127, 104), (6, 128, 105), (7, 10, 99), (5, 127, 106), (8, 127, 103)]
+    start = datetime(2024, 1, 1)
+    made = [(k, "z", start + timedelta(hours=ts), start + timedelta(hours=at), "GET", "u", None, 200, 1, "v", "", None) for k, ts, at in rows]
+    whole = spark.createDataFrame(made, SCHEMAS["edge_requests"])
+    for cut in (0, 102):
+        work = tempfile.mkdtemp(prefix="late-")
+        process = st._hourly_batch(work)
+        border = start + timedelta(hours=cut)
+        process(whole.filter(F.col("received_at") < border), 0)
+        process(whole.filter(F.col("received_at") >= border), 1)
+        assert sorted(r.request_id for r in st.late_requests(spark, work).collect()) == [3, 5, 8]
+        assert st.hourly_counts(spark, work).agg(F.sum("requests")).first()[0] == 5
