@@ -23,7 +23,7 @@ def as_datetime(value: datetime | str | None) -> datetime:
 
 
 JOB_MODULES = ("cleanup", "catalog", "components", "options", "files", "logs", "cdn", "content", "fleet",
-               "rewrite", "runs", "clone", "streams")
+               "rewrite", "runs", "clone", "streams", "health")
 
 
 def job_functions() -> dict:

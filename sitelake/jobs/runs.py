@@ -36,9 +36,11 @@ def apply_cleanup(spark: SparkSession, root: str, profiles: Sequence[str] = ("fu
     tables = _tables(spark, root, plans.CLEANUP_TABLES)
     components = read_table(spark, root, "site_components")
     out = None if dry_run else (out or new_run_dir(spark, "apply_cleanup"))
+    missing = plans.written_missing_parents(spark, tables)
+
     def run(profile: str) -> DataFrame:
         return plans.apply_cleanup(spark, tables, as_datetime(as_of), profile, dry_run,
-                                   None if out is None else os.path.join(out, profile), components).counts
+                                   None if out is None else os.path.join(out, profile), components, missing=missing).counts
 
     with ThreadPoolExecutor(max_workers=len(profiles)) as pool:
         counts = list(pool.map(run, profiles))

@@ -138,7 +138,9 @@ def resolve_zones(domains: DataFrame, zones: DataFrame) -> DataFrame:
 
     The containment test is an equi-join too: every zone name is cut into
     its substrings of each length that some unmatched domain has, so no
-    pair of domain and zone is compared unless they share that substring.
+    pair of domain and zone is compared unless they share that substring. Of
+    the zones with a substring only the first is kept, so that a short domain
+    of many sites meets one zone.
     """
     z = zones.select("zone_id", F.col("name").alias("zone_name"), "position")
     exact = (domains.join(z, domains["domain"] == z["zone_name"], "inner")
@@ -153,8 +155,9 @@ def resolve_zones(domains: DataFrame, zones: DataFrame) -> DataFrame:
                          F.explode(F.sequence(F.lit(1), F.length("zone_name") - F.col("len") + 1)).alias("at"))
                  .select("zone_id", "zone_name", "position",
                          F.expr("substring(zone_name, at, len)").alias("domain")))
-        partial = (rest.join(grams, "domain", "inner").groupBy("site")
-                   .agg(F.min_by(F.struct("zone_id", "zone_name"), F.struct("position", "zone_id")).alias("_z")))
+        first = grams.groupBy("domain").agg(F.min(F.struct("position", "zone_id", "zone_name")).alias("_first"))
+        partial = (rest.join(first, "domain", "inner").groupBy("site").agg(F.min("_first").alias("_first"))
+                   .select("site", F.struct("_first.zone_id", "_first.zone_name").alias("_z")))
         parts.append(partial.select("site", "_z", F.lit("partial").alias("match")))
     found = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return (domains.join(found, "site", "left")

@@ -140,15 +140,24 @@ def salted_parent_key(postmeta: DataFrame) -> DataFrame:
             .withColumn("_key", F.coalesce(F.col("post_id"), F.col("meta_id"))))
 
 
-def with_orphan_flag(postmeta: DataFrame, posts: DataFrame) -> DataFrame:
+def missing_parents(postmeta: DataFrame, posts: DataFrame) -> DataFrame:
+    """Distinct (site, post id) keys that meta rows name and no post has, found from these two columns alone."""
+    named = postmeta.where(F.col("site").isNotNull() & F.col("post_id").isNotNull()).select(
+        "site", F.col("post_id").alias("_key"), F.lit(False).alias("_no_parent_id")).distinct()
+    return named.join(parent_keys(posts), ["site", "_key", "_no_parent_id"], "left_anti")
+
+
+def with_orphan_flag(postmeta: DataFrame, missing: DataFrame) -> DataFrame:
     """``postmeta`` plus ``_orphan``: no post of the same site has ``ID = post_id``.
 
-    The distinct parent keys are aggregated map-side before the join, and
-    NULL parent ids are salted (see :func:`salted_parent_key`).
+    ``missing`` is what :func:`missing_parents` finds. Read from a written
+    table it has a known size, and where that is small Spark sends it to the
+    meta rows instead of shuffling those. NULL parent ids are salted (see
+    :func:`salted_parent_key`).
     """
-    parents = parent_keys(posts).withColumn("_parent", F.lit(True))
-    joined = salted_parent_key(postmeta).join(parents, ["site", "_key", "_no_parent_id"], "left")
-    return joined.withColumn("_orphan", F.col("_parent").isNull()).select(*postmeta.columns, "_orphan")
+    joined = salted_parent_key(postmeta).join(missing.withColumn("_missing", F.lit(True)), ["site", "_key", "_no_parent_id"], "left")
+    orphan = F.col("_no_parent_id") | F.col("site").isNull() | F.col("_missing").isNotNull()
+    return joined.withColumn("_orphan", orphan).select(*postmeta.columns, "_orphan")
 
 
 def meta_counts(postmeta: DataFrame, posts: DataFrame, flags: Mapping[str, Column]) -> DataFrame:
@@ -348,12 +357,15 @@ def _first_rule(profile: Profile, candidates: Sequence[tuple[str, Column]]) -> C
 
 
 def label_cleanup(tables: dict[str, DataFrame], as_of: datetime, profile: Profile,
-                  finished_days: int = 31) -> dict[str, DataFrame]:
+                  finished_days: int = 31, missing: DataFrame | None = None) -> dict[str, DataFrame]:
     """Each site table plus ``_rule``: the profile's first rule removing the row, NULL if kept.
 
     Orphans are judged against the original posts, so meta of a draft that
-    this run removes only becomes an orphan in the next run.
+    this run removes only becomes an orphan in the next run. ``missing`` may
+    hold their :func:`missing_parents`, found once for several uses.
     """
+    if missing is None:
+        missing = missing_parents(tables["site_postmeta"], tables["site_posts"])
     options = label_transients(tables["site_options"], as_of)
     options = options.withColumn("_rule", _first_rule(profile, [("expired_transients", F.col("role").isNotNull())]))
     options = options.drop("role")
@@ -361,7 +373,7 @@ def label_cleanup(tables: dict[str, DataFrame], as_of: datetime, profile: Profil
         ("finished_actions", finished_action(as_of, finished_days)), ("failed_actions", failed_action())]))
     posts = tables["site_posts"].withColumn("_rule", _first_rule(profile, [
         ("stale_auto_drafts", stale_auto_draft(as_of))]))
-    postmeta = with_orphan_flag(tables["site_postmeta"], tables["site_posts"])
+    postmeta = with_orphan_flag(tables["site_postmeta"], missing)
     postmeta = postmeta.withColumn("_rule", _first_rule(profile, [
         ("orphaned_meta", F.col("_orphan")),
         ("stale_edit_markers", stale_edit_marker(as_of, profile.edit_marker_keys)),

@@ -23,7 +23,7 @@ from sitelake.operators import catalog as catalog_ops
 from sitelake.operators import cleanup as ops
 from sitelake.operators import components as comp_ops
 from sitelake.operators import fleet as fleet_ops
-from sitelake.session import ensure_checkpoint_dir
+from sitelake.session import ensure_checkpoint_dir, new_run_dir
 from sitelake.sources.reports import write_report
 from sitelake.sources.snapshots import (
     Snapshot, read_written, snapshot_outputs, write_concurrently, write_snapshot, write_table,
@@ -41,19 +41,29 @@ class CleanupRun:
     snapshot: Snapshot | None = None
 
 
+def written_missing_parents(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The parent ids that meta rows name and no post has, written to the shared work folder for all that need them."""
+    missing = ops.missing_parents(tables["site_postmeta"], tables["site_posts"])
+    path = new_run_dir(spark, "missing_parents")
+    missing.write.parquet(path)
+    return read_written(spark, path, missing.schema)
+
+
 def apply_cleanup(spark: SparkSession, tables: Mapping[str, DataFrame], as_of: datetime, profile: str = "full",
                   dry_run: bool = False, out_root: str | None = None, components: DataFrame | None = None,
-                  skip_plugins: bool = False) -> CleanupRun:
+                  skip_plugins: bool = False, missing: DataFrame | None = None) -> CleanupRun:
     """Run a cleanup profile over every site.
 
     Each row is counted under the first rule of the profile that removes
     it; orphans are judged against the posts as they were before the run.
     A full run also switches plugins (the cleanup plugin profile) unless
     ``skip_plugins``. An applied run writes the tables the profile changes;
-    the others stay as they are (``kept`` returns them unchanged).
+    the others stay as they are (``kept`` returns them unchanged). Runs of
+    several profiles can share ``missing``, from :func:`written_missing_parents`.
     """
     prof = ops.PROFILES[profile]
-    labelled = ops.label_cleanup({t: tables[t] for t in CLEANUP_TABLES}, as_of, prof)
+    missing = written_missing_parents(spark, tables) if missing is None else missing
+    labelled = ops.label_cleanup({t: tables[t] for t in CLEANUP_TABLES}, as_of, prof, missing=missing)
     if dry_run:
         return CleanupRun(ops.removed_counts(labelled, prof), ops.kept_tables(labelled))
     if out_root is None:
@@ -88,7 +98,7 @@ def cleanup_until_settled(spark: SparkSession, tables: Mapping[str, DataFrame],
     ensure_checkpoint_dir(spark)
     prof = ops.PROFILES["full"]
     first = {t: tables[t] for t in CLEANUP_TABLES}
-    labelled = ops.label_cleanup(first, as_of, prof)
+    labelled = ops.label_cleanup(first, as_of, prof, missing=written_missing_parents(spark, tables))
     kept = ops.kept_tables(labelled)
     gone_posts = ops.parent_keys(labelled["site_posts"].filter(F.col("_rule").isNotNull())).checkpoint()
     keys = ["site", "_key", "_no_parent_id"]
@@ -236,7 +246,8 @@ def cleanup_report(tables: Mapping[str, DataFrame], components: DataFrame, as_of
     given readably (GB, MB or KB to two places, else bytes).
     """
     prof = ops.PROFILES["full"]
-    labelled = ops.label_cleanup({t: tables[t] for t in CLEANUP_TABLES}, as_of, prof)
+    missing = written_missing_parents(components.sparkSession, tables)
+    labelled = ops.label_cleanup({t: tables[t] for t in CLEANUP_TABLES}, as_of, prof, missing=missing)
     kept = ops.kept_tables(labelled)
     shares = ops.sum_by_site(
         [tables[t].select("site", F.lit(1).alias(f"{t}_n")) for t in CLEANED_TABLES]

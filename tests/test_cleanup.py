@@ -66,7 +66,7 @@ def test_first_matching_rule_wins_and_kept_plus_removed_is_input(spark, data_dir
             .union(tables["site_actions"].select("site")).distinct().count()
         assert counts.count() == n_sites * len(ops.PROFILES[profile].rules)
     meta_rules = ops.label_cleanup(tables, AS_OF, ops.PROFILES["full"])["site_postmeta"]
-    orphan_locks = (ops.with_orphan_flag(tables["site_postmeta"], tables["site_posts"])
+    orphan_locks = (ops.with_orphan_flag(tables["site_postmeta"], ops.missing_parents(tables["site_postmeta"], tables["site_posts"]))
                     .filter(F.col("_orphan") & ops.stale_edit_marker(AS_OF)).count())
     assert orphan_locks > 0
     assert meta_rules.filter(F.col("_rule") == "stale_edit_markers").join(
