@@ -23,6 +23,7 @@ from sitelake.operators import catalog as catalog_ops
 from sitelake.operators import cleanup as ops
 from sitelake.operators import components as comp_ops
 from sitelake.operators import fleet as fleet_ops
+from sitelake.schemas import SCHEMAS
 from sitelake.session import ensure_checkpoint_dir, new_run_dir
 from sitelake.sources.reports import write_report
 from sitelake.sources.snapshots import (
@@ -169,29 +170,43 @@ FLEET_COUNT_COLUMNS = ("transients_expired", "orphaned_postmeta", "auto_drafts",
 
 
 def _write_cleaned_sites(sites: DataFrame, tables: Mapping[str, DataFrame], as_of: datetime, root: str,
-                         halvings: int = 0, part: int = 0) -> dict[str, str]:
-    """Write the safe cleanup of all ``sites`` (one row each) in one pass; the error of each site that fails alone.
+                         missing: DataFrame | None = None, halvings: int = 0, part: int = 0) -> tuple[dict[str, str], list[Snapshot]]:
+    """Write the safe cleanup of all ``sites`` (one row each) in one pass; the error of each site that fails alone, and what was written.
 
     Only if the pass fails are the sites halved, by a hash of their names,
     and each half is written on its own, until the sites that fail stand
-    alone. Every pass has a new folder under ``root``.
+    alone. Every pass has a new folder under ``root``. A pass that fails may
+    leave some tables there; only the snapshots returned count.
     """
     own = sites.where(F.pmod(F.xxhash64("site"), F.lit(1 << halvings)) == part)
     some = [row.site for row in own.limit(2).collect()]
     if not some:
-        return {}
+        return {}, []
     scoped = {t: restrict_to_sites(tables[t], own) for t in ("site_options", "site_posts", "site_postmeta")}
     unused = {t: tables[t].limit(0) for t in ("site_actions", "site_tables")}
-    kept = ops.kept_tables(ops.label_cleanup({**scoped, **unused}, as_of, ops.PROFILES["safe"]))
+    kept = ops.kept_tables(ops.label_cleanup({**scoped, **unused}, as_of, ops.PROFILES["safe"], missing=missing))
     try:
-        write_snapshot({t: kept[t] for t in scoped}, os.path.join(root, f"part-{part}-of-{1 << halvings}"), "cleaned", as_of)
-        return {}
+        return {}, [write_snapshot({t: kept[t] for t in scoped}, os.path.join(root, f"part-{part}-of-{1 << halvings}"), "cleaned", as_of)]
     except Exception as error:
         if len(some) == 1:
-            return {some[0]: f"cleanup failed: {type(error).__name__}"}
-    halves = (part, part + (1 << halvings))
-    return {site: error for half in halves
-            for site, error in _write_cleaned_sites(sites, tables, as_of, root, halvings + 1, half).items()}
+            reason = next(iter(str(error).splitlines()), "")
+            return {some[0]: f"cleanup failed: {type(error).__name__}: {reason}"}, []
+    (failed, written), (others, more) = (_write_cleaned_sites(sites, tables, as_of, root, missing, halvings + 1, half)
+                                         for half in (part, part + (1 << halvings)))
+    return failed | others, written + more
+
+
+def list_cleaned_parts(spark: SparkSession, written: Sequence[Snapshot], root: str) -> None:
+    """Write which folders hold the cleaned tables of a fleet run, once all are complete."""
+    rows = [(table, path) for snapshot in written for table, path in snapshot.paths.items()]
+    spark.createDataFrame(rows, "table_name string, path string").coalesce(1).write.parquet(os.path.join(root, "parts"))
+
+
+def read_cleaned_sites(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The cleaned tables of the fleet run in folder ``root``, each row once, whatever failed passes left there."""
+    parts = spark.read.parquet(os.path.join(root, "parts")).collect()
+    return {table: reduce(DataFrame.unionByName, [read_written(spark, p.path, SCHEMAS[table]) for p in parts if p.table_name == table])
+            for table in {p.table_name for p in parts}}
 
 
 def fleet_db_optimise(spark: SparkSession, docs: DataFrame, tables: Mapping[str, DataFrame], as_of: datetime,
@@ -200,7 +215,7 @@ def fleet_db_optimise(spark: SparkSession, docs: DataFrame, tables: Mapping[str,
     """Fleet cleanup run over the local sites of the registries; one row per registry entry.
 
     Successful sites get the safe cleanup written as a new snapshot in one
-    pass over the tables. A site that makes it fail is found by halving; its
+    pass over the tables, to be read by :func:`read_cleaned_sites`. A site that makes it fail is found by halving; its
     entries are marked failed, and the others and the report go on. With
     ``out_root`` the JSON report is written too; a dry run writes nothing
     but the report.
@@ -210,7 +225,9 @@ def fleet_db_optimise(spark: SparkSession, docs: DataFrame, tables: Mapping[str,
     counts = ops.fleet_cleanup_counts(tables["site_options"], tables["site_postmeta"], tables["site_posts"], as_of)
     if not dry_run and out_root is not None:
         live_sites = entries.where((F.col("status") == "success") & F.col("site").isNotNull()).select("site").distinct()
-        failed = _write_cleaned_sites(live_sites, tables, as_of, os.path.join(out_root, "fleet_safe", uuid.uuid4().hex))
+        cleaned = os.path.join(out_root, "fleet_safe", uuid.uuid4().hex)
+        failed, written = _write_cleaned_sites(live_sites, tables, as_of, cleaned, written_missing_parents(spark, tables))
+        list_cleaned_parts(spark, written, cleaned)
         if failed:
             reason = spark.createDataFrame(list(failed.items()), "site string, _error string")
             entries = entries.join(reason, "site", "left")

@@ -115,13 +115,18 @@ def test_only_the_site_that_fails_is_marked_failed(spark, data_dir, monkeypatch,
     bad, write = names[3], plans.write_snapshot
 
     def write_unless_bad(kept, *args):
+        done = write(kept, *args)
         if kept["site_posts"].where(F.col("site") == bad).count():
             raise OSError("made up for the test")
-        return write(kept, *args)
+        return done
 
     monkeypatch.setattr(plans, "write_snapshot", write_unless_bad)
     sites = spark.createDataFrame([(n,) for n in names], "site string")
-    failed = plans._write_cleaned_sites(sites, tables, datetime(2024, 1, 31), str(tmp_path))
-    assert failed == {bad: "cleanup failed: OSError"}
-    found = {p.name.removeprefix("site=") for p in tmp_path.glob("*/cleaned/*/site_posts/site=*")}
-    assert found == set(names) - {bad}
+    as_of = datetime(2024, 1, 31)
+    failed, written = plans._write_cleaned_sites(sites, tables, as_of, str(tmp_path))
+    assert failed == {bad: "cleanup failed: OSError: made up for the test"}
+    plans.list_cleaned_parts(spark, written, str(tmp_path))
+    kept = plans.ops.kept_tables(plans.ops.label_cleanup(tables, as_of, plans.ops.PROFILES["safe"]))
+    for name, cleaned in plans.read_cleaned_sites(spark, str(tmp_path)).items():
+        want = kept[name].where((F.col("site") != bad) & F.col("site").isin(names))
+        assert sorted(map(repr, cleaned.collect())) == sorted(map(repr, want.collect())), name

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sitelake.jobs import job_functions
 from sitelake.operators import cleanup as ops
+from sitelake.plans import cleanup as plans
 from sitelake.sources.tables import read_table
 
 #: Jobs that only read; the others write snapshots, reports or stream sinks when called.
@@ -45,3 +46,14 @@ def test_a_fleet_run_equals_the_union_of_single_site_runs(spark, data_dir):
         only = [df.filter(F.col("site") == site) for df in (opts, meta, posts)]
         single |= {tuple(r) for r in ops.fleet_cleanup_counts(*only, as_of).collect()}
     assert single == {r for r in fleet if r[0] in sites}
+
+
+def test_meta_rows_are_not_shuffled_to_find_orphans(spark, data_dir):
+    from datetime import datetime
+    tables = {t: read_table(spark, os.path.join(data_dir, "sf0.001"), t) for t in plans.CLEANUP_TABLES}
+    missing = plans.written_missing_parents(spark, tables)
+    labelled = ops.label_cleanup(tables, datetime(2024, 1, 31), ops.PROFILES["full"], missing=missing)
+    text = plan_text(labelled["site_postmeta"])
+    assert "BroadcastHashJoin" in text and "Exchange hashpartitioning" not in text
+    text = plan_text(ops.missing_parents(tables["site_postmeta"], tables["site_posts"]))
+    assert "meta_value" not in text
