@@ -37,10 +37,12 @@ def assign_shards(records: DataFrame, key: str, weights: Mapping[int, float],
     With ``grown`` a column ``grown_shard`` tells where the record would go
     under those weights. Columns of these names in ``records`` are replaced.
     """
-    placed = records.withColumn("shard", rendezvous_shard(F.col(key), weights))
+    shards = {"shard": rendezvous_shard(F.col(key), weights)}
     if grown is not None:
-        placed = placed.withColumn("grown_shard", rendezvous_shard(F.col(key), grown))
-    return number_rows(fix_rows(placed.drop("slot")), "shard", "slot")
+        shards["grown_shard"] = rendezvous_shard(F.col(key), grown)
+    record = F.struct("*").dropFields(*shards, "slot").alias("record")
+    placed = records.select(record, *[shard.alias(name) for name, shard in shards.items()])
+    return number_rows(fix_rows(placed), "shard", "slot").select("record.*", *shards, "slot")
 
 
 def equal_weights(shards: int) -> dict[int, float]:

@@ -101,11 +101,12 @@ def judge_urls(pages: DataFrame, block: Sequence[str], allow: Sequence[str]) ->
     names above are replaced.
     """
     host, path = split_url(F.col("url"))
-    parts = pages.drop("score").withColumns({"host": host, "path": path})
+    own = pages.drop("host", "path", "rule", "verdict", "score")
+    parts = own.select(F.struct("*").alias("page"), "url").withColumns({"host": host, "path": path})
     parts = parts.withColumn("rule", matching_rule(F.col("host"), F.col("path"), [*block, *allow]))
     text = F.coalesce("url", F.lit(""))
     verdicts = (model_verdicts(parts.select(text.alias("text"), F.col("rule").isin([*allow]).alias("accepted")))
                 .select(F.col("text").alias("_text"), "score", "allowed"))
     allowed = F.coalesce(F.col("rule").isin([*allow]), F.col("allowed"))
     return (parts.join(verdicts, text == F.col("_text"), "left")
-            .withColumn("verdict", F.when(allowed, "allow").otherwise("block")).drop("_text", "allowed"))
+            .select("page.*", "host", "path", "rule", F.when(allowed, "allow").otherwise("block").alias("verdict"), "score"))
