@@ -5,18 +5,24 @@ word's count. The mass that is left goes to all other words in proportion to
 their own chances, which makes the chances after each word add up to one.
 
 The log-chance of a text is a sum over its words and pairs. The model has one
-value for each, so that texts are scored by joining them with it.
+value for each; texts and model meet in buckets of pairs.
+
+The most frequent words have small numbers, given by falling count, and the
+others 63-bit hashes. Sorted by these, pairs take two to three bytes each, in
+which form tasks exchange them.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -24,35 +30,96 @@ from sitelake.session import new_run_dir
 
 #: Counts up to this one are discounted.
 LARGEST = 5
-#: The most frequent words and pairs go to all tasks, at most this many of each; the others are joined.
+#: At most this many words have numbers; all tasks know these words.
+NUMBERED = 1 << 20
+#: At most this many of the most frequent pairs are known to all tasks; others are looked up in their bucket.
 FREQUENT = 1 << 18
-#: Bits, at most one per pair, by which tasks leave out most pairs that the model lacks.
-PRESENT_BITS = 1 << 26
-#: Tokens that a task combines before it hands on counts.
-CHUNK = 1 << 20
-END = np.int64(xxhash.xxh3_64_intdigest(b"") - (1 << 63))
+#: Tokens that a task combines before it hands on counts, and tokens for which there is a bucket.
+CHUNK = BUCKET = 1 << 21
+#: The pairs of words with this count or more are spread over all buckets.
+HOT = 1 << 16
 
 
 def token_keys(text: bytes | None) -> np.ndarray:
-    """A 64-bit key for each word of a UTF-8 text, A-Z lower-cased, and for its end."""
+    """A negative 64-bit key for each word of a UTF-8 text, A-Z lower-cased, and for its end."""
     digest = xxhash.xxh3_64_intdigest
     keys = np.array([digest(w) for w in (text or b"").lower().split()] + [digest(b"")], dtype=np.uint64)
-    return (keys ^ np.uint64(1 << 63)).view(np.int64)
+    return (keys | np.uint64(1 << 63)).view(np.int64)
+
+
+END = token_keys(None)
+#: Stands for the second word where a word is looked up alone.
+ALONE = np.int64(1 << 62)
 
 
 def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """A 64-bit key for each pair of token keys."""
+    """A 64-bit key for each pair of words."""
     mixed = (first.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ second.view(np.uint64)
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return (mixed ^ (mixed >> np.uint64(32))).view(np.int64)
 
 
+@dataclass(frozen=True)
+class Numbers:
+    """The keys of the numbered words in order, their numbers, how many words are hot, and how many buckets there are."""
+
+    keys: np.ndarray
+    numbers: np.ndarray
+    hot: int
+    buckets: int
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        """The numbers of words; those without one keep their key."""
+        if not len(self.keys):
+            return keys
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.numbers[at], keys)
+
+    def bucket(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The bucket of each pair: that of its first word unless this is hot."""
+        hot = (first >= 0) & (first < self.hot)
+        keys = pair_keys(first, np.where(hot, second, 0))
+        return (keys.view(np.uint64) % np.uint64(self.buckets)).astype(np.int64)
+
+
+def pack(*columns: np.ndarray) -> bytes:
+    """Integer columns of one length as compressed bytes; short if the first is sorted and values are small."""
+    table = np.stack(columns).astype(np.int64)
+    table[0] = np.diff(table[0], prepend=0)
+    return zstandard.compress(table.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1).tobytes(), 1)
+
+
+def unpack(packed: bytes, columns: int) -> np.ndarray:
+    """The columns that :func:`pack` got."""
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(columns, 8, -1)
+    table = planes.transpose(0, 2, 1).copy().view(np.int64)[..., 0]
+    table[0] = np.cumsum(table[0])
+    return table
+
+
+def combine(times: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    """The distinct rows of ``columns``, sorted, and the sum of ``times`` of each."""
+    order = np.lexsort(columns[::-1])
+    columns = [c[order] for c in columns]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    starts = np.flatnonzero(new)
+    return [*(c[starts] for c in columns), np.add.reduceat(times[order], starts) if len(starts) else times]
+
+
+def _by_bucket(bucket: np.ndarray, *columns: np.ndarray) -> pd.DataFrame:
+    """Rows sorted by ``bucket``, packed into one row for each."""
+    found, starts = np.unique(bucket, return_index=True)
+    ends = [*starts[1:], len(bucket)]
+    return pd.DataFrame({"bucket": found, "packed": [pack(*(c[a:b] for c in columns)) for a, b in zip(starts, ends)]})
+
+
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list, list[np.ndarray]]]:
-    """Texts' ids and token keys, in chunks of about :data:`CHUNK` tokens."""
+    """The other columns and the token keys of texts, the last column, in chunks of about :data:`CHUNK` tokens."""
     ids, keys, size = [], [], 0
     for batch in batches:
-        for row, text in zip(batch.iloc[:, 0], batch.text):
-            ids.append(row)
+        for *others, text in zip(*(batch[c] for c in batch)):
+            ids.append(others)
             keys.append(token_keys(text))
             size += len(keys[-1])
             if size >= CHUNK:
@@ -62,19 +129,20 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list, list[np.nda
         yield ids, keys
 
 
+def _pairs_of(keys: list[np.ndarray], tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in ``tokens``, all texts' tokens in a row, where a pair begins, and the number of its text."""
+    lengths = np.array([len(k) for k in keys])
+    last = np.zeros(len(tokens), dtype=bool)
+    last[np.cumsum(lengths) - 1] = True
+    return np.flatnonzero(~last), np.repeat(np.arange(len(keys)), lengths - 1)
+
+
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for _, keys in _chunks(batches):
         word, times = np.unique(np.concatenate(keys), return_counts=True)
         yield pd.DataFrame({"word": word, "times": times})
 
 
-def _count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for _, keys in _chunks(batches):
-        first, second = (np.concatenate([k[part] for k in keys]) for part in (slice(None, -1), slice(1, None)))
-        _, at, times = np.unique(pair_keys(first, second), return_index=True, return_counts=True)
-        yield pd.DataFrame({"word": first[at], "next": second[at], "times": times})
-
-
 def discounts(counts: dict[int, int]) -> dict[int, float]:
     """Good-Turing discounts for the counts up to :data:`LARGEST`, by how many n-grams have each count.
 
@@ -99,16 +167,42 @@ def _discounted(count: Column, by: dict[int, float]) -> Column:
 
 @dataclass(frozen=True)
 class Model:
-    """Tables ``words`` and ``pairs`` of log10 values, and what all tasks need to know."""
+    """The stored tables ``words``, with log10 values, and ``counts`` of pairs, and what all tasks need to know."""
 
     words: DataFrame
-    pairs: DataFrame
+    counts: DataFrame
+    discounts: dict[int, float]
+    numbers: Numbers
     tokens: int
     distinct: int
     unknown: float
 
+    @property
+    def pairs(self) -> DataFrame:
+        """``word``, ``next``, ``count`` and ``gain``: what a seen pair adds to the log-chance of its words."""
+        of_first = self.words.select("word", "total", "backoff")
+        both = _with_word(_with_word(self.counts, "word", of_first), "next", self.words.select("word", "chance"))
+        share = F.log10(_discounted(F.col("count"), self.discounts) / F.col("total"))
+        return both.select("word", "next", "count", (share - F.col("backoff") - F.col("chance")).cast("float").alias("gain"))
+
+
+def _with_word(table: DataFrame, column: str, words: DataFrame) -> DataFrame:
+    """Add what ``words`` has on the word in ``column``. Numbered words, at most :data:`NUMBERED`, are broadcast."""
+    words = words.withColumnRenamed("word", column)
+    numbered = F.col(column) >= 0
+    return table.where(numbered).join(F.broadcast(words.where(numbered)), column).unionByName(
+        table.where(~numbered).join(words.where(~numbered), column))
+
 
-def train(docs: DataFrame) -> Model:
+def _least(table: DataFrame, limit: int) -> int:
+    """The smallest count for which at most ``limit`` rows of ``table`` have it or a higher one."""
+    sizes = table.groupBy(F.least("count", F.lit(HOT)).alias("count")).agg(F.count("*").alias("n")).toArrow().to_pandas()
+    sizes = sizes.sort_values("count", ascending=False)
+    fitting = sizes["count"][sizes.n.cumsum() <= limit]
+    return int(fitting.min()) if len(fitting) else 1 << 62
+
+
+def train(docs: DataFrame, numbered: int = NUMBERED) -> Model:
     """Learn from the ``text`` of all rows of ``docs``; NULL and empty texts have an end alone.
 
     The counts and the model are written to a new folder of the shared work
@@ -116,64 +210,56 @@ def train(docs: DataFrame) -> Model:
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "katz")
-    texts = docs.select(F.lit(0).alias("row"), F.col("text").cast("binary").alias("text"))
+    texts = docs.select(F.col("text").cast("binary").alias("text"))
     sizes = [F.count_if(F.col("count") == r).alias(str(r)) for r in range(1, LARGEST + 2)]
 
-    def counted(name: str, count: Callable, schema: str, keys: list[str]) -> tuple[DataFrame, dict]:
-        seen = Observation()
+    def stored(table: DataFrame, name: str) -> DataFrame:
         path = os.path.join(folder, name)
-        (texts.mapInPandas(count, schema).groupBy(*keys).agg(F.sum("times").alias("count"))
-         .observe(seen, *sizes, F.count("*").alias("distinct"), F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"))
-         .write.parquet(path))
-        return spark.read.parquet(path), seen.get
+        table.write.option("compression", "zstd").parquet(path)
+        return spark.read.parquet(path)
 
-    words, of_words = counted("word-counts", _count_words, "word long, times long", ["word"])
-    pairs, of_pairs = counted("pair-counts", _count_pairs, "word long, next long, times long", ["word", "next"])
+    def counted(table: DataFrame, name: str) -> tuple[DataFrame, dict]:
+        seen = Observation()
+        found = stored(table.observe(seen, *sizes, F.count("*").alias("distinct"),
+                                     F.coalesce(F.sum("count"), F.lit(0)).alias("tokens")), name)
+        return found, seen.get
+
+    words, of_words = counted(texts.mapInPandas(_count_words, "word long, times long")
+                              .groupBy("word").agg(F.sum("times").alias("count")), "word-counts")
+    top = words.where(F.col("count") >= _least(words, numbered)).toArrow().to_pandas().sort_values(["count", "word"], ascending=[False, True])
+    order = np.argsort(top.word.to_numpy())
+    numbers = Numbers(top.word.to_numpy()[order], order.astype(np.int64), int((top["count"] >= HOT).sum()), 1 + of_words["tokens"] // BUCKET)
+    shared = spark.sparkContext.broadcast(numbers)
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, keys in _chunks(batches):
+            tokens = shared.value.of(np.concatenate(keys))
+            at, _ = _pairs_of(keys, tokens)
+            first, second = tokens[at], tokens[at + 1]
+            yield _by_bucket(*combine(np.ones(len(at), dtype=np.int64), shared.value.bucket(first, second), first, second))
+
+    def merge(bucket: pd.DataFrame) -> pd.DataFrame:
+        first, second, times = np.concatenate([unpack(p, 3) for p in bucket.packed], axis=1)
+        return pd.DataFrame(dict(zip(("word", "next", "count"), combine(times, first, second))))
+
+    pairs, of_pairs = counted(texts.mapInPandas(split, "bucket long, packed binary").repartition(numbers.buckets, "bucket")
+                              .groupBy("bucket").applyInPandas(merge, "word long, next long, count long"), "pair-counts")
     by_word, by_pair = (discounts({r: of[str(r)] for r in range(1, LARGEST + 2)}) for of in (of_words, of_pairs))
-    total = of_words["tokens"] + 1
-    chances = words.select("word", "count", (_discounted(F.col("count"), by_word) / total).alias("chance"))
-    unknown = 1 - (chances.agg(F.sum("chance")).first()[0] or 0.0)
+    number = F.pandas_udf(lambda keys: pd.Series(shared.value.of(keys.to_numpy(np.int64))), "long")
+    chances = words.select(number("word").alias("word"), "count", (_discounted(F.col("count"), by_word) / (of_words["tokens"] + 1)).alias("chance"))
+    unknown = 1 - (words.agg(F.sum(_discounted(F.col("count"), by_word) / (of_words["tokens"] + 1))).first()[0] or 0.0)
 
-    followers = pairs.withColumn("kept", _discounted(F.col("count"), by_pair)).join(
-        chances.select(F.col("word").alias("next"), F.col("chance").alias("next_chance")), "next")
-    seen = followers.groupBy("word").agg(F.sum("kept").alias("kept"), F.sum("next_chance").alias("covered"))
+    seen = (_with_word(pairs, "next", chances.select("word", "chance")).groupBy("word")
+            .agg(F.sum(_discounted(F.col("count"), by_pair)).alias("kept"), F.sum("chance").alias("covered")))
     spare = F.col("count") - F.coalesce("kept", F.lit(0.0))
     contexts = chances.join(seen, "word", "left").withColumn("total", F.when(spare > 1e-6, F.col("count")).otherwise(F.col("count") + 1))
     backoff = (F.col("total") - F.coalesce("kept", F.lit(0.0))) / F.col("total") / (1 - F.coalesce("covered", F.lit(0.0)))
-    path = os.path.join(folder, "words")
-    (contexts.select("word", "count", "total", F.log10("chance").alias("chance"),
-                     F.when(F.col("word") == int(END), 0.0).otherwise(F.log10(backoff)).alias("backoff"))
-     .write.parquet(path))
-    words = spark.read.parquet(path)
-    path = os.path.join(folder, "pairs")
-    key = F.pandas_udf(lambda a, b: pd.Series(pair_keys(a.to_numpy(np.int64), b.to_numpy(np.int64))), "long")
-    (followers.join(words.select("word", "total", "backoff"), "word")
-     .select(key("word", "next").alias("pair"), "count",
-             (F.log10(F.col("kept") / F.col("total")) - F.col("backoff") - F.log10("next_chance")).cast("float").alias("gain"))
-     .write.parquet(path))
-    return Model(words, spark.read.parquet(path), of_words["tokens"], of_words["distinct"], float(np.log10(unknown)))
-
-
-def _frequent(table: DataFrame, limit: int) -> pd.DataFrame:
-    """The rows of ``table`` with the highest counts, at most ``limit``, sorted by the first column."""
-    sizes = table.groupBy(F.least("count", F.lit(1 << 16)).alias("count")).agg(F.count("*").alias("n")).toArrow().to_pandas()
-    sizes = sizes.sort_values("count", ascending=False)
-    fitting = sizes["count"][sizes.n.cumsum() <= limit]
-    least = int(fitting.min()) if len(fitting) else 1 << 62
-    return table.where(F.col("count") >= least).toArrow().to_pandas().sort_values(table.columns[0])
-
-
-def _present(pairs: DataFrame, bits: int) -> np.ndarray:
-    """A bit for each remainder of a pair's key, set where the model has such a pair."""
-    rest = F.pmod("pair", F.lit(bits))
-    rows = (pairs.groupBy(F.shiftright(rest, 6).alias("at"))
-            .agg(F.bit_or(F.expr(f"shiftleft(1L, CAST(pmod(pair, {bits}) & 63 AS INT))")).alias("set")).toArrow())
-    found = np.zeros(bits // 64, dtype=np.int64)
-    found[rows["at"].to_numpy()] = rows["set"].to_numpy()
-    return found.view(np.uint64)
+    words = stored(contexts.select("word", "count", "total", F.log10("chance").alias("chance"),
+                                   F.when(F.col("word") == int(numbers.of(END)[0]), 0.0).otherwise(F.log10(backoff)).alias("backoff")), "words")
+    return Model(words, pairs, by_pair, numbers, of_words["tokens"], of_words["distinct"], float(np.log10(unknown)))
 
 
-def score(docs: DataFrame, model: Model, frequent: int = FREQUENT, bits: int = PRESENT_BITS) -> DataFrame:
+def score(docs: DataFrame, model: Model, frequent: int = FREQUENT) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` of every row of ``docs``.
 
     ``score`` is the model's log10 chance of the whole text. ``base_score``
@@ -182,54 +268,84 @@ def score(docs: DataFrame, model: Model, frequent: int = FREQUENT, bits: int = P
     """
     spark = docs.sparkSession
     base = float(np.log10(model.tokens + model.distinct + 1))
-    words = model.words.select("word", "count", F.log10(F.col("count") + 1).alias("base"), (F.col("chance") + F.col("backoff")).alias("value"))
-    shared = spark.sparkContext.broadcast((
-        [c.to_numpy() for _, c in _frequent(words, frequent).items()],
-        [c.to_numpy() for _, c in _frequent(model.pairs, frequent).items()], _present(model.pairs, bits)))
+    value = F.col("chance") + F.col("backoff")
+    top = model.words.where("word >= 0").select("word", F.log10(F.col("count") + 1).alias("base"), value.alias("value")).toArrow().to_pandas().sort_values("word")
+    best = model.pairs.where(F.col("count") >= _least(model.counts, frequent)).toArrow().to_pandas()
+    best = best.assign(pair=pair_keys(best.word.to_numpy(np.int64), best.next.to_numpy(np.int64))).sort_values("pair")
+    shared = spark.sparkContext.broadcast((model.numbers, top.base.to_numpy(), top.value.to_numpy(), best.pair.to_numpy(), best.gain.to_numpy(np.float64)))
+    unknown = model.unknown
+    sums = ["row", "doc_id", "tokens", "known", "base", "value"]
 
     def look_up(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = np.minimum(np.searchsorted(table, keys), max(len(table) - 1, 0))
         return at, table[at] == keys if len(table) else np.zeros(len(keys), dtype=bool)
 
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        (word, _, word_base, word_value), (pair, _, gain), present = shared.value
-        for rows, keys in _chunks(batches):
-            ids, lengths = np.array(rows), np.array([len(k) for k in keys])
-            parts = [np.zeros(len(ids)) for _ in range(3)]
-            one = np.repeat(np.arange(len(ids)), lengths)
-            two = np.repeat(np.arange(len(ids)), lengths - 1)
-            tokens = np.concatenate(keys)
-            pairs = pair_keys(*(np.concatenate([k[part] for k in keys]) for part in (slice(None, -1), slice(1, None))))
-            left = []
-            for kind, doc, grams in ((1, one, tokens), (2, two, pairs)):
-                distinct, back = np.unique(grams, return_inverse=True)
-                at, has = look_up(word if kind == 1 else pair, distinct)
-                if kind == 1:
-                    columns = [np.where(has, c[at], 0) if len(c) else np.zeros(len(at)) for c in (np.ones(len(word)), word_base, word_value)]
-                    asked = ~has
-                else:
-                    columns = [None, None, np.where(has, gain[at], 0) if len(gain) else np.zeros(len(at))]
-                    spot = distinct % bits
-                    asked = ~has & (present[spot >> 6] >> (spot & 63).astype(np.uint64) & np.uint64(1) == 1)
-                for part, column in zip(parts, columns):
-                    if column is not None:
-                        part += np.bincount(doc, column[back], len(ids))
-                rest = asked[back]
-                left.append(pd.DataFrame({"kind": kind, "gram": grams[rest], "row": ids[doc[rest]]}))
-            yield pd.DataFrame({"kind": 0, "gram": ids, "row": ids, "tokens": lengths, "known": parts[0].astype(np.int64),
-                                "base": parts[1], "value": parts[2]})
-            yield pd.concat(left).assign(tokens=0, known=0, base=0.0, value=0.0)
-
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("binary").alias("text"))
-    sums = texts.select("row", "text").mapInPandas(
-        split, "kind int, gram long, row long, tokens long, known long, base double, value double")
-    table = (words.select(F.lit(1).alias("kind"), F.col("word").alias("gram"), F.col("base").alias("b"), F.col("value").alias("v"))
-             .unionByName(model.pairs.select(F.lit(2).alias("kind"), F.col("pair").alias("gram"), F.lit(0.0).alias("b"),
-                                             F.col("gain").cast("double").alias("v"))))
-    is_word = F.col("kind") == 1
-    scores = (sums.join(table, ["kind", "gram"], "left").groupBy("row").agg(
-        F.sum("tokens").alias("n_tokens"),
-        F.sum(F.col("known") + F.when(is_word & F.col("v").isNotNull(), 1).otherwise(0)).alias("n_known"),
-        (F.sum(F.col("base") + F.coalesce("b", F.lit(0.0))) - base * F.sum("tokens")).alias("base_score"),
-        F.sum(F.col("value") + F.coalesce("v", F.when(is_word, model.unknown).otherwise(0.0))).alias("score")))
-    return texts.select("row", "doc_id").join(scores, "row").drop("row")
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        numbers, word_base, word_value, pair, gain = shared.value
+        for ids, keys in _chunks(batches):
+            rows, lengths = np.array([row for row, _ in ids], dtype=np.int64), np.array([len(k) for k in keys])
+            tokens = numbers.of(np.concatenate(keys))
+            text, has = np.repeat(np.arange(len(rows)), lengths), tokens >= 0
+            places, of_pair = _pairs_of(keys, tokens)
+            first, second = tokens[places], tokens[places + 1]
+            at, common = look_up(pair, pair_keys(first, second))
+            total = np.bincount(text[has], word_value[tokens[has]], len(rows)) + np.bincount(of_pair[common], gain[at[common]], len(rows))
+            yield pd.DataFrame({"bucket": rows % numbers.buckets, "packed": None, "row": rows, "doc_id": [doc for _, doc in ids], "tokens": lengths,
+                                "known": np.bincount(text[has], minlength=len(rows)),
+                                "base": np.bincount(text[has], word_base[tokens[has]], len(rows)), "value": total})
+            first, second = np.append(first[~common], tokens[~has]), np.append(second[~common], np.full((~has).sum(), ALONE))
+            row = rows[np.append(of_pair[~common], text[~has])]
+            yield _by_bucket(*combine(np.ones(len(row), dtype=np.int64), numbers.bucket(first, second), first, second, row)).assign(
+                row=0, doc_id=None, tokens=0, known=0, base=0.0, value=0.0)
+
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+            first, second, count, gain = (c.to_numpy() for c in pa.Table.from_batches(held).columns)
+            bucket = shared.value[0].bucket(first, second)
+            order = np.argsort(bucket, kind="stable")
+            columns = (first, second, count, gain.view(np.int32))
+            return pa.RecordBatch.from_pandas(_by_bucket(bucket[order], *(c[order] for c in columns)), preserve_index=False)
+
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += len(batch)
+            if size >= CHUNK:
+                yield packed(held)
+                held, size = [], 0
+        if size:
+            yield packed(held)
+
+    def answer(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        first, second, count, gain = np.concatenate([np.empty((4, 0), dtype=np.int64), *(unpack(p, 4) for p in known.packed)], axis=1)
+        grams = pair_keys(first, second)
+        order = np.argsort(grams)
+        grams, count, gain = grams[order], count[order], gain[order].astype(np.int32).view(np.float32).astype(np.float64)
+        found = [asked.loc[asked.packed.isna(), sums]]
+        for packed in asked.packed.dropna():
+            first, second, row, times = unpack(packed, 4)
+            at, has = look_up(grams, pair_keys(first, second))
+            alone = second == ALONE
+            of, back = np.unique(row, return_inverse=True)
+            worth = np.where(alone, unknown, 0.0)
+            worth[has] = gain[at[has]]
+            word = alone & has
+            found.append(pd.DataFrame({
+                "row": of, "doc_id": None, "tokens": 0, "known": np.bincount(back[word], times[word], len(of)).astype(np.int64),
+                "base": np.bincount(back[word], times[word] * np.log10(count[at[word]] + 1), len(of)),
+                "value": np.bincount(back, times * worth, len(of))}))
+        return pd.concat(found)
+
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("string"), F.col("text").cast("binary").alias("text"))
+    schema = "row long, doc_id string, tokens long, known long, base double, value double"
+    asked = texts.mapInPandas(ask, f"bucket long, packed binary, {schema}")
+    grams = model.pairs.unionByName(model.words.where("word < 0").select(
+        "word", F.lit(int(ALONE)).alias("next"), "count", value.cast("float").alias("gain")))
+    known = grams.mapInArrow(offer, "bucket long, packed binary")
+    buckets = model.numbers.buckets
+    return (asked.repartition(buckets, "bucket").groupBy("bucket").cogroup(known.repartition(buckets, "bucket").groupBy("bucket"))
+            .applyInPandas(answer, schema)
+            .groupBy("row").agg(F.max("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"),
+                                F.sum("tokens").alias("n_tokens"), F.sum("known").alias("n_known"),
+                                (F.sum("base") - base * F.sum("tokens")).alias("base_score"), F.sum("value").alias("score"))
+            .drop("row"))

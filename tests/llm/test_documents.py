@@ -204,6 +204,30 @@ def test_toxicity_on_held_out_texts(spark, empty):
     assert all(0 <= r[0] < 0.5 for r in odd)
 
 
+def plain_katz(train, asked):
+    """Log10 chances of texts by the textbook recursion, word by word."""
+    split = lambda t: [*t.split(), None]
+    words = Counter(w for t in train for w in split(t))
+    pairs = Counter(p for t in train for p in zip(split(t), split(t)[1:]))
+    of_words, of_pairs = (katz.discounts(Counter(c.values())) for c in (words, pairs))
+    after = defaultdict(dict)
+    for (a, b), n in pairs.items():
+        after[a][b] = n * of_pairs.get(n, 1.0)
+    low = {w: n * of_words.get(n, 1.0) / (sum(words.values()) + 1) for w, n in words.items()}
+    unknown = 1 - sum(low.values())
+
+    def chance(word, before):
+        if before not in words:
+            return low.get(word, unknown)
+        kept = after[before]
+        total = words[before] + (words[before] - sum(kept.values()) <= 1e-6)
+        if word in kept:
+            return kept[word] / total
+        return (1 - sum(kept.values()) / total) / (1 - sum(low[w] for w in kept)) * low.get(word, unknown)
+
+    return [sum(math.log10(chance(b, a)) for a, b in zip(["not a word", *split(t)], split(t))) for t in asked]
+
+
 def test_language_model_scores(spark, docs, empty):
     rng = np.random.default_rng(5)
     texts = [" ".join(f"t{min(x, 30)}" for x in rng.geometric(0.2, 60)) for _ in range(40)]
@@ -211,12 +235,10 @@ def test_language_model_scores(spark, docs, empty):
     model = katz.train(made)
     chances = {r.word: 10 ** r.chance for r in model.words.collect()}
     assert math.isclose(sum(chances.values()) + 10 ** model.unknown, 1, rel_tol=1e-9)
-    gains = {r.pair: r.gain for r in model.pairs.collect()}
-    every = np.array(list(chances), dtype=np.int64)
+    gains = {(r.word, r.next): r.gain for r in model.pairs.collect()}
     for row in model.words.collect():
-        if row.word != katz.END:
-            after = katz.pair_keys(np.full(len(every), row.word), every)
-            total = sum(10 ** (row.backoff + gains.get(k, 0.0)) * chances[w] for k, w in zip(after.tolist(), every.tolist()))
+        if row.word != model.numbers.of(katz.END)[0]:
+            total = sum(10 ** (row.backoff + gains.get((row.word, w), 0.0)) * chances[w] for w in chances)
             assert math.isclose(total + 10 ** (row.backoff + model.unknown), 1, rel_tol=1e-5)
     few, many = (sorted(katz.score(made, model, frequent=n).collect()) for n in (3, 1 << 18))
     for a, b in zip(few, many):
@@ -231,12 +253,33 @@ def test_language_model_scores(spark, docs, empty):
     assert katz.score(docs, katz.train(empty)).count() == len(TEXTS)
 
 
+def test_language_model_equals_the_plain_recursion(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    texts = [" ".join(f"t{x}" for x in rng.geometric(0.05, int(rng.integers(0, 80)))) for _ in range(60)]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    wanted = plain_katz(texts[:40], texts)
+    for numbered, bucket, hot in ((1 << 20, 1 << 21, 1 << 16), (9, 300, 100), (0, 100, 5)):
+        monkeypatch.setattr(katz, "BUCKET", bucket)
+        monkeypatch.setattr(katz, "HOT", hot)
+        model = katz.train(made.where("doc_id < 40"), numbered)
+        for frequent in (5, 1 << 18):
+            rows = sorted(katz.score(made, model, frequent).collect())
+            assert np.allclose([r.score for r in rows], wanted, rtol=1e-6)
+            known = {w for t in texts[:40] for w in t.split()}
+            assert [r.n_known for r in rows] == [1 + sum(w in known for w in t.split()) for t in texts]
+
+
+def test_packed_columns_come_back():
+    columns = np.array([[-(1 << 62), -5, 3, 3], [1 << 62, 0, -1, 7]])
+    assert (katz.unpack(katz.pack(*columns), 2) == columns).all()
+
+
 def test_language_model_knows_pairs_seen_once(spark):
     texts = ["red fox runs home", "red fox sleeps", "old dog runs", "old owl sleeps home"]
     model = katz.train(spark.createDataFrame([(t,) for t in texts], "text string"))
     counts = Counter(p for t in texts for p in zip(t.split(), [*t.split()[1:], ""]))
-    key = lambda pair: int(katz.pair_keys(*(katz.token_keys(w.encode())[:1] for w in pair))[0])
-    assert {r.pair: r["count"] for r in model.pairs.collect()} == {key(p): n for p, n in counts.items()}
+    key = lambda pair: tuple(int(model.numbers.of(katz.token_keys(w.encode())[:1])[0]) for w in pair)
+    assert {(r.word, r.next): r["count"] for r in model.pairs.collect()} == {key(p): n for p, n in counts.items()}
     asked = spark.createDataFrame([(0, "dog runs"), (1, "dog sleeps")], "doc_id long, text string")
     seen, unseen = (r.score for r in sorted(katz.score(asked, model).collect()))
     assert seen > unseen
