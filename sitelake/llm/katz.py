@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -34,8 +34,10 @@ LARGEST = 5
 NUMBERED = 1 << 20
 #: At most this many of the most frequent pairs are known to all tasks; others are looked up in their bucket.
 FREQUENT = 1 << 18
-#: Tokens that a task combines before it hands on counts, and tokens for which there is a bucket.
-CHUNK = BUCKET = 1 << 21
+#: Tokens that a task combines before it hands on counts.
+CHUNK = 1 << 20
+#: There is a bucket for each so many tokens.
+BUCKET = 1 << 22
 #: The pairs of words with this count or more are spread over all buckets.
 HOT = 1 << 16
 
@@ -97,14 +99,32 @@ def unpack(packed: bytes, columns: int) -> np.ndarray:
     return table
 
 
-def combine(times: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
-    """The distinct rows of ``columns``, sorted, and the sum of ``times`` of each."""
-    order = np.lexsort(columns[::-1])
-    columns = [c[order] for c in columns]
-    new = np.ones(len(order), dtype=bool)
+def combine(times: np.ndarray | None, *columns: np.ndarray) -> list[np.ndarray]:
+    """The distinct rows of ``columns``, sorted, and the sum of ``times`` of each, or how often each occurs."""
+    if not len(columns[0]):
+        return [*columns, np.zeros(0, dtype=np.int64)]
+    bits = [int(c.max()).bit_length() for c in columns]
+    fused = sum(bits) < 64 and min(c.min() for c in columns) >= 0
+    if fused:
+        key = columns[0]
+        for column, width in zip(columns[1:], bits[1:]):
+            key = key << width | column
+        columns = [key]
+    if fused and times is None:
+        columns = [np.sort(key)]
+    else:
+        order = np.argsort(key) if fused else np.lexsort(columns[::-1])
+        columns = [c[order] for c in columns]
+        times = None if times is None else times[order]
+    new = np.ones(len(columns[0]), dtype=bool)
     new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
     starts = np.flatnonzero(new)
-    return [*(c[starts] for c in columns), np.add.reduceat(times[order], starts) if len(starts) else times]
+    sums = np.diff(starts, append=len(new)) if times is None else np.add.reduceat(times, starts)
+    found = [c[starts] for c in columns]
+    if fused:
+        ends = np.cumsum(bits[::-1])[::-1]
+        found = [found[0] >> (end - width) & ((1 << width) - 1) for end, width in zip(ends.tolist(), bits)]
+    return [*found, sums]
 
 
 def _by_bucket(bucket: np.ndarray, *columns: np.ndarray) -> pd.DataFrame:
@@ -165,9 +185,18 @@ def _discounted(count: Column, by: dict[int, float]) -> Column:
     return count * factor
 
 
+def _discounted_array(count: np.ndarray, by: dict[int, float]) -> np.ndarray:
+    """Counts times their discounts."""
+    return count * np.array([1.0, *(by[r] for r in range(1, LARGEST + 1)), 1.0])[np.minimum(count, LARGEST + 1)]
+
+
 @dataclass(frozen=True)
 class Model:
-    """The stored tables ``words``, with log10 values, and ``counts`` of pairs, and what all tasks need to know."""
+    """The stored tables ``words``, with log10 values, and ``counts`` of pairs, and what all tasks need to know.
+
+    ``counts`` has a row for each pair with a word that has no number, and one
+    with all other pairs for each bucket.
+    """
 
     words: DataFrame
     counts: DataFrame
@@ -176,15 +205,34 @@ class Model:
     tokens: int
     distinct: int
     unknown: float
+    lengths: list[int]
 
-    @property
-    def pairs(self) -> DataFrame:
-        """``word``, ``next``, ``count`` and ``gain``: what a seen pair adds to the log-chance of its words."""
+    def numbered_pairs(self, least: int = 1) -> DataFrame:
+        """``word``, ``next`` and ``count`` of the pairs of numbered words with this count or more."""
+        def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for packed in batch.packed:
+                    pairs = unpack(packed, 3)
+                    yield pd.DataFrame(dict(zip(("word", "next", "count"), pairs[:, pairs[2] >= least])))
+
+        return self.counts.where("packed IS NOT NULL").select("packed").mapInPandas(rows, "word long, next long, count long")
+
+    def other_pairs(self) -> DataFrame:
+        """``word``, ``next`` and ``count`` of the pairs with a word that has no number."""
+        return self.counts.where("packed IS NULL").select("word", "next", "count")
+
+    def gains(self, pairs: DataFrame) -> DataFrame:
+        """Add ``gain`` to pairs: what each adds to the log-chance of its words."""
         of_first = self.words.select("word", "total", "backoff")
-        both = _with_word(_with_word(self.counts, "word", of_first), "next", self.words.select("word", "chance"))
+        both = _with_word(_with_word(pairs, "word", of_first), "next", self.words.select("word", "chance"))
         share = F.log10(_discounted(F.col("count"), self.discounts) / F.col("total"))
         return both.select("word", "next", "count", (share - F.col("backoff") - F.col("chance")).cast("float").alias("gain"))
 
+    @property
+    def pairs(self) -> DataFrame:
+        """``word``, ``next``, ``count`` and ``gain`` of all pairs."""
+        return self.gains(self.numbered_pairs().unionByName(self.other_pairs()))
+
 
 def _with_word(table: DataFrame, column: str, words: DataFrame) -> DataFrame:
     """Add what ``words`` has on the word in ``column``. Numbered words, at most :data:`NUMBERED`, are broadcast."""
@@ -194,12 +242,10 @@ def _with_word(table: DataFrame, column: str, words: DataFrame) -> DataFrame:
         table.where(~numbered).join(words.where(~numbered), column))
 
 
-def _least(table: DataFrame, limit: int) -> int:
-    """The smallest count for which at most ``limit`` rows of ``table`` have it or a higher one."""
-    sizes = table.groupBy(F.least("count", F.lit(HOT)).alias("count")).agg(F.count("*").alias("n")).toArrow().to_pandas()
-    sizes = sizes.sort_values("count", ascending=False)
-    fitting = sizes["count"][sizes.n.cumsum() <= limit]
-    return int(fitting.min()) if len(fitting) else 1 << 62
+def _least(sizes: list[int], limit: int) -> int:
+    """The smallest power of two for which at most ``limit`` counts are as high, given how many have each bit length less one."""
+    above = np.cumsum(sizes[::-1])[::-1]
+    return 1 << int((above > limit).sum())
 
 
 def train(docs: DataFrame, numbered: int = NUMBERED) -> Model:
@@ -218,45 +264,68 @@ def train(docs: DataFrame, numbered: int = NUMBERED) -> Model:
         table.write.option("compression", "zstd").parquet(path)
         return spark.read.parquet(path)
 
-    def counted(table: DataFrame, name: str) -> tuple[DataFrame, dict]:
-        seen = Observation()
-        found = stored(table.observe(seen, *sizes, F.count("*").alias("distinct"),
-                                     F.coalesce(F.sum("count"), F.lit(0)).alias("tokens")), name)
-        return found, seen.get
-
-    words, of_words = counted(texts.mapInPandas(_count_words, "word long, times long")
-                              .groupBy("word").agg(F.sum("times").alias("count")), "word-counts")
-    top = words.where(F.col("count") >= _least(words, numbered)).toArrow().to_pandas().sort_values(["count", "word"], ascending=[False, True])
+    seen = Observation()
+    words = stored(texts.mapInPandas(_count_words, "word long, times long").groupBy("word").agg(F.sum("times").alias("count")).observe(
+        seen, *sizes, *(F.count_if(F.floor(F.log2("count")) == k).alias(f"length{k}") for k in range(63)),
+        F.count("*").alias("distinct"), F.coalesce(F.sum("count"), F.lit(0)).alias("tokens")), "word-counts")
+    of_words = seen.get
+    by_word = discounts({r: of_words[str(r)] for r in range(1, LARGEST + 2)})
+    least = _least([of_words[f"length{k}"] for k in range(63)], numbered)
+    top = words.where(F.col("count") >= least).toArrow().to_pandas().sort_values(["count", "word"], ascending=[False, True])
     order = np.argsort(top.word.to_numpy())
     numbers = Numbers(top.word.to_numpy()[order], order.astype(np.int64), int((top["count"] >= HOT).sum()), 1 + of_words["tokens"] // BUCKET)
     shared = spark.sparkContext.broadcast(numbers)
+    top_chances = spark.sparkContext.broadcast(_discounted_array(top["count"].to_numpy(np.int64), by_word) / (of_words["tokens"] + 1))
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, keys in _chunks(batches):
             tokens = shared.value.of(np.concatenate(keys))
             at, _ = _pairs_of(keys, tokens)
             first, second = tokens[at], tokens[at + 1]
-            yield _by_bucket(*combine(np.ones(len(at), dtype=np.int64), shared.value.bucket(first, second), first, second))
+            numbered = (first >= 0) & (second >= 0)
+            for part in (numbered, ~numbered):
+                yield _by_bucket(*combine(None, shared.value.bucket(first[part], second[part]), first[part], second[part]))
 
     def merge(bucket: pd.DataFrame) -> pd.DataFrame:
         first, second, times = np.concatenate([unpack(p, 3) for p in bucket.packed], axis=1)
-        return pd.DataFrame(dict(zip(("word", "next", "count"), combine(times, first, second))))
+        numbered = (first >= 0) & (second >= 0)
+        top, rest = (combine(times[part], first[part], second[part]) for part in (numbered, ~numbered))
+        of_count = np.bincount(np.minimum(np.append(top[2], rest[2]), LARGEST + 2), minlength=LARGEST + 3)[:LARGEST + 2]
+        lengths = np.bincount(np.log2(top[2]).astype(np.int64), minlength=63)
+        packed = pd.DataFrame({"bucket": bucket.bucket.iloc[:1], "packed": [pack(*top)], "sizes": [[*of_count, *lengths]], "word": 0, "next": 0, "count": 0})
+        return pd.concat([packed, pd.DataFrame(dict(zip(("word", "next", "count"), rest))).assign(
+            bucket=bucket.bucket.iloc[0], packed=None, sizes=None)[list(packed)]])
+
+    pairs = stored(texts.mapInPandas(split, "bucket long, packed binary").repartition(numbers.buckets, "bucket").groupBy("bucket")
+                   .applyInPandas(merge, "bucket long, packed binary, sizes array<long>, word long, next long, count long"), "pair-counts")
+    of_pairs = {r.pos: r.n for r in pairs.select(F.posexplode("sizes")).groupBy("pos").agg(F.sum("col").alias("n")).collect()}
+    by_pair = discounts({r: of_pairs.get(r, 0) for r in range(1, LARGEST + 2)})
+
+    def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for packed in batch.packed:
+                first, second, times = unpack(packed, 3)
+                starts = np.flatnonzero(np.diff(first, prepend=-1))
+                if len(starts):
+                    yield pd.DataFrame({"word": first[starts], "kept": np.add.reduceat(_discounted_array(times, by_pair), starts),
+                                        "covered": np.add.reduceat(top_chances.value[second], starts)})
 
-    pairs, of_pairs = counted(texts.mapInPandas(split, "bucket long, packed binary").repartition(numbers.buckets, "bucket")
-                              .groupBy("bucket").applyInPandas(merge, "word long, next long, count long"), "pair-counts")
-    by_word, by_pair = (discounts({r: of[str(r)] for r in range(1, LARGEST + 2)}) for of in (of_words, of_pairs))
     number = F.pandas_udf(lambda keys: pd.Series(shared.value.of(keys.to_numpy(np.int64))), "long")
     chances = words.select(number("word").alias("word"), "count", (_discounted(F.col("count"), by_word) / (of_words["tokens"] + 1)).alias("chance"))
     unknown = 1 - (words.agg(F.sum(_discounted(F.col("count"), by_word) / (of_words["tokens"] + 1))).first()[0] or 0.0)
 
-    seen = (_with_word(pairs, "next", chances.select("word", "chance")).groupBy("word")
-            .agg(F.sum(_discounted(F.col("count"), by_pair)).alias("kept"), F.sum("chance").alias("covered")))
+    model = Model(words, pairs, by_pair, numbers, of_words["tokens"], of_words["distinct"], float(np.log10(unknown)),
+                  [of_pairs.get(LARGEST + 2 + k, 0) for k in range(63)])
+    others = _with_word(model.other_pairs(), "next", chances.select("word", "chance")).select(
+        "word", _discounted(F.col("count"), by_pair).alias("kept"), F.col("chance").alias("covered"))
+    seen = (pairs.where("packed IS NOT NULL").select("packed").mapInPandas(follow, "word long, kept double, covered double")
+            .unionByName(others).groupBy("word").agg(F.sum("kept").alias("kept"), F.sum("covered").alias("covered")))
     spare = F.col("count") - F.coalesce("kept", F.lit(0.0))
     contexts = chances.join(seen, "word", "left").withColumn("total", F.when(spare > 1e-6, F.col("count")).otherwise(F.col("count") + 1))
     backoff = (F.col("total") - F.coalesce("kept", F.lit(0.0))) / F.col("total") / (1 - F.coalesce("covered", F.lit(0.0)))
     words = stored(contexts.select("word", "count", "total", F.log10("chance").alias("chance"),
                                    F.when(F.col("word") == int(numbers.of(END)[0]), 0.0).otherwise(F.log10(backoff)).alias("backoff")), "words")
-    return Model(words, pairs, by_pair, numbers, of_words["tokens"], of_words["distinct"], float(np.log10(unknown)))
+    return replace(model, words=words)
 
 
 def score(docs: DataFrame, model: Model, frequent: int = FREQUENT) -> DataFrame:
@@ -269,10 +338,11 @@ def score(docs: DataFrame, model: Model, frequent: int = FREQUENT) -> DataFrame:
     spark = docs.sparkSession
     base = float(np.log10(model.tokens + model.distinct + 1))
     value = F.col("chance") + F.col("backoff")
-    top = model.words.where("word >= 0").select("word", F.log10(F.col("count") + 1).alias("base"), value.alias("value")).toArrow().to_pandas().sort_values("word")
-    best = model.pairs.where(F.col("count") >= _least(model.counts, frequent)).toArrow().to_pandas()
+    top = model.words.where("word >= 0").select("word", "count", "total", "chance", "backoff").toArrow().to_pandas().sort_values("word")
+    best = model.gains(model.numbered_pairs(_least(model.lengths, frequent))).toArrow().to_pandas()
     best = best.assign(pair=pair_keys(best.word.to_numpy(np.int64), best.next.to_numpy(np.int64))).sort_values("pair")
-    shared = spark.sparkContext.broadcast((model.numbers, top.base.to_numpy(), top.value.to_numpy(), best.pair.to_numpy(), best.gain.to_numpy(np.float64)))
+    shared = spark.sparkContext.broadcast((model.numbers, *(top[c].to_numpy() for c in top.columns[1:]), best.pair.to_numpy(), best.gain.to_numpy(np.float64)))
+    by_pair = model.discounts
     unknown = model.unknown
     sums = ["row", "doc_id", "tokens", "known", "base", "value"]
 
@@ -281,7 +351,8 @@ def score(docs: DataFrame, model: Model, frequent: int = FREQUENT) -> DataFrame:
         return at, table[at] == keys if len(table) else np.zeros(len(keys), dtype=bool)
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers, word_base, word_value, pair, gain = shared.value
+        numbers, count, _, chance, backoff, pair, gain = shared.value
+        word_base, word_value = np.log10(count + 1), chance + backoff
         for ids, keys in _chunks(batches):
             rows, lengths = np.array([row for row, _ in ids], dtype=np.int64), np.array([len(k) for k in keys])
             tokens = numbers.of(np.concatenate(keys))
@@ -294,9 +365,10 @@ def score(docs: DataFrame, model: Model, frequent: int = FREQUENT) -> DataFrame:
                                 "known": np.bincount(text[has], minlength=len(rows)),
                                 "base": np.bincount(text[has], word_base[tokens[has]], len(rows)), "value": total})
             first, second = np.append(first[~common], tokens[~has]), np.append(second[~common], np.full((~has).sum(), ALONE))
-            row = rows[np.append(of_pair[~common], text[~has])]
-            yield _by_bucket(*combine(np.ones(len(row), dtype=np.int64), numbers.bucket(first, second), first, second, row)).assign(
-                row=0, doc_id=None, tokens=0, known=0, base=0.0, value=0.0)
+            text, numbered = np.append(of_pair[~common], text[~has]), (first >= 0) & (second >= 0)
+            for part in (numbered, ~numbered):
+                bucket, one, two, of, times = combine(None, numbers.bucket(first[part], second[part]), first[part], second[part], text[part])
+                yield _by_bucket(bucket, one, two, rows[of], times).assign(row=0, doc_id=None, tokens=0, known=0, base=0.0, value=0.0)
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def packed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -317,10 +389,17 @@ def score(docs: DataFrame, model: Model, frequent: int = FREQUENT) -> DataFrame:
             yield packed(held)
 
     def answer(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        first, second, count, gain = np.concatenate([np.empty((4, 0), dtype=np.int64), *(unpack(p, 4) for p in known.packed)], axis=1)
-        grams = pair_keys(first, second)
+        _, _, total, chance, backoff, _, _ = shared.value
+        grams, counts, gains = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)], [np.empty(0)]
+        for packed, has_gain in zip(known.packed, known.has_gain):
+            first, second, count, *gain = unpack(packed, 4 if has_gain else 3)
+            grams.append(pair_keys(first, second))
+            counts.append(count)
+            gains.append(gain[0].astype(np.int32).view(np.float32) if has_gain else
+                         np.log10(_discounted_array(count, by_pair) / total[first]) - backoff[first] - chance[second])
+        grams, count, gain = (np.concatenate(c) for c in (grams, counts, gains))
         order = np.argsort(grams)
-        grams, count, gain = grams[order], count[order], gain[order].astype(np.int32).view(np.float32).astype(np.float64)
+        grams, count, gain = grams[order], count[order], gain[order]
         found = [asked.loc[asked.packed.isna(), sums]]
         for packed in asked.packed.dropna():
             first, second, row, times = unpack(packed, 4)
@@ -339,9 +418,10 @@ def score(docs: DataFrame, model: Model, frequent: int = FREQUENT) -> DataFrame:
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("string"), F.col("text").cast("binary").alias("text"))
     schema = "row long, doc_id string, tokens long, known long, base double, value double"
     asked = texts.mapInPandas(ask, f"bucket long, packed binary, {schema}")
-    grams = model.pairs.unionByName(model.words.where("word < 0").select(
+    grams = model.gains(model.other_pairs()).unionByName(model.words.where("word < 0").select(
         "word", F.lit(int(ALONE)).alias("next"), "count", value.cast("float").alias("gain")))
-    known = grams.mapInArrow(offer, "bucket long, packed binary")
+    known = grams.mapInArrow(offer, "bucket long, packed binary").withColumn("has_gain", F.lit(True)).unionByName(
+        model.counts.where("packed IS NOT NULL").select("bucket", "packed", F.lit(False).alias("has_gain")))
     buckets = model.numbers.buckets
     return (asked.repartition(buckets, "bucket").groupBy("bucket").cogroup(known.repartition(buckets, "bucket").groupBy("bucket"))
             .applyInPandas(answer, schema)
