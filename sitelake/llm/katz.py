@@ -31,7 +31,7 @@ from sitelake.session import new_run_dir
 #: Counts up to this one are discounted.
 LARGEST = 5
 #: At most this many words have numbers; all tasks know these words.
-NUMBERED = 1 << 20
+NUMBERED = 1 << 19
 #: At most this many of the most frequent pairs are known to all tasks; others are looked up in their bucket.
 FREQUENT = 1 << 18
 #: Tokens that a task combines before it hands on counts.
