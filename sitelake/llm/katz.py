@@ -35,7 +35,7 @@ NUMBERED = 1 << 19
 #: At most this many of the most frequent pairs are known to all tasks; others are looked up in their bucket.
 FREQUENT = 1 << 18
 #: Tokens that a task combines before it hands on counts.
-CHUNK = 1 << 20
+CHUNK = 1 << 19
 #: There is a bucket for each so many tokens.
 BUCKET = 1 << 22
 #: The pairs of words with this count or more are spread over all buckets.
