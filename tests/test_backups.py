@@ -100,6 +100,13 @@ def test_dropped_tables_can_be_restored(spark, catalog):
     assert {tuple(r) for r in outcome} == {("a", 2, 0), ("b", 2, 0)}
 
 
+def test_a_backup_has_no_more_files_with_more_sites(spark):
+    data = {"site_options": options(spark, *[(f"s{k}", 1, "x", "1") for k in range(40)], ("", 1, "x", "1"), (None, 1, "x", "1"))}
+    stored = tables.back_up(spark, data, AS_OF, tempfile.mkdtemp(prefix="files-")).read(spark, "site_options")
+    assert len(stored.inputFiles()) <= 8
+    assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, data["site_options"].collect()))
+
+
 def test_a_failed_backup_drops_nothing(spark, catalog, monkeypatch):
     data, out = {"site_options": options(spark, ("a", 1, "x", "1"), ("b", 1, "x", "1"))}, tempfile.mkdtemp(prefix="drops-")
     whole = tables.write_snapshot
