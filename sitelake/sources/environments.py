@@ -18,7 +18,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitelake.sources.snapshots import table_schema, write_concurrently
+from sitelake.sources.snapshots import table_output, write_concurrently
 
 
 @dataclass(frozen=True)
@@ -97,7 +97,7 @@ def publish(spark: SparkSession, root: str, name: str, tables: Mapping[str, Data
     as the backup that :func:`go_back` returns to.
     """
     folder = os.path.join(root, "tables", uuid.uuid4().hex)
-    outputs = {t: (df.select(*table_schema(t, df).fieldNames()), os.path.join(folder, t), ("site",)) for t, df in tables.items()}
+    outputs = {t: table_output(t, df, os.path.join(folder, t)) for t, df in tables.items()}
     try:
         rows = write_concurrently(outputs)
     except Exception as error:

@@ -107,6 +107,14 @@ def test_a_backup_has_no_more_files_with_more_sites(spark):
     assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, data["site_options"].collect()))
 
 
+def test_an_environment_has_no_more_files_with_more_sites(spark):
+    place, content = tempfile.mkdtemp(prefix="env-"), options(spark, *[(f"{k}", 1, "x", "1") for k in range(40)], ("", 1, "x", "1"))
+    assert environments.publish(spark, place, "one", {"site_options": content}).published
+    stored = environments.current_tables(spark, place)["site_options"]
+    assert len(stored.inputFiles()) <= 8
+    assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, content.collect()))
+
+
 def test_a_failed_backup_drops_nothing(spark, catalog, monkeypatch):
     data, out = {"site_options": options(spark, ("a", 1, "x", "1"), ("b", 1, "x", "1"))}, tempfile.mkdtemp(prefix="drops-")
     whole = tables.write_snapshot
