@@ -140,6 +140,16 @@ def test_packed_pieces_fill_sequences_without_gaps(docs, empty):
     assert packing.packed_pieces(empty, content, 64, 2).count() == 0
 
 
+def test_pieces_of_a_task_are_ranked_among_those_as_long(docs):
+    found = docs.coalesce(1).select(tokens.token_pieces(F.col("text"), jobs.tokenizer_file(jobs.TOKENIZER).decode(), 8, 2).alias("found"))
+    seen = Counter()
+    for row in found.collect():
+        for piece, rank in zip(row.found.pieces, row.found.ranks, strict=True):
+            assert rank == seen[len(piece)]
+            seen[len(piece)] += 1
+    assert seen[32] > 1
+
+
 def test_plan_is_near_the_lower_bound():
     counts = Counter(np.random.default_rng(0).integers(1, 101, 5000).tolist())
     plan = packing.plan(counts, 100)
