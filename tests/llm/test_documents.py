@@ -284,6 +284,23 @@ def test_packed_columns_come_back():
     assert (katz.unpack(katz.pack(*columns), 2) == columns).all()
 
 
+def test_words_are_numbered_in_one_python_worker_a_task(spark):
+    keys = np.sort(katz.token_keys(b"red fox"))
+    numbers = spark.sparkContext.broadcast(katz.Numbers(keys, np.arange(len(keys)), 0, 1))
+    words = spark.createDataFrame([(int(k),) for k in [*keys, -1]], "key long").repartition(2)
+    found = words.select(katz.number_of(F.col("key"), numbers).alias("word")).where("word >= 0")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted(r.word for r in found.collect()) == [0, 1, 2]
+
+
+def test_packed_pairs_are_summed():
+    numbered, others = ([1, 1, 7], [2, 3, 1], [1, 4, 2]), ([-9, 4], [5, -6], [1, 1])
+    packed = [katz.pack(*map(np.array, part)) for part in (numbered, others, numbered, others)]
+    for part, found in zip((numbered, others), katz._sum_pairs(packed)):
+        assert [c.tolist() for c in found] == [part[0], part[1], [2 * n for n in part[2]]]
+    assert [len(c) for part in katz._sum_pairs([]) for c in part] == [0] * 6
+
+
 def test_language_model_knows_pairs_seen_once(spark):
     texts = ["red fox runs home", "red fox sleeps", "old dog runs", "old owl sleeps home"]
     model = katz.train(spark.createDataFrame([(t,) for t in texts], "text string"))
