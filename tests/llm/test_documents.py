@@ -279,6 +279,18 @@ def test_language_model_equals_the_plain_recursion(spark, monkeypatch):
             assert [r.n_known for r in rows] == [1 + sum(w in known for w in t.split()) for t in texts]
 
 
+def test_buckets_answer_with_one_row_for_a_block_of_texts(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    texts = [" ".join(f"t{x}" for x in rng.integers(0, 200, 60)) for _ in range(300)]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    monkeypatch.setattr(katz, "BUCKET", 600)
+    model = katz.train(made)
+    found = katz.partial_scores(made, model, frequent=5)
+    assert model.numbers.buckets > 30
+    assert found.where("packed IS NULL").count() == len(texts)
+    assert 0 < found.where("packed IS NOT NULL").count() <= 2 * model.numbers.buckets
+
+
 def test_packed_columns_come_back():
     columns = np.array([[-(1 << 62), -5, 3, 3], [1 << 62, 0, -1, 7]])
     assert (katz.unpack(katz.pack(*columns), 2) == columns).all()
